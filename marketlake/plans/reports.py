@@ -215,3 +215,88 @@ HAVING count(*) > 5
 ORDER BY entregas_con_retraso DESC, i.product_id
 LIMIT 20
 """
+
+CATALOG_BY_CATEGORY_SQL = CURATED_TABLES_SQL + """
+SELECT p.product_id, p.weight_g AS product_weight_g, c.product_category_name_english
+FROM products p JOIN categories c ON c.product_category_name = p.product_category_name
+WHERE p.product_category_name = 'cozinha_basico'
+ORDER BY p.product_id
+LIMIT 20
+"""
+
+CATALOG_BEST_SELLERS_SQL = CURATED_TABLES_SQL + """
+SELECT p.product_id, p.sku, count(i.product_id) AS items_vendidos
+FROM products p LEFT JOIN order_items i ON i.product_id = p.product_id
+WHERE p.is_active AND contains(p.sku, 'SKU-A')
+  AND p.dimensions_cm[1]::BIGINT * p.dimensions_cm[2]::BIGINT * p.dimensions_cm[3]::BIGINT > 1000
+GROUP BY p.product_id, p.sku
+ORDER BY items_vendidos DESC, p.product_id
+LIMIT 50
+"""
+
+ORDER_TRACKING_SQL = CURATED_TABLES_SQL + """
+SELECT o.order_id, o.order_status, o.purchase_timestamp, i.price, pay.payment_type, pay.payment_value
+FROM customers c
+JOIN orders o ON o.customer_id = c.customer_id
+JOIN order_items i ON i.order_id = o.order_id AND i.purchase_timestamp = o.purchase_timestamp
+JOIN payments pay ON pay.order_id = o.order_id AND pay.purchase_timestamp = o.purchase_timestamp
+WHERE c.customer_unique_id = (
+  SELECT customer_unique_id FROM shop_customers GROUP BY customer_unique_id
+  ORDER BY count(*) DESC, customer_unique_id LIMIT 1)
+ORDER BY o.purchase_timestamp DESC
+"""
+
+ORDERS_BY_CITY_SQL = CURATED_TABLES_SQL + """
+SELECT c.customer_city, count(*) AS total_ordenes
+FROM orders o
+JOIN customers c ON c.customer_id = o.customer_id
+JOIN geolocation g ON g.geolocation_zip_code_prefix = c.customer_zip_code_prefix
+WHERE o.order_status = 'delivered'
+  AND g.geolocation_lng > -47.5 AND g.geolocation_lng < -46.0
+  AND g.geolocation_lat > -24.0 AND g.geolocation_lat < -23.0
+GROUP BY c.customer_city
+ORDER BY total_ordenes DESC, c.customer_city
+LIMIT 20
+"""
+
+TOP_PAYMENTS_SQL = CURATED_TABLES_SQL + """
+SELECT order_id, payment_value,
+       json_extract_string(gateway_response, '$.processor') AS pasarela_utilizada,
+       json_extract_string(gateway_response, '$.meta.installments_selected') AS cuotas_solicitadas
+FROM payments
+WHERE payment_value > 300
+  AND json_extract_string(gateway_response, '$.status') = 'approved'
+  AND json_extract_string(gateway_response, '$.meta.fallback_payment') = 'credit_card'
+ORDER BY payment_value DESC, order_id, payment_sequential
+LIMIT 30
+"""
+
+UNSOLD_PRODUCTS_SQL = CURATED_TABLES_SQL + """
+SELECT product_id, sku, product_category_name FROM products
+WHERE is_active AND product_id NOT IN (SELECT product_id FROM order_items WHERE product_id IS NOT NULL)
+"""
+
+ZIP_POINTS_IN_BOX_SQL = CURATED_TABLES_SQL + """
+SELECT geolocation_zip_code_prefix, geolocation_lng, geolocation_lat, geolocation_city
+FROM geolocation
+WHERE geolocation_lng > -47.5 AND geolocation_lng < -46.0 AND geolocation_lat > -24.0 AND geolocation_lat < -23.0
+"""
+
+CATEGORY_CATALOG_SUMMARY_SQL = CURATED_TABLES_SQL + """
+SELECT p.product_category_name, c.product_category_name_english,
+       count(*) AS products, count(*) FILTER (WHERE p.is_active) AS active_products,
+       avg(p.weight_g)::DOUBLE AS mean_weight_g
+FROM products p LEFT JOIN categories c ON c.product_category_name = p.product_category_name
+GROUP BY p.product_category_name, c.product_category_name_english
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = CURATED_TABLES_SQL + """
+SELECT product_id, count(*) AS items,
+       coalesce(sum(price), 0)::DECIMAL(20,2) AS revenue,
+       coalesce(sum(freight_value), 0)::DECIMAL(20,2) AS freight,
+       coalesce(sum(price), 0)::DOUBLE / (SELECT sum(price) FROM order_items)::DOUBLE AS share
+FROM order_items WHERE product_id IS NOT NULL
+GROUP BY product_id
+ORDER BY revenue DESC, product_id
+LIMIT 100
+"""

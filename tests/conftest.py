@@ -116,10 +116,10 @@ def _ts_norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False, digits: int = 6):
+def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False, digits: int = 12):
     """Assert a Spark result equals the reference SQL's rows (as multisets unless ordered)."""
     cols, expected = duckdb_rows(source_dir, sql)
     got = spark_rows(spark_df)
@@ -133,4 +133,16 @@ def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False,
         g, e = sorted(g, key=_sort_key), sorted(e, key=_sort_key)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for a, b in zip(g, e):
-        assert a == b, f"\nspark:  {a}\nduckdb: {b}"
+        assert _same_row(a, b), f"\nspark:  {a}\nduckdb: {b}"
+
+
+def _same_cell(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_cell(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _same_row(a, b) -> bool:
+    return len(a) == len(b) and all(_same_cell(x, y) for x, y in zip(a, b))

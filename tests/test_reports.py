@@ -1,11 +1,36 @@
-"""Report queries compared with their reference SQL at sf0.01."""
+"""Report queries compared with their reference SQL at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
+import pytest
 from conftest import assert_same_rows
 
 from marketlake.plans import reports
 
+ORDERED = [
+    ("product_quality", reports.product_quality, reports.PRODUCT_QUALITY_SQL),
+    ("catalog_by_category", reports.catalog_by_category, reports.CATALOG_BY_CATEGORY_SQL),
+    ("catalog_best_sellers", reports.catalog_best_sellers, reports.CATALOG_BEST_SELLERS_SQL),
+    ("orders_by_city", reports.orders_by_city, reports.ORDERS_BY_CITY_SQL),
+    ("top_payments", reports.top_payments, reports.TOP_PAYMENTS_SQL),
+    ("top_products_by_revenue", reports.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
+]
 
-def test_product_quality(spark, sf001):
-    assert_same_rows(reports.product_quality(spark, sf001), sf001, reports.PRODUCT_QUALITY_SQL, ordered=True)
+UNORDERED = [
+    ("order_tracking", reports.order_tracking, reports.ORDER_TRACKING_SQL),
+    ("unsold_products", reports.unsold_products, reports.UNSOLD_PRODUCTS_SQL),
+    ("zip_points_in_box", reports.zip_points_in_box, reports.ZIP_POINTS_IN_BOX_SQL),
+    ("category_catalog_summary", reports.category_catalog_summary, reports.CATEGORY_CATALOG_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ORDERED, ids=[x[0] for x in ORDERED])
+def test_ordered_reports(spark, sf001, odd_dir, name, job, sql):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(job(spark, folder), folder, sql, ordered=True)
+
+
+@pytest.mark.parametrize("name,job,sql", UNORDERED, ids=[x[0] for x in UNORDERED])
+def test_unordered_reports(spark, sf001, odd_dir, name, job, sql):
+    for folder in (sf001, odd_dir):
+        assert_same_rows(job(spark, folder), folder, sql)
