@@ -79,6 +79,8 @@ def normalize(value, digits: int = 6):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat(sep=" ")
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=False)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v, digits) for v in value)
     if isinstance(value, dict):
