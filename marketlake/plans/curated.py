@@ -62,10 +62,25 @@ def split_flagged(flagged: DataFrame, columns: list[str]) -> tuple[DataFrame, Da
 class Curated:
     """The curated tables of one raw export folder."""
 
-    def __init__(self, raw: RawTables, load_time: dt.datetime | None = None):
+    def __init__(self, raw: RawTables, load_time: dt.datetime | None = None, persist: bool = False):
         self.raw = raw
         self.spark = raw.spark
         self.load_time = load_time
+        self.persist = persist
+        self.persisted: list[DataFrame] = []
+
+    def _split(self, flagged: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Split flagged rows; when persisting, the rule pass runs once for both halves."""
+        if self.persist:
+            flagged = flagged.persist()
+            self.persisted.append(flagged)
+        return split_flagged(flagged, columns)
+
+    def release(self) -> None:
+        """Drop cached rule passes of a finished load."""
+        for df in self.persisted:
+            df.unpersist()
+        self.persisted.clear()
 
     # ---- dimensions -------------------------------------------------------
 
@@ -101,7 +116,7 @@ class Curated:
             ("max_length:customer_city", F.length("customer_city") > NAME_MAX),
             ("max_length:customer_state", F.length("customer_state") > STATE_MAX),
         ))
-        return split_flagged(flagged, cols)
+        return self._split(flagged, cols)
 
     @property
     def customers(self) -> DataFrame:
@@ -121,7 +136,7 @@ class Curated:
             ("max_length:seller_city", F.length("seller_city") > NAME_MAX),
             ("max_length:seller_state", F.length("seller_state") > STATE_MAX),
         ))
-        return split_flagged(flagged, cols)
+        return self._split(flagged, cols)
 
     @property
     def sellers(self) -> DataFrame:
@@ -140,7 +155,7 @@ class Curated:
             ("max_length:geolocation_city", F.length("geolocation_city") > NAME_MAX),
             ("max_length:geolocation_state", F.length("geolocation_state") > STATE_MAX),
         ))
-        ok, bad = split_flagged(flagged, cols)
+        ok, bad = self._split(flagged, cols)
         first = first_by(ok, ["geolocation_zip_code_prefix"], "src_line")
         geo = first.select(
             "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
@@ -188,7 +203,7 @@ class Curated:
     @cached_property
     def _orders_split(self) -> tuple[DataFrame, DataFrame]:
         flagged = self.rename_orders(self._orders_flagged_from(self.raw.order_headers, self.customers))
-        return split_flagged(flagged, list(ORDER_COLUMNS))
+        return self._split(flagged, list(ORDER_COLUMNS))
 
     @property
     def orders(self) -> DataFrame:
@@ -220,7 +235,7 @@ class Curated:
     @cached_property
     def _items_split(self) -> tuple[DataFrame, DataFrame]:
         flagged = self._items_flagged_from(self.raw.order_lines, self.orders, self.products, self.sellers)
-        return split_flagged(flagged, self.ITEM_COLUMNS)
+        return self._split(flagged, self.ITEM_COLUMNS)
 
     @property
     def order_items(self) -> DataFrame:
@@ -250,7 +265,7 @@ class Curated:
     @cached_property
     def _payments_split(self) -> tuple[DataFrame, DataFrame]:
         flagged = self._payments_flagged_from(self.raw.order_payments, self.orders)
-        return split_flagged(flagged, self.PAYMENT_COLUMNS)
+        return self._split(flagged, self.PAYMENT_COLUMNS)
 
     @property
     def payments(self) -> DataFrame:
@@ -276,7 +291,7 @@ class Curated:
                 ("period_order", F.col("ends_at") < F.col("starts_at")),
             ).alias(RULES),
         )
-        return split_flagged(flagged, ["promotion_id", "product_id", "discount_rate", "duration_range"])
+        return self._split(flagged, ["promotion_id", "product_id", "discount_rate", "duration_range"])
 
     @property
     def promotions(self) -> DataFrame:

@@ -6,7 +6,7 @@ DataFrame over the curated tables of that raw export folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
@@ -193,10 +193,15 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 100)
         C.sum_or_zero("price").alias("revenue"),
         C.sum_or_zero("freight_value").alias("freight"),
     )
-    top = per_product.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k)
-    # One-row global total, joined to the k-row top list.
-    total = items.agg(F.sum("price").alias("_total"))
-    return top.join(F.broadcast(total), how="inner").select(
+    top = per_product.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k).withColumn(
+        "_total", F.lit(None).cast("decimal(20,2)"))
+    total = items.agg(F.sum("price").cast("decimal(20,2)").alias("_total")).select(
+        F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("long").alias("items"),
+        F.lit(None).cast("decimal(20,2)").alias("revenue"), F.lit(None).cast("decimal(20,2)").alias("freight"),
+        "_total")
+    # The top list plus the one-row total: at most k + 1 rows share one window.
+    both = top.unionByName(total).withColumn("_total", F.max("_total").over(Window.partitionBy()))
+    return both.filter(F.col("product_id").isNotNull()).select(
         "product_id", "items", "revenue", "freight",
         (F.col("revenue").cast("double") / F.col("_total").cast("double")).alias("share"),
     ).orderBy(F.desc("revenue"), F.asc("product_id"))

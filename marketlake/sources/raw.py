@@ -89,3 +89,15 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
             value = text.try_cast(dtype)
         out.append(value.alias(field.name))
     return raw.select(*out)
+
+
+class FrameTables(RawTables):
+    """Raw tables given as DataFrames, for loads of one slice of an export."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = apply_runtime_settings(spark)
+        self.source_dir = None
+        self.frames = frames
+
+    def table(self, name: str) -> DataFrame:
+        return self.frames[name]
