@@ -21,7 +21,8 @@ def data_root() -> str:
 def spark():
     from marketlake.session import build_session
 
-    session = build_session("local[4]", "marketlake-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "marketlake-tests", shuffle_partitions=8,
+                            **{"spark.sql.maxMetadataStringLength": "4000"})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-test-ckpt-"))
