@@ -27,14 +27,24 @@ def first_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
                           *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def with_key_count(df: DataFrame, keys: Sequence[str], name: str = "_key_rows") -> DataFrame:
-    """Add the number of rows sharing each row's key.
+def split_key_conflicts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split distinct rows into (rows whose key no other row shares, rows whose key is shared).
 
-    Counts are aggregated per key first (partial aggregation), then joined back;
-    adaptive execution splits the join's partitions for a hot key.
+    The first part comes from one aggregation and no join: for a key held by
+    a single row, the ``min`` of the row struct is that row. A hot key is
+    reduced by partial aggregation. Only the second part joins the (rare)
+    shared keys back to the rows. Exact repeats must be collapsed first.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, list(keys), "left")
+    cols = rows.columns
+    per_key = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_key_rows"),
+        F.min(F.struct(*[F.col(c) for c in cols])).alias("_row"),
+    )
+    unique = per_key.filter(F.col("_key_rows") == 1).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    shared_keys = per_key.filter(F.col("_key_rows") > 1).select(*[F.col(k).alias(f"_sk_{k}") for k in keys])
+    cond = [rows[k].eqNullSafe(shared_keys[f"_sk_{k}"]) for k in keys]
+    shared = rows.join(shared_keys, cond, "left_semi")
+    return unique, shared
 
 
 def with_reference_flag(df: DataFrame, fk: str | Sequence[str], parent: DataFrame,

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
-from marketlake.operators.rows import first_by, rules_array, with_key_count, with_reference_flag
+from marketlake.operators.rows import first_by, rules_array, split_key_conflicts, with_reference_flag
 from marketlake.sources.raw import RawTables
 
 # Character limits of the warehouse's text columns.
@@ -173,18 +173,36 @@ class Curated:
         return self._geolocation_split[1]
 
     # ---- orders -------------------------------------------------------------
-
-    def _orders_flagged_from(self, headers: DataFrame, customers: DataFrame) -> DataFrame:
-        """Order header rows (repeats collapsed) with their broken rules."""
-        h = headers.distinct()
-        h = with_key_count(h, ["order_id"])
-        h = with_reference_flag(h, "customer_id", customers.select("customer_id"), name="_cust_found")
+    #
+    # Order-level tables are flagged as a pair: rows whose key is held by one
+    # distinct row (taken from a single aggregation, no join) and rows whose key
+    # is shared by several (only needed for the quarantine). The clean rows
+    # come from the first part alone.
+
+    def _split_pair(self, pair: tuple[DataFrame, DataFrame], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        unique, shared = pair
+        if self.persist:
+            unique, shared = unique.persist(), shared.persist()
+            self.persisted.extend([unique, shared])
+        ok = unique.filter(F.size(RULES) == 0).select(*columns)
+        bad = unique.filter(F.size(RULES) > 0).select(*columns, RULES).unionByName(shared.select(*columns, RULES))
+        return ok, bad
+
+    def _orders_flagged_from(self, headers: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Order header rows (repeats collapsed) with their broken rules, as (unique id, shared id)."""
+        unique, shared = split_key_conflicts(headers.distinct(), ["order_id"])
+        cust = customers.select("customer_id")
         ts = F.col("order_purchase_timestamp")
-        return h.withColumn(RULES, rules_array(
-            ("duplicate_key", F.col("_key_rows") > 1),
-            ("period_range", (ts < C.ts_lit(PERIOD_START)) | (ts >= C.ts_lit(PERIOD_END))),
-            ("fk:customer_id", F.col("customer_id").isNotNull() & F.col("_cust_found").isNull()),
-        )).drop("_key_rows", "_cust_found")
+
+        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+            rows = with_reference_flag(rows, "customer_id", cust, name="_cust_found")
+            return rows.withColumn(RULES, rules_array(
+                ("duplicate_key", F.lit(duplicate)),
+                ("period_range", (ts < C.ts_lit(PERIOD_START)) | (ts >= C.ts_lit(PERIOD_END))),
+                ("fk:customer_id", F.col("customer_id").isNotNull() & F.col("_cust_found").isNull()),
+            )).drop("_cust_found")
+
+        return flag(unique, False), flag(shared, True)
 
     @staticmethod
     def rename_orders(h: DataFrame) -> DataFrame:
@@ -202,8 +220,8 @@ class Curated:
 
     @cached_property
     def _orders_split(self) -> tuple[DataFrame, DataFrame]:
-        flagged = self.rename_orders(self._orders_flagged_from(self.raw.order_headers, self.customers))
-        return self._split(flagged, list(ORDER_COLUMNS))
+        unique, shared = self._orders_flagged_from(self.raw.order_headers, self.customers)
+        return self._split_pair((self.rename_orders(unique), self.rename_orders(shared)), list(ORDER_COLUMNS))
 
     @property
     def orders(self) -> DataFrame:
@@ -216,26 +234,31 @@ class Curated:
     # ---- order items --------------------------------------------------------
 
     def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame,
-                            sellers: DataFrame) -> DataFrame:
+                            sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
         known = lines.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
-        known = with_key_count(known, ["order_id", "order_item_id"])
-        known = with_reference_flag(known, "product_id", products.select("product_id"), name="_prod_found")
-        known = with_reference_flag(known, "seller_id", sellers.select("seller_id"), name="_sell_found")
-        return known.withColumn(RULES, rules_array(
-            ("duplicate_key", F.col("_key_rows") > 1),
-            ("fk:product_id", F.col("product_id").isNotNull() & F.col("_prod_found").isNull()),
-            ("fk:seller_id", F.col("seller_id").isNotNull() & F.col("_sell_found").isNull()),
-            ("price_non_negative", F.col("price") < 0),
-            ("freight_non_negative", F.col("freight_value") < 0),
-        )).drop("_key_rows", "_prod_found", "_sell_found")
+        unique, shared = split_key_conflicts(known, ["order_id", "order_item_id"])
+        prods, sells = products.select("product_id"), sellers.select("seller_id")
+
+        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+            rows = with_reference_flag(rows, "product_id", prods, name="_prod_found")
+            rows = with_reference_flag(rows, "seller_id", sells, name="_sell_found")
+            return rows.withColumn(RULES, rules_array(
+                ("duplicate_key", F.lit(duplicate)),
+                ("fk:product_id", F.col("product_id").isNotNull() & F.col("_prod_found").isNull()),
+                ("fk:seller_id", F.col("seller_id").isNotNull() & F.col("_sell_found").isNull()),
+                ("price_non_negative", F.col("price") < 0),
+                ("freight_non_negative", F.col("freight_value") < 0),
+            )).drop("_prod_found", "_sell_found")
+
+        return flag(unique, False), flag(shared, True)
 
     ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
                     "price", "freight_value", "purchase_timestamp"]
 
     @cached_property
     def _items_split(self) -> tuple[DataFrame, DataFrame]:
-        flagged = self._items_flagged_from(self.raw.order_lines, self.orders, self.products, self.sellers)
-        return self._split(flagged, self.ITEM_COLUMNS)
+        pair = self._items_flagged_from(self.raw.order_lines, self.orders, self.products, self.sellers)
+        return self._split_pair(pair, self.ITEM_COLUMNS)
 
     @property
     def order_items(self) -> DataFrame:
@@ -250,22 +273,25 @@ class Curated:
     PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments",
                        "payment_value", "gateway_response", "purchase_timestamp"]
 
-    def _payments_flagged_from(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    def _payments_flagged_from(self, payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         known = payments.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
-        known = with_key_count(known, ["order_id", "payment_sequential"])
-        known = known.withColumn("gateway_response",
-                                 C.gateway_response("payment_installments", "payment_type"))
-        return known.withColumn(RULES, rules_array(
-            ("not_null:payment_type", F.col("payment_type").isNull()),
-            ("duplicate_key", F.col("_key_rows") > 1),
-            ("installments_non_negative", F.col("payment_installments") < 0),
-            ("value_non_negative", F.col("payment_value") < 0),
-        )).drop("_key_rows")
+        unique, shared = split_key_conflicts(known, ["order_id", "payment_sequential"])
+
+        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+            rows = rows.withColumn("gateway_response", C.gateway_response("payment_installments", "payment_type"))
+            return rows.withColumn(RULES, rules_array(
+                ("not_null:payment_type", F.col("payment_type").isNull()),
+                ("duplicate_key", F.lit(duplicate)),
+                ("installments_non_negative", F.col("payment_installments") < 0),
+                ("value_non_negative", F.col("payment_value") < 0),
+            ))
+
+        return flag(unique, False), flag(shared, True)
 
     @cached_property
     def _payments_split(self) -> tuple[DataFrame, DataFrame]:
-        flagged = self._payments_flagged_from(self.raw.order_payments, self.orders)
-        return self._split(flagged, self.PAYMENT_COLUMNS)
+        return self._split_pair(self._payments_flagged_from(self.raw.order_payments, self.orders),
+                                self.PAYMENT_COLUMNS)
 
     @property
     def payments(self) -> DataFrame:
