@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators.rows import first_by, rules_array, split_key_conflicts, with_reference_flag
-from marketlake.sources.raw import RawTables
+from marketlake.sources.raw import FrameTables, RawTables
 
 # Character limits of the warehouse's text columns.
 ID_MAX = 50
@@ -327,6 +327,25 @@ class Curated:
     def promotions_quarantine(self) -> DataFrame:
         return self._promotions_split[1]
 
+    # ---- scoping -------------------------------------------------------------
+
+    ORDER_LEVEL = ("order_headers", "order_lines", "order_payments", "order_reviews")
+
+    def scoped_to_orders(self, order_ids: DataFrame) -> Curated:
+        """The same curated tables restricted to the given order ids.
+
+        Every order-level rule (repeats, key conflicts, unknown orders, period,
+        signs) depends only on rows sharing an order id, plus lookups in the
+        unrestricted dimension tables, so keeping whole orders gives exactly
+        the rows of the full tables for those orders while scanning and
+        shuffling only them.
+        """
+        ids = order_ids.select("order_id")
+        frames = {name: self.raw.table(name) for name in RawTables.names()}
+        for name in self.ORDER_LEVEL:
+            frames[name] = frames[name].join(ids, "order_id", "left_semi")
+        return Curated(FrameTables(self.spark, frames), self.load_time, self.persist)
+
     # ---- joined views used by several reports ------------------------------
 
     def items_with_orders(self) -> DataFrame:

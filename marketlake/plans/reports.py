@@ -91,7 +91,9 @@ def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = N
     """Order history of one shopper: one row per order, item and payment, newest first.
 
     Without ``shopper``, the shopper with the most customer ids in the raw
-    export is tracked.
+    export is tracked. The curated rules run only on the shopper's orders:
+    the order ids are found first and the order-level exports are restricted
+    to them, like an index lookup, instead of curating every order.
     """
     cur = curated(spark, source_dir)
     if shopper is None:
@@ -99,11 +101,13 @@ def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = N
     else:
         chosen = spark.range(1).select(F.lit(shopper).alias("customer_unique_id"))
     customers = cur.customers.join(F.broadcast(chosen), "customer_unique_id").select("customer_id")
-    orders = cur.orders.join(customers, "customer_id").select(
+    order_ids = cur.raw.order_headers.join(customers, "customer_id", "left_semi").select("order_id")
+    scoped = cur.scoped_to_orders(order_ids)
+    orders = scoped.orders.join(customers, "customer_id").select(
         "order_id", "order_status", "purchase_timestamp")
     keys = ["order_id", "purchase_timestamp"]
-    items = cur.order_items.select(*keys, "price")
-    pays = cur.payments.select(*keys, "payment_type", "payment_value")
+    items = scoped.order_items.select(*keys, "price")
+    pays = scoped.payments.select(*keys, "payment_type", "payment_value")
     rows = orders.join(items, keys).join(pays, keys)
     return rows.select("order_id", "order_status", "purchase_timestamp", "price",
                        "payment_type", "payment_value").orderBy(F.desc("purchase_timestamp"))

@@ -45,6 +45,10 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
 
+    @staticmethod
+    def names() -> tuple[str, ...]:
+        return RAW_TABLES
+
     def path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
 
