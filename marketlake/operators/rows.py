@@ -6,7 +6,7 @@ partial (map-side) aggregation or split by a salt before it reaches one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,14 @@ def first_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
                           *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def split_key_conflicts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split distinct rows into (rows whose key no other row shares, rows whose key is shared).
+def split_key_conflicts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Split distinct rows into rows whose key no other row shares, and (lazily) rows whose key is shared.
 
     The first part comes from one aggregation and no join: for a key held by
     a single row, the ``min`` of the row struct is that row. A hot key is
-    reduced by partial aggregation. Only the second part joins the (rare)
-    shared keys back to the rows. Exact repeats must be collapsed first.
+    reduced by partial aggregation. Only the second part, built when called,
+    joins the (rare) shared keys back to the rows. Exact repeats must be
+    collapsed first.
     """
     cols = rows.columns
     per_key = rows.groupBy(*keys).agg(
@@ -41,9 +42,12 @@ def split_key_conflicts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
         F.min(F.struct(*[F.col(c) for c in cols])).alias("_row"),
     )
     unique = per_key.filter(F.col("_key_rows") == 1).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    shared_keys = per_key.filter(F.col("_key_rows") > 1).select(*[F.col(k).alias(f"_sk_{k}") for k in keys])
-    cond = [rows[k].eqNullSafe(shared_keys[f"_sk_{k}"]) for k in keys]
-    shared = rows.join(shared_keys, cond, "left_semi")
+
+    def shared() -> DataFrame:
+        shared_keys = per_key.filter(F.col("_key_rows") > 1).select(*[F.col(k).alias(f"_sk_{k}") for k in keys])
+        cond = [rows[k].eqNullSafe(shared_keys[f"_sk_{k}"]) for k in keys]
+        return rows.join(shared_keys, cond, "left_semi")
+
     return unique, shared
 
 
@@ -57,10 +61,9 @@ def with_reference_flag(df: DataFrame, fk: str | Sequence[str], parent: DataFram
     """
     fks = [fk] if isinstance(fk, str) else list(fk)
     pks = fks if parent_key is None else ([parent_key] if isinstance(parent_key, str) else list(parent_key))
-    keys = parent.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(pks)]).withColumn(name, F.lit(True))
+    keys = parent.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(pks)], F.lit(True).alias(name))
     cond = [df[f] == keys[f"_pk{i}"] for i, f in enumerate(fks)]
-    joined = df.join(keys, cond, "left")
-    return joined.drop(*[f"_pk{i}" for i in range(len(pks))])
+    return df.join(keys, cond, "left").select(*df.columns, name)
 
 
 def rules_array(*checks: tuple[str, Column]) -> Column:

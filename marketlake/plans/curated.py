@@ -24,6 +24,7 @@ Rules, per table:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 from functools import cached_property
 
@@ -179,30 +180,40 @@ class Curated:
     # is shared by several (only needed for the quarantine). The clean rows
     # come from the first part alone.
 
-    def _split_pair(self, pair: tuple[DataFrame, DataFrame], columns: list[str]) -> tuple[DataFrame, DataFrame]:
-        unique, shared = pair
+    def _split_pair(self, pair: tuple[DataFrame, Callable[[], DataFrame]],
+                    columns: list[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+        """(clean rows, a builder of the quarantined rows) from a flagged pair."""
+        unique, build_shared = pair
+        shared_rows = None
         if self.persist:
-            unique, shared = unique.persist(), shared.persist()
-            self.persisted.extend([unique, shared])
+            unique = unique.persist()
+            shared_rows = build_shared().persist()
+            self.persisted.extend([unique, shared_rows])
         ok = unique.filter(F.size(RULES) == 0).select(*columns)
-        bad = unique.filter(F.size(RULES) > 0).select(*columns, RULES).unionByName(shared.select(*columns, RULES))
+
+        def bad() -> DataFrame:
+            shared = shared_rows if shared_rows is not None else build_shared()
+            return unique.filter(F.size(RULES) > 0).select(*columns, RULES).unionByName(
+                shared.select(*columns, RULES))
+
         return ok, bad
 
-    def _orders_flagged_from(self, headers: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Order header rows (repeats collapsed) with their broken rules, as (unique id, shared id)."""
+    def _orders_flagged_from(self, headers: DataFrame, customers: DataFrame):
+        """Order header rows (repeats collapsed) with their broken rules, as (unique id, shared-id builder)."""
         unique, shared = split_key_conflicts(headers.distinct(), ["order_id"])
         cust = customers.select("customer_id")
         ts = F.col("order_purchase_timestamp")
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
             rows = with_reference_flag(rows, "customer_id", cust, name="_cust_found")
-            return rows.withColumn(RULES, rules_array(
+            rules = rules_array(
                 ("duplicate_key", F.lit(duplicate)),
                 ("period_range", (ts < C.ts_lit(PERIOD_START)) | (ts >= C.ts_lit(PERIOD_END))),
                 ("fk:customer_id", F.col("customer_id").isNotNull() & F.col("_cust_found").isNull()),
-            )).drop("_cust_found")
+            )
+            return self.rename_orders(rows.select(*headers.columns, rules.alias(RULES)))
 
-        return flag(unique, False), flag(shared, True)
+        return flag(unique, False), lambda: flag(shared(), True)
 
     @staticmethod
     def rename_orders(h: DataFrame) -> DataFrame:
@@ -219,44 +230,45 @@ class Curated:
         )
 
     @cached_property
-    def _orders_split(self) -> tuple[DataFrame, DataFrame]:
-        unique, shared = self._orders_flagged_from(self.raw.order_headers, self.customers)
-        return self._split_pair((self.rename_orders(unique), self.rename_orders(shared)), list(ORDER_COLUMNS))
+    def _orders_split(self) -> tuple[DataFrame, Callable[[], DataFrame]]:
+        return self._split_pair(self._orders_flagged_from(self.raw.order_headers, self.customers),
+                                list(ORDER_COLUMNS))
 
     @property
     def orders(self) -> DataFrame:
         return self._orders_split[0]
 
-    @property
+    @cached_property
     def orders_quarantine(self) -> DataFrame:
-        return self._orders_split[1]
+        return self._orders_split[1]()
 
     # ---- order items --------------------------------------------------------
 
-    def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame,
-                            sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame):
         known = lines.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
         unique, shared = split_key_conflicts(known, ["order_id", "order_item_id"])
         prods, sells = products.select("product_id"), sellers.select("seller_id")
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+            cols = rows.columns
             rows = with_reference_flag(rows, "product_id", prods, name="_prod_found")
             rows = with_reference_flag(rows, "seller_id", sells, name="_sell_found")
-            return rows.withColumn(RULES, rules_array(
+            rules = rules_array(
                 ("duplicate_key", F.lit(duplicate)),
                 ("fk:product_id", F.col("product_id").isNotNull() & F.col("_prod_found").isNull()),
                 ("fk:seller_id", F.col("seller_id").isNotNull() & F.col("_sell_found").isNull()),
                 ("price_non_negative", F.col("price") < 0),
                 ("freight_non_negative", F.col("freight_value") < 0),
-            )).drop("_prod_found", "_sell_found")
+            )
+            return rows.select(*cols, rules.alias(RULES))
 
-        return flag(unique, False), flag(shared, True)
+        return flag(unique, False), lambda: flag(shared(), True)
 
     ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
                     "price", "freight_value", "purchase_timestamp"]
 
     @cached_property
-    def _items_split(self) -> tuple[DataFrame, DataFrame]:
+    def _items_split(self) -> tuple[DataFrame, Callable[[], DataFrame]]:
         pair = self._items_flagged_from(self.raw.order_lines, self.orders, self.products, self.sellers)
         return self._split_pair(pair, self.ITEM_COLUMNS)
 
@@ -264,32 +276,34 @@ class Curated:
     def order_items(self) -> DataFrame:
         return self._items_split[0]
 
-    @property
+    @cached_property
     def order_items_quarantine(self) -> DataFrame:
-        return self._items_split[1]
+        return self._items_split[1]()
 
     # ---- payments -----------------------------------------------------------
 
     PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments",
                        "payment_value", "gateway_response", "purchase_timestamp"]
 
-    def _payments_flagged_from(self, payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _payments_flagged_from(self, payments: DataFrame, orders: DataFrame):
         known = payments.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
         unique, shared = split_key_conflicts(known, ["order_id", "payment_sequential"])
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
-            rows = rows.withColumn("gateway_response", C.gateway_response("payment_installments", "payment_type"))
-            return rows.withColumn(RULES, rules_array(
+            rules = rules_array(
                 ("not_null:payment_type", F.col("payment_type").isNull()),
                 ("duplicate_key", F.lit(duplicate)),
                 ("installments_non_negative", F.col("payment_installments") < 0),
                 ("value_non_negative", F.col("payment_value") < 0),
-            ))
+            )
+            return rows.select(*rows.columns,
+                               C.gateway_response("payment_installments", "payment_type").alias("gateway_response"),
+                               rules.alias(RULES))
 
-        return flag(unique, False), flag(shared, True)
+        return flag(unique, False), lambda: flag(shared(), True)
 
     @cached_property
-    def _payments_split(self) -> tuple[DataFrame, DataFrame]:
+    def _payments_split(self) -> tuple[DataFrame, Callable[[], DataFrame]]:
         return self._split_pair(self._payments_flagged_from(self.raw.order_payments, self.orders),
                                 self.PAYMENT_COLUMNS)
 
@@ -297,9 +311,9 @@ class Curated:
     def payments(self) -> DataFrame:
         return self._payments_split[0]
 
-    @property
+    @cached_property
     def payments_quarantine(self) -> DataFrame:
-        return self._payments_split[1]
+        return self._payments_split[1]()
 
     # ---- promotions ---------------------------------------------------------
 
@@ -344,7 +358,11 @@ class Curated:
         frames = {name: self.raw.table(name) for name in RawTables.names()}
         for name in self.ORDER_LEVEL:
             frames[name] = frames[name].join(ids, "order_id", "left_semi")
-        return Curated(FrameTables(self.spark, frames), self.load_time, self.persist)
+        scoped = Curated(FrameTables(self.spark, frames), self.load_time, self.persist)
+        for shared_dimension in ("categories", "products", "_customers_split", "_sellers_split", "_geolocation_split"):
+            if shared_dimension in self.__dict__:
+                scoped.__dict__[shared_dimension] = self.__dict__[shared_dimension]
+        return scoped
 
     # ---- joined views used by several reports ------------------------------
 

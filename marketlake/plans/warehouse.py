@@ -247,9 +247,11 @@ def _with_stored_key_rule(flagged: DataFrame, stored: DataFrame, keys: list[str]
     return marked.withColumn(RULES, F.concat(RULES, rules_array(("key_exists", F.col("_stored"))))).drop("_stored")
 
 
-def _with_stored_key_rule_pair(pair: tuple[DataFrame, DataFrame], stored: DataFrame,
-                               keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    return _with_stored_key_rule(pair[0], stored, keys), _with_stored_key_rule(pair[1], stored, keys)
+def _with_stored_key_rule_pair(pair, stored: DataFrame, keys: list[str]):
+    """The same rule on both halves of a flagged (unique rows, shared-rows builder) pair."""
+    unique, build_shared = pair
+    return (_with_stored_key_rule(unique, stored, keys),
+            lambda: _with_stored_key_rule(build_shared(), stored, keys))
 
 
 def append_batch(store: TableStore, batch: FrameTables) -> None:
@@ -264,19 +266,21 @@ def append_batch(store: TableStore, batch: FrameTables) -> None:
     stored_products = store.read("products")
     stored_sellers = store.read("sellers")
     try:
-        unique, shared = cur._orders_flagged_from(batch.order_headers, stored_customers)
-        orders_pair = _with_stored_key_rule_pair((Curated.rename_orders(unique), Curated.rename_orders(shared)),
+        orders_pair = _with_stored_key_rule_pair(cur._orders_flagged_from(batch.order_headers, stored_customers),
                                                  stored_orders, ["order_id"])
         new_orders, bad_orders = cur._split_pair(orders_pair, list(ORDER_COLUMNS))
+        bad_orders = bad_orders()
         known = stored_orders.select("order_id", "purchase_timestamp").unionByName(
             new_orders.select("order_id", "purchase_timestamp"))
         items_pair = _with_stored_key_rule_pair(
             cur._items_flagged_from(batch.order_lines, known, stored_products, stored_sellers),
             store.read("order_items"), ["order_id", "order_item_id"])
         new_items, bad_items = cur._split_pair(items_pair, Curated.ITEM_COLUMNS)
+        bad_items = bad_items()
         pays_pair = _with_stored_key_rule_pair(cur._payments_flagged_from(batch.order_payments, known),
                                                store.read("payments"), ["order_id", "payment_sequential"])
         new_pays, bad_pays = cur._split_pair(pays_pair, Curated.PAYMENT_COLUMNS)
+        bad_pays = bad_pays()
         tables = {"orders": (new_orders, bad_orders), "order_items": (new_items, bad_items),
                   "payments": (new_pays, bad_pays)}
         _union([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()

@@ -27,6 +27,34 @@ RAW_TABLES = (
     "catalog_products",
 )
 
+# Column types of the raw exports, as the loaders receive them. Declaring them
+# spares a schema-inference pass over the files of every scan.
+RAW_SCHEMAS = {
+    "order_headers": "order_id string, customer_id string, order_status string, "
+                     "order_purchase_timestamp timestamp, order_approved_at timestamp, "
+                     "order_delivered_carrier_date timestamp, order_delivered_customer_date timestamp, "
+                     "order_estimated_delivery_date timestamp",
+    "order_lines": "order_id string, order_item_id int, product_id string, seller_id string, "
+                   "shipping_limit_date timestamp, price decimal(10,2), freight_value decimal(10,2)",
+    "order_payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, "
+                      "payment_value decimal(10,2)",
+    "order_reviews": "review_id string, order_id string, review_score int, review_comment_title string, "
+                     "review_comment_message string, review_creation_date string, review_answer_timestamp string",
+    "shop_customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
+                      "customer_city string, customer_state string",
+    "shop_sellers": "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string",
+    "shop_products": "product_id string, product_category_name string, product_name_length int, "
+                     "product_description_length int, product_photos_qty int, product_weight_g double, "
+                     "product_length_cm double, product_height_cm double, product_width_cm double",
+    "zip_geo": "src_line bigint, geolocation_zip_code_prefix int, geolocation_lat double, geolocation_lng double, "
+               "geolocation_city string, geolocation_state string",
+    "category_names": "src_line bigint, product_category_name string, product_category_name_english string",
+    "promotions": "promotion_id string, product_id string, discount_rate decimal(4,2), starts_at timestamp, "
+                  "ends_at timestamp",
+    "catalog_products": "catalog_id string, name string, category string, price double, seller_id string, "
+                        "specifications string, total_units_sold int, average_rating double",
+}
+
 # Cell texts a CSV export uses for a missing value.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
@@ -41,9 +69,16 @@ class RawTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = apply_runtime_settings(spark)
         self.source_dir = source_dir.rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
+        """The raw export ``name``, scanned with its declared schema (one scan object per table)."""
+        if name not in self._scans:
+            reader = self.spark.read
+            if name in RAW_SCHEMAS:
+                reader = reader.schema(RAW_SCHEMAS[name])
+            self._scans[name] = reader.parquet(self.path(name))
+        return self._scans[name]
 
     @staticmethod
     def names() -> tuple[str, ...]:
