@@ -197,3 +197,28 @@ def key_text(*parts: str | Column) -> Column:
 def sum_or_zero(value: str | Column, precision: int = 20, scale: int = 2) -> Column:
     """Sum that skips nulls and is 0 when every value is null."""
     return F.coalesce(F.sum(col_(value)), F.lit(0)).cast(f"decimal({precision},{scale})")
+
+
+def new_uuid() -> Column:
+    """A random UUID per row, as text (a generated key for rows that arrive without one)."""
+    return F.expr("uuid()")
+
+
+def format_amount(value: str | Column, decimals: int = 2) -> Column:
+    """Money for display: thousands separators and fixed decimals ('1,234.50')."""
+    return F.format_number(col_(value), decimals)
+
+
+def padded_id(prefix: str, number: str | Column, width: int) -> Column:
+    """Prefix plus a zero-padded number ('PROD_000000042'); longer numbers are kept whole."""
+    return F.format_string(f"{prefix}%0{width}d", col_(number).cast("long"))
+
+
+def cut_text(text: str | Column, length: int) -> Column:
+    """The first ``length`` characters of a text, for fixed-width display."""
+    return F.substring(col_(text), 1, length)
+
+
+def round_half_even(value: str | Column, digits: int) -> Column:
+    """Banker's rounding (half to even) of a value."""
+    return F.bround(col_(value), digits)

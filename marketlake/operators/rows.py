@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import new_uuid
+
 
 def first_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the smallest ``order_col`` (first in file order).
@@ -92,3 +94,24 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     pre = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_salt")
     w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return pre.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each defaulted column the input lacks; columns already present (nulls included) stay as they are."""
+    missing = {name: value for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def stamp_rows(df: DataFrame, id_col: str | None = None, ts_col: str | None = None) -> DataFrame:
+    """Add a generated UUID key and/or a load timestamp where the input has none."""
+    defaults = {}
+    if id_col:
+        defaults[id_col] = new_uuid()
+    if ts_col:
+        defaults[ts_col] = F.current_timestamp()
+    return with_defaults(df, defaults)
+
+
+def unwind(df: DataFrame, col: str) -> DataFrame:
+    """One row per array element; a row whose array is null or empty is kept once with a null element."""
+    return df.withColumn(col, F.explode_outer(col))

@@ -399,3 +399,29 @@ LEFT JOIN h ON h.order_period = p.order_period GROUP BY 1
 UNION ALL SELECT NULL, count(*) FROM h WHERE order_period IS NULL
 """
 
+
+
+# Descriptions stored with each warehouse table.
+TABLE_COMMENTS = {
+    "product_category_name": "Category translation: one row per Portuguese category code, first export line kept.",
+    "products": "Products with derived SKU, integer weight and [length, width, height] in cm.",
+    "customers": "Customers as exported; rows with null or over-long values are quarantined.",
+    "sellers": "Sellers as exported; rows with null or over-long values are quarantined.",
+    "geolocation": "One point per zip prefix (first export line) with a point geometry (x = longitude).",
+    "orders": "Orders with renamed timestamps, partitioned by purchase period.",
+    "order_items": "Order lines with their order's purchase time.",
+    "payments": "Payments with their order's purchase time and gateway JSON.",
+    "quarantine": "Rows held back by a load rule, with the table, the rules and the row as JSON.",
+}
+
+
+def describe_warehouse(store: TableStore) -> DataFrame:
+    """One row per stored column of each committed warehouse table: type, nullability and table comment."""
+    rows = []
+    for table, comment in TABLE_COMMENTS.items():
+        if not store.has_table(table):
+            continue
+        for field in store.read(table).schema.fields:
+            rows.append((table, field.name, field.dataType.simpleString(), field.nullable, comment))
+    return store.spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, nullable boolean, comment string")

@@ -198,3 +198,20 @@ def test_category_revenue_nulls(spark):
                                RAW_SCHEMAS["catalog_products"])
     rows = [tuple(r) for r in catalog.category_revenue_from(df).collect()]
     assert rows == [(None, 6.0, 3.0, 1), ("toys", 1.0, None, 1), ("Toys", 0.0, 4.0, 2)]
+
+
+def test_defaults_stamps_and_formatting(spark):
+    from marketlake.operators.rows import stamp_rows, unwind, with_defaults
+
+    df = spark.createDataFrame([("p1", None), ("p2", False)], "product_id string, is_active boolean")
+    out = with_defaults(df, {"is_active": F.lit(True), "weight_g": F.lit(0)}).collect()
+    assert [(r["is_active"], r["weight_g"]) for r in out] == [(None, 0), (False, 0)]   # explicit nulls stay
+    stamped = stamp_rows(df, "promotion_id", "created_at").collect()
+    assert len({r["promotion_id"] for r in stamped}) == 2 and all(r["created_at"] for r in stamped)
+    arrays = spark.createDataFrame([("a", [1, 2]), ("b", []), ("c", None)], "k string, v array<int>")
+    assert sorted(map(tuple, unwind(arrays, "v").collect()), key=str) == sorted(
+        [("a", 1), ("a", 2), ("b", None), ("c", None)], key=str)
+    nums = spark.createDataFrame([(1234.5, 42, "x" * 30, 2.675)], "m double, n int, t string, r double")
+    got = nums.select(C.format_amount("m"), C.padded_id("PROD_", "n", 9), C.cut_text("t", 25),
+                      C.round_half_even("r", 2)).collect()[0]
+    assert tuple(got) == ("1,234.50", "PROD_000000042", "x" * 25, 2.68)
