@@ -476,3 +476,71 @@ ORDER_STATUS_BY_PERIOD_SQL = CURATED_TABLES_SQL + """
 SELECT order_period, order_status, count(*) AS orders, count(delivered_customer_date) AS with_delivery
 FROM orders GROUP BY 1, 2
 """
+
+
+def seller_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: items, distinct orders, revenue and late items, for trend dashboards."""
+    lines = curated(spark, source_dir).items_with_orders().filter(F.col("seller_id").isNotNull())
+    return lines.groupBy("seller_id", C.month_label("purchase_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        C.sum_or_zero("price").alias("revenue"),
+        F.count_if(_late()).alias("late_items"),
+    )
+
+
+def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per distinct review row: hours from creation to answer; null when either date text is bad or missing."""
+    reviews = curated(spark, source_dir).raw.order_reviews.distinct()
+    created = C.parse_text_timestamp("review_creation_date")
+    answered = C.parse_text_timestamp("review_answer_timestamp")
+    return reviews.select("review_id", "order_id", "review_score",
+                          C.hours_between(answered, created).alias("hours_to_answer"))
+
+
+def late_delivery_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items and share of late items per English category name (untranslated and uncategorised as null).
+
+    Lines are reduced to per-product counts before the product and category
+    joins, so a hot product adds one row to them.
+    """
+    cur = curated(spark, source_dir)
+    per_product = cur.items_with_orders().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.count_if(_late()).alias("_late"))
+    with_cat = per_product.join(cur.products.select("product_id", "product_category_name"), "product_id").join(
+        cur.categories, "product_category_name", "left")
+    per_cat = with_cat.groupBy("product_category_name_english").agg(
+        F.sum("_items").alias("items"), F.sum("_late").alias("late_items"))
+    return per_cat.select("product_category_name_english", "items", "late_items",
+                          (F.col("late_items") / F.col("items")).alias("late_share"))
+
+
+SELLER_MONTHLY_SCORECARD_SQL = CURATED_TABLES_SQL + """
+SELECT i.seller_id, strftime(i.purchase_timestamp, '%Y-%m') AS month, count(*) AS items,
+       count(DISTINCT i.order_id) AS orders, coalesce(sum(i.price), 0)::DECIMAL(20,2) AS revenue,
+       count(*) FILTER (WHERE o.delivered_customer_date > o.estimated_delivery_date) AS late_items
+FROM order_items i JOIN orders o ON o.order_id = i.order_id AND o.purchase_timestamp = i.purchase_timestamp
+WHERE i.seller_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REVIEW_RESPONSE_TIMES_SQL = """
+SELECT review_id, order_id, review_score,
+       (epoch_us(CASE WHEN trim(review_answer_timestamp) <> ''
+                      THEN try_strptime(trim(review_answer_timestamp), '%Y-%m-%d %H:%M:%S') END)
+        - epoch_us(CASE WHEN trim(review_creation_date) <> ''
+                        THEN try_strptime(trim(review_creation_date), '%Y-%m-%d %H:%M:%S') END)) / 3600000000.0
+         AS hours_to_answer
+FROM (SELECT DISTINCT * FROM order_reviews)
+"""
+
+LATE_DELIVERY_BY_CATEGORY_SQL = CURATED_TABLES_SQL + """
+SELECT c.product_category_name_english, count(*) AS items,
+       count(*) FILTER (WHERE o.delivered_customer_date > o.estimated_delivery_date) AS late_items,
+       (count(*) FILTER (WHERE o.delivered_customer_date > o.estimated_delivery_date))::DOUBLE / count(*) AS late_share
+FROM order_items i
+JOIN orders o ON o.order_id = i.order_id AND o.purchase_timestamp = i.purchase_timestamp
+JOIN products p ON p.product_id = i.product_id
+LEFT JOIN categories c ON c.product_category_name = p.product_category_name
+GROUP BY 1
+"""

@@ -29,6 +29,9 @@ CASES = [
     ("seller_review_scores", A.seller_review_scores, A.SELLER_REVIEW_SCORES_SQL),
     ("top_sellers_per_state", A.top_sellers_per_state, A.TOP_SELLERS_PER_STATE_SQL),
     ("order_status_by_period", A.order_status_by_period, A.ORDER_STATUS_BY_PERIOD_SQL),
+    ("seller_monthly_scorecard", A.seller_monthly_scorecard, A.SELLER_MONTHLY_SCORECARD_SQL),
+    ("review_response_times", A.review_response_times, A.REVIEW_RESPONSE_TIMES_SQL),
+    ("late_delivery_by_category", A.late_delivery_by_category, A.LATE_DELIVERY_BY_CATEGORY_SQL),
 ]
 
 
