@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions import columns as C
 
@@ -44,18 +45,21 @@ def check_lengths(df: DataFrame, table: str, key: Column, limits: dict[str, int]
 def check_unique(df: DataFrame, table: str, keys: Sequence[Column], rule: str = "primary_key") -> DataFrame:
     """Key values held by two or more distinct rows: ``(table_name, rule, row_key, copies)``.
 
-    Rows with a null key part are ignored. Partial aggregation reduces a key
-    with many rows before the shuffle.
+    Rows with a null key part are ignored. Keys are compared by value; only
+    the reported text formats timestamps as 'YYYY-MM-DD HH:MM:SS'. Partial
+    aggregation reduces a key with many rows before the shuffle.
     """
     distinct = df.distinct()
     keyed = distinct.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    names = [f"_k{i}" for i in range(len(keys))]
     not_null = F.lit(True)
-    for i in range(len(keys)):
-        not_null = not_null & F.col(f"_k{i}").isNotNull()
-    counts = keyed.filter(not_null).groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(
+    for name in names:
+        not_null = not_null & F.col(name).isNotNull()
+    counts = keyed.filter(not_null).groupBy(*names).agg(
         F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    text = [C.ts_text(n) if isinstance(counts.schema[n].dataType, T.TimestampType) else F.col(n) for n in names]
     return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         C.key_text(*[F.col(f"_k{i}") for i in range(len(keys))]).alias("row_key"), "copies")
+                         C.key_text(*text).alias("row_key"), "copies")
 
 
 def check_reference(child: DataFrame, table: str, key: Column, fk: str, parent: DataFrame,

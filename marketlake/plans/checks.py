@@ -115,8 +115,7 @@ def key_violations_from(raw: RawTables) -> DataFrame:
     parts = []
     for table, keys in PRIMARY_KEYS.items():
         df = raw.table(table)
-        key_cols = [C.ts_text(k) if k == "order_purchase_timestamp" else F.col(k) for k in keys]
-        parts.append(check_unique(df, table, key_cols))
+        parts.append(check_unique(df, table, [F.col(k) for k in keys]))
     parts.append(check_unique(raw.shop_products, "shop_products", [C.make_sku("product_id")], "unique_sku"))
     return _union(parts)
 

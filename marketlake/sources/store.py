@@ -22,6 +22,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: dict[tuple[str, str], tuple[list[str], str]] = {}
+        self._commit_rows: list | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -88,6 +90,7 @@ class TableStore:
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
                 f"{self.root}/{COMMITS}")
+            self._commit_rows = None
 
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), **layout) -> DataFrame:
         """Write and commit ``df`` as the whole new content of ``table``; return the stored rows."""
@@ -111,8 +114,9 @@ class TableStore:
         The commit log holds one small row per committed write, so it is read
         on the driver like table metadata.
         """
-        rows = sorted(
-            (r for r in self.commits().filter(F.col("table") == table).collect()), key=lambda r: r["batch"])
+        if self._commit_rows is None:
+            self._commit_rows = self.commits().collect()
+        rows = sorted((r for r in self._commit_rows if r["table"] == table), key=lambda r: r["batch"])
         if not rows:
             raise FileNotFoundError(f"no committed batch of table {table!r} under {self.root}")
         start = max(i for i, r in enumerate(rows) if r["mode"] == "replace") if any(
@@ -135,6 +139,6 @@ class TableStore:
     def has_table(self, table: str) -> bool:
         try:
             self.live_batches(table)
-            return True
-        except Exception:
+        except (FileNotFoundError, AnalysisException):
             return False
+        return True
