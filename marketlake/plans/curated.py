@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators.rows import first_by, rules_array, split_key_conflicts, with_reference_flag
+from marketlake.session import storage_root
 from marketlake.sources.raw import FrameTables, RawTables
 
 # Character limits of the warehouse's text columns.
@@ -63,25 +64,26 @@ def split_flagged(flagged: DataFrame, columns: list[str]) -> tuple[DataFrame, Da
 class Curated:
     """The curated tables of one raw export folder."""
 
-    def __init__(self, raw: RawTables, load_time: dt.datetime | None = None, persist: bool = False):
+    def __init__(self, raw: RawTables, load_time: dt.datetime | None = None, materialize: bool = False):
+        """``materialize``: write each rule pass once to the shared checkpoint folder (for loads).
+
+        A load then evaluates every rule once for its counts, writes and
+        quarantine, and the checkpoint cuts the lineage, so a lost executor
+        re-reads the pass instead of recomputing the chain behind it.
+        """
         self.raw = raw
         self.spark = raw.spark
         self.load_time = load_time
-        self.persist = persist
-        self.persisted: list[DataFrame] = []
+        self.materialize = materialize
+        if materialize:
+            storage_root(self.spark)
+
+    def _pass(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def _split(self, flagged: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-        """Split flagged rows; when persisting, the rule pass runs once for both halves."""
-        if self.persist:
-            flagged = flagged.persist()
-            self.persisted.append(flagged)
-        return split_flagged(flagged, columns)
-
-    def release(self) -> None:
-        """Drop cached rule passes of a finished load."""
-        for df in self.persisted:
-            df.unpersist()
-        self.persisted.clear()
+        """Split flagged rows into clean and quarantined rows."""
+        return split_flagged(self._pass(flagged), columns)
 
     # ---- dimensions -------------------------------------------------------
 
@@ -185,10 +187,9 @@ class Curated:
         """(clean rows, a builder of the quarantined rows) from a flagged pair."""
         unique, build_shared = pair
         shared_rows = None
-        if self.persist:
-            unique = unique.persist()
-            shared_rows = build_shared().persist()
-            self.persisted.extend([unique, shared_rows])
+        if self.materialize:
+            unique = self._pass(unique)
+            shared_rows = self._pass(build_shared())
         ok = unique.filter(F.size(RULES) == 0).select(*columns)
 
         def bad() -> DataFrame:
@@ -358,7 +359,7 @@ class Curated:
         frames = {name: self.raw.table(name) for name in RawTables.names()}
         for name in self.ORDER_LEVEL:
             frames[name] = frames[name].join(ids, "order_id", "left_semi")
-        scoped = Curated(FrameTables(self.spark, frames), self.load_time, self.persist)
+        scoped = Curated(FrameTables(self.spark, frames), self.load_time, self.materialize)
         for shared_dimension in ("categories", "products", "_customers_split", "_sellers_split", "_geolocation_split"):
             if shared_dimension in self.__dict__:
                 scoped.__dict__[shared_dimension] = self.__dict__[shared_dimension]

@@ -14,7 +14,7 @@ from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.plans.documents import (
     critical_reviews_from, name_top_list, product_documents_from, review_documents_from,
 )
-from marketlake.session import new_run_dir
+from marketlake.session import new_run_dir, storage_root
 from marketlake.sources.raw import RawTables
 from marketlake.sources.store import TableStore
 
@@ -105,27 +105,25 @@ def build_document_store(spark: SparkSession, source_dir: str, store_dir: str |
     """
     raw = RawTables(spark, source_dir)
     store = TableStore(spark, store_dir or new_run_dir(spark, "documents"))
+    storage_root(spark)
     products = validate_documents(product_documents_from(raw.shop_products), PRODUCT_DOC_REQUIRED,
-                                  PRODUCT_DOC_TYPES).persist()
-    reviews = validate_documents(review_documents_from(raw), REVIEW_DOC_REQUIRED, REVIEW_DOC_TYPES).persist()
-    try:
-        rejected = [
-            df.filter(F.size("_failed") > 0).select(
-                F.lit(name).alias("collection"), F.col("_failed").alias("rules"),
-                F.to_json(F.struct(*[c for c in df.columns if c != "_failed"]),
-                          {"ignoreNullFields": "false"}).alias("document"))
-            for name, df in (("product_docs", products), ("review_docs", reviews))
-        ]
-        writes = {
-            "product_docs": store.write_batch("product_docs", products.filter(F.size("_failed") == 0).drop("_failed")),
-            "review_docs": store.write_batch("review_docs", reviews.filter(F.size("_failed") == 0).drop("_failed")),
-            "rejected_documents": store.write_batch("rejected_documents", rejected[0].unionByName(rejected[1]),
-                                                    ["collection"]),
-        }
-        store.commit(writes, "replace")
-    finally:
-        products.unpersist()
-        reviews.unpersist()
+                                  PRODUCT_DOC_TYPES).checkpoint(eager=True)
+    reviews = validate_documents(review_documents_from(raw), REVIEW_DOC_REQUIRED,
+                                 REVIEW_DOC_TYPES).checkpoint(eager=True)
+    rejected = [
+        df.filter(F.size("_failed") > 0).select(
+            F.lit(name).alias("collection"), F.col("_failed").alias("rules"),
+            F.to_json(F.struct(*[c for c in df.columns if c != "_failed"]),
+                      {"ignoreNullFields": "false"}).alias("document"))
+        for name, df in (("product_docs", products), ("review_docs", reviews))
+    ]
+    writes = {
+        "product_docs": store.write_batch("product_docs", products.filter(F.size("_failed") == 0).drop("_failed")),
+        "review_docs": store.write_batch("review_docs", reviews.filter(F.size("_failed") == 0).drop("_failed")),
+        "rejected_documents": store.write_batch("rejected_documents", rejected[0].unionByName(rejected[1]),
+                                                ["collection"]),
+    }
+    store.commit(writes, "replace")
     report = name_top_list(critical_reviews_from(store.read("review_docs")), store.read("product_docs"))
     store.replace("critical_reviews_report", report)
     written = [store.read(name).agg(F.count(F.lit(1)).alias("documents_written")).select(

@@ -20,7 +20,7 @@ from marketlake.operators.rows import rules_array, with_reference_flag
 from marketlake.plans.curated import ORDER_COLUMNS, RULES, Curated
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.plans.documents import product_documents_from, review_documents_from
-from marketlake.session import new_run_dir
+from marketlake.session import new_run_dir, storage_root
 from marketlake.sources.raw import FrameTables, RawTables
 from marketlake.sources.store import TableStore
 
@@ -145,14 +145,11 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def load_into(store: TableStore, raw: RawTables, load_time: dt.datetime | None = None) -> DataFrame:
-    cur = Curated(raw, load_time or dt.datetime.now(dt.timezone.utc), persist=True)
+    cur = Curated(raw, load_time or dt.datetime.now(dt.timezone.utc), materialize=True)
     tables = curated_tables(cur)
-    try:
-        # Validation pass: every rule runs (and is cached) before any write.
-        load_summary(raw, tables).collect()
-        write_load(store, tables)
-    finally:
-        cur.release()
+    # Validation pass: every rule has run (into the checkpoint folder) before any write.
+    load_summary(raw, tables).collect()
+    write_load(store, tables)
     return stored_summary(store, raw, RAW_INPUT)
 
 
@@ -161,15 +158,12 @@ def write_curated_table(spark: SparkSession, source_dir: str, table: str,
     """Write one curated table (and its quarantined rows) and return the stored rows."""
     raw = RawTables(spark, source_dir)
     store = open_store(spark, warehouse_dir)
-    cur = Curated(raw, dt.datetime.now(dt.timezone.utc), persist=True)
+    cur = Curated(raw, dt.datetime.now(dt.timezone.utc), materialize=True)
     ok, bad = curated_tables(cur)[table] if table in RAW_INPUT else (cur.promotions, cur.promotions_quarantine)
-    try:
-        writes = {table: store.write_batch(table, ok, PARTITION_BY.get(table, ()))}
-        if bad is not None:
-            writes[QUARANTINE] = store.write_batch(QUARANTINE, quarantine_rows(table, bad), ["table_name"])
-        store.commit(writes, "replace")
-    finally:
-        cur.release()
+    writes = {table: store.write_batch(table, ok, PARTITION_BY.get(table, ()))}
+    if bad is not None:
+        writes[QUARANTINE] = store.write_batch(QUARANTINE, quarantine_rows(table, bad), ["table_name"])
+    store.commit(writes, "replace")
     return store.read(table)
 
 
@@ -260,33 +254,30 @@ def append_batch(store: TableStore, batch: FrameTables) -> None:
     Keys and references are judged against the stored rows plus the batch; a
     row whose key is already stored is quarantined, never overwritten.
     """
-    cur = Curated(batch, persist=True)
+    cur = Curated(batch, materialize=True)
     stored_orders = store.read("orders")
     stored_customers = store.read("customers")
     stored_products = store.read("products")
     stored_sellers = store.read("sellers")
-    try:
-        orders_pair = _with_stored_key_rule_pair(cur._orders_flagged_from(batch.order_headers, stored_customers),
-                                                 stored_orders, ["order_id"])
-        new_orders, bad_orders = cur._split_pair(orders_pair, list(ORDER_COLUMNS))
-        bad_orders = bad_orders()
-        known = stored_orders.select("order_id", "purchase_timestamp").unionByName(
-            new_orders.select("order_id", "purchase_timestamp"))
-        items_pair = _with_stored_key_rule_pair(
-            cur._items_flagged_from(batch.order_lines, known, stored_products, stored_sellers),
-            store.read("order_items"), ["order_id", "order_item_id"])
-        new_items, bad_items = cur._split_pair(items_pair, Curated.ITEM_COLUMNS)
-        bad_items = bad_items()
-        pays_pair = _with_stored_key_rule_pair(cur._payments_flagged_from(batch.order_payments, known),
-                                               store.read("payments"), ["order_id", "payment_sequential"])
-        new_pays, bad_pays = cur._split_pair(pays_pair, Curated.PAYMENT_COLUMNS)
-        bad_pays = bad_pays()
-        tables = {"orders": (new_orders, bad_orders), "order_items": (new_items, bad_items),
-                  "payments": (new_pays, bad_pays)}
-        _union([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()
-        write_load(store, tables, mode="append")
-    finally:
-        cur.release()
+    orders_pair = _with_stored_key_rule_pair(cur._orders_flagged_from(batch.order_headers, stored_customers),
+                                             stored_orders, ["order_id"])
+    new_orders, bad_orders = cur._split_pair(orders_pair, list(ORDER_COLUMNS))
+    bad_orders = bad_orders()
+    known = stored_orders.select("order_id", "purchase_timestamp").unionByName(
+        new_orders.select("order_id", "purchase_timestamp"))
+    items_pair = _with_stored_key_rule_pair(
+        cur._items_flagged_from(batch.order_lines, known, stored_products, stored_sellers),
+        store.read("order_items"), ["order_id", "order_item_id"])
+    new_items, bad_items = cur._split_pair(items_pair, Curated.ITEM_COLUMNS)
+    bad_items = bad_items()
+    pays_pair = _with_stored_key_rule_pair(cur._payments_flagged_from(batch.order_payments, known),
+                                           store.read("payments"), ["order_id", "payment_sequential"])
+    new_pays, bad_pays = cur._split_pair(pays_pair, Curated.PAYMENT_COLUMNS)
+    bad_pays = bad_pays()
+    tables = {"orders": (new_orders, bad_orders), "order_items": (new_items, bad_items),
+              "payments": (new_pays, bad_pays)}
+    _union([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()
+    write_load(store, tables, mode="append")
 
 
 def append_warehouse_batch(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
@@ -315,14 +306,11 @@ def write_orders_by_period(spark: SparkSession, source_dir: str, warehouse_dir:
     store = open_store(spark, warehouse_dir)
     headers = RawTables(spark, source_dir).order_headers.distinct().withColumn(
         "order_period", C.order_period("order_purchase_timestamp"))
-    headers = headers.persist()
-    try:
-        stored = store.replace("orders_by_period", headers.filter(F.col("order_period").isNotNull()),
-                               ["order_period"])
-        rejected = headers.filter(F.col("order_period").isNull()).agg(F.count(F.lit(1)).alias("orders"))
-        rejected_count = rejected.collect()[0]["orders"]
-    finally:
-        headers.unpersist()
+    storage_root(spark)
+    headers = headers.checkpoint(eager=True)
+    stored = store.replace("orders_by_period", headers.filter(F.col("order_period").isNotNull()), ["order_period"])
+    rejected_count = headers.filter(F.col("order_period").isNull()).agg(
+        F.count(F.lit(1)).alias("orders")).collect()[0]["orders"]
     periods = spark.createDataFrame([(label,) for label, _, _ in C.ORDER_PERIODS], "order_period string")
     counts = stored.groupBy("order_period").agg(F.count(F.lit(1)).alias("orders"))
     per_period = periods.join(counts, "order_period", "left").select(
