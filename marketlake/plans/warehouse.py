@@ -221,14 +221,15 @@ def split_by_purchase_time(raw: RawTables, cutoff: dt.datetime) -> tuple[FrameTa
     """Two batches of an export: orders purchased before ``cutoff`` with their lines and
     payments (plus every dimension table), then all remaining orders, lines and payments."""
     headers = raw.order_headers
-    early = headers.filter(F.col("order_purchase_timestamp") < C.ts_lit(cutoff))
+    is_early = F.coalesce(F.col("order_purchase_timestamp") < C.ts_lit(cutoff), F.lit(False))
+    early = headers.filter(is_early)
     early_ids = early.select("order_id").distinct()
     frames_one = {name: raw.table(name) for name in set(RAW_INPUT.values())}
     frames_one["order_headers"] = early
     frames_one["order_lines"] = raw.order_lines.join(early_ids, "order_id", "left_semi")
     frames_one["order_payments"] = raw.order_payments.join(early_ids, "order_id", "left_semi")
     frames_two = {
-        "order_headers": headers.exceptAll(early),
+        "order_headers": headers.filter(~is_early),
         "order_lines": raw.order_lines.join(early_ids, "order_id", "left_anti"),
         "order_payments": raw.order_payments.join(early_ids, "order_id", "left_anti"),
     }
