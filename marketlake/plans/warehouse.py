@@ -21,7 +21,7 @@ from marketlake.plans.curated import ORDER_COLUMNS, RULES, Curated
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.plans.documents import product_documents_from, review_documents_from
 from marketlake.session import new_run_dir, storage_root
-from marketlake.sources.raw import FrameTables, RawTables
+from marketlake.sources.raw import CsvTables, FrameTables, RawTables
 from marketlake.sources.store import TableStore
 
 # Warehouse table -> the raw export it is loaded from.
@@ -144,6 +144,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return load_into(store, raw, load_time)
 
 
+def build_warehouse_from_csv(spark: SparkSession, csv_paths: dict[str, str], warehouse_dir: str | None = None,
+                             load_time: dt.datetime | None = None) -> DataFrame:
+    """The full relational load from headed CSV exports (one path per raw table name)."""
+    return load_into(open_store(spark, warehouse_dir), CsvTables(spark, csv_paths), load_time)
+
+
 def load_into(store: TableStore, raw: RawTables, load_time: dt.datetime | None = None) -> DataFrame:
     cur = Curated(raw, load_time or dt.datetime.now(dt.timezone.utc), materialize=True)
     tables = curated_tables(cur)

@@ -93,13 +93,15 @@ class RawTables:
         raise AttributeError(name)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
-                    multiline: bool = True) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True,
+                    optional: tuple[str, ...] = ()) -> DataFrame:
     """Read a headed CSV export and cast its columns by header name.
 
     Quoted cells may hold line breaks and doubled quotes; a leading byte-order
     mark is dropped from the header; NA-style tokens become null. Text numbers
-    reach integer columns through ``double`` so '19.0' loads as 19.
+    reach integer columns through ``double`` so '19.0' loads as 19. Columns in
+    ``optional`` that the file lacks load as null; any other missing column is
+    an error.
     """
     raw = (
         spark.read.option("header", True)
@@ -110,13 +112,16 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
         .option("inferSchema", False)
         .csv(path)
     )
-    clean_names = {c: c.lstrip("﻿").strip() for c in raw.columns}
+    clean_names = {c: c.lstrip("\ufeff").strip() for c in raw.columns}
     raw = raw.withColumnsRenamed({k: v for k, v in clean_names.items() if k != v})
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name not in optional]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
     out = []
     for field in schema.fields:
+        if field.name not in raw.columns:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         text = F.col(field.name)
         text = F.when(~F.trim(text).isin(*CSV_NULL_TOKENS), text)
         dtype = field.dataType
@@ -130,6 +135,39 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*out)
 
 
+# Columns a CSV export may lack: descriptive product measures the jobs never read, and the line
+# number, which is then taken from the file order.
+CSV_OPTIONAL = {
+    "shop_products": ("product_name_length", "product_description_length", "product_photos_qty"),
+    "zip_geo": ("src_line",),
+    "category_names": ("src_line",),
+}
+
+
+class CsvTables(RawTables):
+    """Raw exports given as headed CSV files, one path (file or folder) per table.
+
+    Where an export has no ``src_line`` column, the line number is taken from
+    the file order at the scan, before any shuffle (each multi-line CSV file
+    is read whole by one task, so ids rise along the file).
+    """
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self.spark = apply_runtime_settings(spark)
+        self.source_dir = None
+        self.paths = paths
+        self._scans: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._scans:
+            schema = self.spark.createDataFrame([], RAW_SCHEMAS[name]).schema
+            df = read_csv_export(self.spark, self.paths[name], schema, optional=CSV_OPTIONAL.get(name, ()))
+            if "src_line" in df.columns:
+                df = df.withColumn("src_line", F.coalesce(F.col("src_line"), F.monotonically_increasing_id()))
+            self._scans[name] = df
+        return self._scans[name]
+
+
 class FrameTables(RawTables):
     """Raw tables given as DataFrames, for loads of one slice of an export."""
 

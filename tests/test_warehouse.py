@@ -127,3 +127,26 @@ def test_read_orders_by_period_prunes_partitions(spark, odd_dir, scratch):
 
 def test_warehouse_row_counts(spark, sf001):
     assert_same_rows(W.warehouse_row_counts(spark, sf001), sf001, W.WAREHOUSE_ROW_COUNTS_SQL)
+
+
+def test_csv_load_equals_parquet_load(spark, sf0001, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    paths = {}
+    for name in W.RAW_INPUT.values():
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet")).to_pandas()
+        if "src_line" in table.columns:
+            table = table.sort_values("src_line").drop(columns=["src_line"])
+        path = f"{scratch}/csv/{name}.csv"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        table.to_csv(path, index=False)
+        paths[name] = path
+    fixed = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    from_csv = {r["table_name"]: tuple(r) for r in W.build_warehouse_from_csv(spark, paths, f"{scratch}/a", fixed).collect()}
+    from_parquet = {r["table_name"]: tuple(r) for r in W.build_warehouse(spark, sf0001, f"{scratch}/b", fixed).collect()}
+    assert from_csv == from_parquet
+    a, b = W.TableStore(spark, f"{scratch}/a"), W.TableStore(spark, f"{scratch}/b")
+    for name in W.RAW_INPUT:
+        assert sorted(map(str, spark_rows(a.read(name)))) == sorted(map(str, spark_rows(b.read(name)))), name
