@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
@@ -220,17 +220,20 @@ def freight_ratio_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
 def shopper_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention: shoppers of each first-purchase month ordering N months later.
 
-    Orders are first reduced to distinct (shopper, month) pairs, so a shopper
-    with many orders adds at most one row per month to the later joins.
+    Orders are first reduced to distinct (shopper, month) pairs (map-side),
+    so a shopper with many orders contributes at most one row per calendar
+    month. The cohort month is then a minimum over each shopper's few
+    months, and the cohort size a lookup over each cohort's few offsets: both
+    windows see groups bounded by the number of months, and no join is needed.
     """
     o = orders_with_shopper(curated(spark, source_dir))
     months = o.select("customer_unique_id", C.month_index("purchase_timestamp").alias("m")).distinct()
-    first = months.groupBy("customer_unique_id").agg(F.min("m").alias("c"))
-    active = months.join(first, "customer_unique_id").withColumn("month_offset", (F.col("m") - F.col("c")).cast("int"))
-    counts = active.groupBy("c", "month_offset").agg(F.count(F.lit(1)).alias("shoppers"))
-    sizes = counts.filter(F.col("month_offset") == 0).select("c", F.col("shoppers").alias("cohort_size"))
+    with_cohort = months.withColumn("c", F.min("m").over(Window.partitionBy("customer_unique_id")))
+    counts = with_cohort.groupBy("c", (F.col("m") - F.col("c")).cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("shoppers"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("shoppers"))).over(Window.partitionBy("c"))
     cohort = F.format_string("%04d-%02d", F.floor(F.col("c") / 12).cast("int"), (F.col("c") % 12 + 1).cast("int"))
-    return counts.join(sizes, "c").select(cohort.alias("cohort"), "month_offset", "shoppers", "cohort_size")
+    return counts.select(cohort.alias("cohort"), "month_offset", "shoppers", size.alias("cohort_size"))
 
 
 def delivery_lead_times_from(cur: Curated) -> DataFrame:
