@@ -371,3 +371,52 @@ class Curated:
         """Stored order items joined to their order on (order_id, purchase_timestamp)."""
         o = self.orders.drop("order_period")
         return self.order_items.join(o, ["order_id", "purchase_timestamp"])
+
+
+class StoredCurated:
+    """The curated tables of a committed warehouse load, read from its ``TableStore``.
+
+    It offers the same tables as ``Curated``, so every report built on a
+    ``Curated`` (the ``*_from`` functions) also runs on stored data, without
+    re-applying the load rules on each query. Stored orders keep their period
+    partitions, so period and purchase-time filters prune files.
+    """
+
+    def __init__(self, store):
+        self.store = store
+        self.spark = store.spark
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return self.store.read("product_category_name")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.store.read("products")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.store.read("customers")
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return self.store.read("sellers")
+
+    @cached_property
+    def geolocation(self) -> DataFrame:
+        return self.store.read("geolocation")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.store.read("orders").select(*ORDER_COLUMNS)
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return self.store.read("order_items")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.store.read("payments")
+
+    def items_with_orders(self) -> DataFrame:
+        return Curated.items_with_orders(self)

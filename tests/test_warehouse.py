@@ -150,3 +150,16 @@ def test_csv_load_equals_parquet_load(spark, sf0001, scratch):
     a, b = W.TableStore(spark, f"{scratch}/a"), W.TableStore(spark, f"{scratch}/b")
     for name in W.RAW_INPUT:
         assert sorted(map(str, spark_rows(a.read(name)))) == sorted(map(str, spark_rows(b.read(name)))), name
+
+
+def test_reports_on_stored_warehouse_equal_raw(spark, odd_dir, scratch):
+    from marketlake.plans import reports as R
+    from marketlake.plans.curated import Curated, StoredCurated
+    from marketlake.sources.raw import RawTables
+
+    root = f"{scratch}/wh"
+    W.build_warehouse(spark, odd_dir, root)
+    stored = StoredCurated(W.TableStore(spark, root))
+    raw = Curated(RawTables(spark, odd_dir))
+    for job in (R.product_quality_from, R.catalog_best_sellers_from, lambda c: R.top_payments_from(c.payments)):
+        assert spark_rows(job(stored)) == spark_rows(job(raw))
