@@ -22,8 +22,12 @@ from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.sources.raw import RawTables
 
 
-def curated(spark: SparkSession, source_dir: str) -> Curated:
-    return Curated(RawTables(spark, source_dir))
+def curated(spark: SparkSession, source_dir) -> Curated:
+    """Curated tables of a raw export folder; curated tables given directly (for example a
+    ``StoredCurated`` over a loaded warehouse) are used as they are."""
+    if isinstance(source_dir, str):
+        return Curated(RawTables(spark, source_dir))
+    return source_dir
 
 
 def _late() -> F.Column:

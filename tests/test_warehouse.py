@@ -163,3 +163,14 @@ def test_reports_on_stored_warehouse_equal_raw(spark, odd_dir, scratch):
     raw = Curated(RawTables(spark, odd_dir))
     for job in (R.product_quality_from, R.catalog_best_sellers_from, lambda c: R.top_payments_from(c.payments)):
         assert spark_rows(job(stored)) == spark_rows(job(raw))
+
+
+def test_analytics_accept_stored_warehouse(spark, odd_dir, scratch):
+    from marketlake.plans import analytics as A
+    from marketlake.plans.curated import StoredCurated
+
+    root = f"{scratch}/wh"
+    W.build_warehouse(spark, odd_dir, root)
+    stored = StoredCurated(W.TableStore(spark, root))
+    for job in (A.monthly_sales, A.shopper_cohorts, A.top_sellers_per_state, A.order_payment_reconciliation):
+        assert sorted(map(str, spark_rows(job(spark, stored)))) == sorted(map(str, spark_rows(job(spark, odd_dir))))
