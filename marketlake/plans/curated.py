@@ -32,7 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
-from marketlake.operators.rows import first_by, rules_array, split_key_conflicts, with_reference_flag
+from marketlake.operators.rows import (
+    first_by, missing_reference_flag, rules_array, split_key_conflicts, unknown_reference_values,
+    with_reference_flag,
+)
 from marketlake.session import storage_root
 from marketlake.sources.raw import FrameTables, RawTables
 
@@ -249,15 +252,19 @@ class Curated:
         known = lines.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
         unique, shared = split_key_conflicts(known, ["order_id", "order_item_id"])
         prods, sells = products.select("product_id"), sellers.select("seller_id")
+        # Products and sellers are the hottest keys: find the few unknown ids from the raw columns
+        # (one small job) so that flagging the lines needs no shuffle by product or seller.
+        unknown_products, unknown_sellers = unknown_reference_values(
+            [(lines, "product_id", prods, "product_id"), (lines, "seller_id", sells, "seller_id")])
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
             cols = rows.columns
-            rows = with_reference_flag(rows, "product_id", prods, name="_prod_found")
-            rows = with_reference_flag(rows, "seller_id", sells, name="_sell_found")
+            rows = missing_reference_flag(rows, "product_id", prods, "product_id", "_prod_missing", unknown_products)
+            rows = missing_reference_flag(rows, "seller_id", sells, "seller_id", "_sell_missing", unknown_sellers)
             rules = rules_array(
                 ("duplicate_key", F.lit(duplicate)),
-                ("fk:product_id", F.col("product_id").isNotNull() & F.col("_prod_found").isNull()),
-                ("fk:seller_id", F.col("seller_id").isNotNull() & F.col("_sell_found").isNull()),
+                ("fk:product_id", F.col("_prod_missing")),
+                ("fk:seller_id", F.col("_sell_missing")),
                 ("price_non_negative", F.col("price") < 0),
                 ("freight_non_negative", F.col("freight_value") < 0),
             )

@@ -215,3 +215,19 @@ def test_defaults_stamps_and_formatting(spark):
     got = nums.select(C.format_amount("m"), C.padded_id("PROD_", "n", 9), C.cut_text("t", 25),
                       C.round_half_even("r", 2)).collect()[0]
     assert tuple(got) == ("1,234.50", "PROD_000000042", "x" * 25, 2.68)
+
+
+def test_missing_reference_flag_inline_and_join_agree(spark):
+    from marketlake.operators.rows import missing_reference_flag, unknown_reference_values
+
+    # A hot known id, a few unknown ids and nulls.
+    rows = spark.createDataFrame([("p1",)] * 50 + [("p9",), ("p8",), (None,), ("p2",)], "product_id string")
+    parent = spark.createDataFrame([("p1",), ("p2",)], "product_id string")
+    (inline,) = unknown_reference_values([(rows, "product_id", parent, "product_id")])
+    assert sorted(inline) == ["p8", "p9"]
+    (too_many,) = unknown_reference_values([(rows, "product_id", parent, "product_id")], bound=1)
+    assert too_many is None
+    a = missing_reference_flag(rows, "product_id", parent, "product_id", "m", inline)
+    b = missing_reference_flag(rows, "product_id", parent, "product_id", "m", None)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    assert sum(r["m"] for r in a.collect()) == 2
