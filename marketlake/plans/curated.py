@@ -78,6 +78,9 @@ class Curated:
         self.spark = raw.spark
         self.load_time = load_time
         self.materialize = materialize
+        # Check product and seller references of order lines against a small collected set of unknown
+        # ids (no shuffle of the lines); views scoped to a few orders use a plain join instead.
+        self.inline_reference_checks = True
         if materialize:
             storage_root(self.spark)
 
@@ -255,7 +258,8 @@ class Curated:
         # Products and sellers are the hottest keys: find the few unknown ids from the raw columns
         # (one small job) so that flagging the lines needs no shuffle by product or seller.
         unknown_products, unknown_sellers = unknown_reference_values(
-            [(lines, "product_id", prods, "product_id"), (lines, "seller_id", sells, "seller_id")])
+            [(lines, "product_id", prods, "product_id"), (lines, "seller_id", sells, "seller_id")]
+        ) if self.inline_reference_checks else (None, None)
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
             cols = rows.columns
@@ -367,6 +371,7 @@ class Curated:
         for name in self.ORDER_LEVEL:
             frames[name] = frames[name].join(ids, "order_id", "left_semi")
         scoped = Curated(FrameTables(self.spark, frames), self.load_time, self.materialize)
+        scoped.inline_reference_checks = False
         for shared_dimension in ("categories", "products", "_customers_split", "_sellers_split", "_geolocation_split"):
             if shared_dimension in self.__dict__:
                 scoped.__dict__[shared_dimension] = self.__dict__[shared_dimension]
