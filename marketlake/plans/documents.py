@@ -9,7 +9,7 @@ product documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.plans.curated import Curated
@@ -185,3 +185,55 @@ SELECT product_id_pg, name, 50.0::DOUBLE AS display_price,
        {'seller_id_pg': 'S_001', 'name': 'Vendedor Default', 'reputation_score': 5.0::DOUBLE} AS seller
 FROM product_documents
 """
+
+
+# Reviews embedded per product document page, and the largest review group numbered in one window.
+REVIEWS_PER_PAGE = 100
+ROWS_PER_NUMBERING_GROUP = 1_000_000
+
+
+def product_review_pages_from(product_docs: DataFrame, review_docs: DataFrame,
+                              page_size: int = REVIEWS_PER_PAGE,
+                              group_rows: int = ROWS_PER_NUMBERING_GROUP) -> DataFrame:
+    """Product documents with their review documents embedded in pages of at most ``page_size``.
+
+    One row per (product, page): every review document whose ``product_id_pg``
+    equals the product's is in exactly one page (repeats kept), and a product
+    without reviews has one empty page 0. Page numbers are exact without a
+    window over a whole product: each product's reviews are spread over
+    sub-groups of about ``group_rows`` (by a hash), numbered within their
+    sub-group, and shifted by the sizes of the sub-groups before them — a
+    table with one row per sub-group. Each page is then collected from at
+    most ``page_size`` rows.
+    """
+    products = product_docs.select("product_id_pg", "name")
+    reviews = review_docs.select("product_id_pg", "order_id_pg", "score", "creation_date").join(
+        products.select("product_id_pg"), "product_id_pg", "left_semi")
+    per_product = reviews.groupBy("product_id_pg").agg(F.count(F.lit(1)).alias("_n"))
+    groups = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(group_rows))).cast("long")
+    salted = reviews.join(per_product, "product_id_pg").withColumn(
+        "_g", F.pmod(F.xxhash64("order_id_pg", "score", "creation_date"), groups))
+    order = [F.asc("order_id_pg"), F.asc("score"), F.asc("creation_date")]
+    numbered = salted.withColumn("_i", F.row_number().over(Window.partitionBy("product_id_pg", "_g").orderBy(*order)))
+    sizes = numbered.groupBy("product_id_pg", "_g").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn("_offset", F.sum("_size").over(
+        Window.partitionBy("product_id_pg").orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
+    placed = numbered.join(offsets.select("product_id_pg", "_g", F.coalesce("_offset", F.lit(0)).alias("_offset")),
+                           ["product_id_pg", "_g"]).withColumn(
+        "page", ((F.col("_offset") + F.col("_i") - 1) / F.lit(page_size)).cast("int"))
+    pages = placed.groupBy("product_id_pg", "page").agg(
+        F.collect_list(F.struct("order_id_pg", "score", "creation_date")).alias("reviews"),
+        F.first("_n").alias("review_count"))
+    with_names = pages.join(products, "product_id_pg")
+    empty = products.join(per_product, "product_id_pg", "left_anti").select(
+        "product_id_pg", "name", F.lit(0).alias("page"),
+        F.array().cast("array<struct<order_id_pg:string,score:int,creation_date:string>>").alias("reviews"),
+        F.lit(0).cast("long").alias("review_count"))
+    return with_names.select("product_id_pg", "name", "page", "reviews", "review_count").unionByName(empty)
+
+
+def product_review_pages(spark: SparkSession, source_dir: str, page_size: int = REVIEWS_PER_PAGE) -> DataFrame:
+    """Each product document with its review documents embedded in bounded pages (bucket pattern)."""
+    raw = RawTables(spark, source_dir)
+    return product_review_pages_from(product_documents_from(raw.shop_products), review_documents_from(raw),
+                                     page_size)

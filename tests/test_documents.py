@@ -93,3 +93,35 @@ def test_catalog_specifications_edge_cases(spark):
     got = sorted(tuple(r) for r in catalog.catalog_specifications_from(df).collect())
     assert got == [("A", "Toys", "age_min", "8"), ("A", "Toys", "color", None), ("A", "Toys", "kit", '{"pieces":5}'),
                    ("A", "Toys", "ok", "true"), ("F", "Garden", "area_m2", "15")]
+
+
+@pytest.mark.parametrize("page_size,group_rows", [(3, 4), (100, 1_000_000), (1, 2)])
+def test_product_review_pages_are_exact_and_bounded(spark, odd_dir, page_size, group_rows):
+    from collections import Counter
+
+    from marketlake.sources.raw import RawTables
+
+    raw = RawTables(spark, odd_dir)
+    docs = documents.review_documents_from(raw)
+    products = documents.product_documents_from(raw.shop_products)
+    pages = documents.product_review_pages_from(products, docs, page_size, group_rows).collect()
+    by_product: dict[str, list] = {}
+    for row in pages:
+        assert len(row["reviews"]) <= page_size
+        by_product.setdefault(row["product_id_pg"], []).append(row)
+    product_ids = {r["product_id_pg"] for r in products.collect()}
+    assert set(by_product) == product_ids
+    expected = Counter()
+    for r in docs.collect():
+        if r["product_id_pg"] in product_ids:
+            expected[(r["product_id_pg"], r["order_id_pg"], r["score"], r["creation_date"])] += 1
+    got = Counter()
+    for pid, rows in by_product.items():
+        numbers = sorted(r["page"] for r in rows)
+        assert numbers == list(range(len(numbers)))
+        total = sum(len(r["reviews"]) for r in rows)
+        assert all(r["review_count"] == total for r in rows)
+        for r in rows:
+            for rev in r["reviews"]:
+                got[(pid, rev["order_id_pg"], rev["score"], rev["creation_date"])] += 1
+    assert got == expected
