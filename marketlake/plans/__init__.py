@@ -1,0 +1 @@
+"""The jobs: curated tables, loads, documents, reports, analytics, checks and layouts."""

@@ -1,0 +1 @@
+"""Readers of raw exports and the stored-table format the jobs write."""

@@ -1,0 +1 @@
+"""Streaming ingest jobs."""
