@@ -95,18 +95,23 @@ def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = N
     """Order history of one shopper: one row per order, item and payment, newest first.
 
     Without ``shopper``, the shopper with the most customer ids in the raw
-    export is tracked. The curated rules run only on the shopper's orders:
-    the order ids are found first and the order-level exports are restricted
-    to them, like an index lookup, instead of curating every order.
+    export (or in the stored customers) is tracked. From raw exports, the
+    curated rules run only on the shopper's orders: the order ids are found
+    first and the order-level exports are restricted to them, like an index
+    lookup, instead of curating every order.
     """
     cur = curated(spark, source_dir)
-    if shopper is None:
-        chosen = most_frequent_shopper(cur.raw.shop_customers)
-    else:
+    from_raw = isinstance(cur, Curated)
+    if shopper is not None:
         chosen = spark.range(1).select(F.lit(shopper).alias("customer_unique_id"))
+    else:
+        chosen = most_frequent_shopper(cur.raw.shop_customers if from_raw else cur.customers)
     customers = cur.customers.join(F.broadcast(chosen), "customer_unique_id").select("customer_id")
-    order_ids = cur.raw.order_headers.join(customers, "customer_id", "left_semi").select("order_id")
-    scoped = cur.scoped_to_orders(order_ids)
+    if from_raw:
+        order_ids = cur.raw.order_headers.join(customers, "customer_id", "left_semi").select("order_id")
+        scoped = cur.scoped_to_orders(order_ids)
+    else:
+        scoped = cur
     orders = scoped.orders.join(customers, "customer_id").select(
         "order_id", "order_status", "purchase_timestamp")
     keys = ["order_id", "purchase_timestamp"]

@@ -174,3 +174,18 @@ def test_analytics_accept_stored_warehouse(spark, odd_dir, scratch):
     stored = StoredCurated(W.TableStore(spark, root))
     for job in (A.monthly_sales, A.shopper_cohorts, A.top_sellers_per_state, A.order_payment_reconciliation):
         assert sorted(map(str, spark_rows(job(spark, stored)))) == sorted(map(str, spark_rows(job(spark, odd_dir))))
+
+
+def test_reports_accept_stored_warehouse(spark, odd_dir, scratch):
+    from marketlake.plans import reports as R
+    from marketlake.plans.curated import StoredCurated
+
+    root = f"{scratch}/wh"
+    W.build_warehouse(spark, odd_dir, root)
+    stored = StoredCurated(W.TableStore(spark, root))
+    for job in (R.catalog_by_category, R.orders_by_city, R.top_payments, R.unsold_products):
+        assert sorted(map(str, spark_rows(job(spark, stored)))) == sorted(map(str, spark_rows(job(spark, odd_dir))))
+    shopper = R.most_frequent_shopper(W.RawTables(spark, odd_dir).shop_customers).collect()[0][0]
+    a = R.order_tracking(spark, stored, shopper)
+    b = R.order_tracking(spark, odd_dir, shopper)
+    assert sorted(map(str, spark_rows(a))) == sorted(map(str, spark_rows(b)))
