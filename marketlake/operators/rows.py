@@ -87,9 +87,7 @@ def unknown_reference_values(checks: Sequence[tuple[DataFrame, str, DataFrame, s
         known = parent.select(F.col(parent_key).cast("string").alias("_ref"))
         missing = used.join(known, "_ref", "left_anti").limit(bound + 1)
         parts.append(missing.select(F.lit(i).alias("_check"), "_ref"))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+    union = union_all(parts)
     found: list[list] = [[] for _ in checks]
     for row in union.collect():
         found[row["_check"]].append(row["_ref"])
@@ -159,3 +157,11 @@ def stamp_rows(df: DataFrame, id_col: str | None = None, ts_col: str | None = No
 def unwind(df: DataFrame, col: str) -> DataFrame:
     """One row per array element; a row whose array is null or empty is kept once with a null element."""
     return df.withColumn(col, F.explode_outer(col))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """Rows of all frames, matched by column name."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

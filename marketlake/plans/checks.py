@@ -18,6 +18,7 @@ from marketlake.functions import columns as C
 from marketlake.operators.validation import (
     as_document, check_lengths, check_reference, check_rows, check_unique, document_rule_failures,
 )
+from marketlake.operators.rows import union_all
 from marketlake.plans.curated import ID_MAX, NAME_MAX, STATE_MAX, STATUS_MAX
 from marketlake.plans.documents import product_documents_from, review_documents_from
 from marketlake.sources.raw import RawTables
@@ -103,7 +104,7 @@ def null_violations_from(raw: RawTables) -> DataFrame:
         df = raw.table(table)
         cols = df.columns if required is None else list(required)
         parts.append(check_rows(df, table, row_key(table), [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return _union(parts)
+    return union_all(parts)
 
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def key_violations_from(raw: RawTables) -> DataFrame:
         df = raw.table(table)
         parts.append(check_unique(df, table, [F.col(k) for k in keys]))
     parts.append(check_unique(raw.shop_products, "shop_products", [C.make_sku("product_id")], "unique_sku"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references_from(raw: RawTables) -> DataFrame:
-    return _union([
+    return union_all([
         check_reference(raw.table(child), child, row_key(child), col, raw.table(parent), pcol)
         for child, col, parent, pcol in REFERENCES
     ])
@@ -139,7 +140,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_violations_from(raw: RawTables) -> DataFrame:
     rate = F.col("discount_rate")
-    return _union([
+    return union_all([
         check_rows(raw.order_lines, "order_lines", row_key("order_lines"), [
             ("price_non_negative", F.col("price") < 0),
             ("freight_non_negative", F.col("freight_value") < 0)]),
@@ -160,7 +161,7 @@ def check_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def length_violations_from(raw: RawTables) -> DataFrame:
-    return _union([check_lengths(raw.table(t), t, row_key(t), limits) for t, limits in LENGTH_LIMITS.items()])
+    return union_all([check_lengths(raw.table(t), t, row_key(t), limits) for t, limits in LENGTH_LIMITS.items()])
 
 
 def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def load_validation_report_from(raw: RawTables) -> DataFrame:
         check_violations_from(raw).select("table_name", "rule"),
         length_violations_from(raw).select("table_name", "rule"),
     ]
-    return _union(pairs).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    return union_all(pairs).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
 def load_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,12 +227,6 @@ def zip_prefix_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_prefix.filter((F.col("city_spellings") > 1) | (F.col("state_values") > 1))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def _key_sql(table: str) -> str:
     return " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in ROW_KEYS[table])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
+from marketlake.operators.rows import union_all
 from marketlake.plans.checks import (
     PRODUCT_DOC_REQUIRED, PRODUCT_DOC_TYPES, REVIEW_DOC_REQUIRED, REVIEW_DOC_TYPES, ROW_KEYS, validate_documents,
 )
@@ -77,10 +78,7 @@ def duplicate_export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
         parts.append(repeats.select(F.lit(table).alias("table_name"), C.key_text(*ROW_KEYS[table]).alias("row_key"),
                                     "copies"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def parse_review_dates(spark: SparkSession, source_dir: str) -> DataFrame:

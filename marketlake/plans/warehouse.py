@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
-from marketlake.operators.rows import rules_array, with_reference_flag
+from marketlake.operators.rows import rules_array, union_all, with_reference_flag
 from marketlake.plans.curated import ORDER_COLUMNS, RULES, Curated
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.plans.documents import product_documents_from, review_documents_from
@@ -81,12 +81,6 @@ def quarantine_rows(table: str, bad: DataFrame) -> DataFrame:
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def _metric(df: DataFrame, table: str, metric: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("value")).select(
@@ -95,7 +89,7 @@ def _metric(df: DataFrame, table: str, metric: str) -> DataFrame:
 
 def _pivot_metrics(parts: list[DataFrame], metrics: list[str]) -> DataFrame:
     """Turn (table_name, metric, value) rows into one row per table with a column per metric."""
-    return _union(parts).groupBy("table_name").agg(*[
+    return union_all(parts).groupBy("table_name").agg(*[
         F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("value"))), F.lit(0)).cast("long").alias(m)
         for m in metrics])
 
@@ -118,7 +112,7 @@ def write_load(store: TableStore, tables: dict[str, tuple[DataFrame, DataFrame |
     for name, (ok, _) in tables.items():
         writes[name] = store.write_batch(name, ok, PARTITION_BY.get(name, ()))
     bad = [quarantine_rows(name, b) for name, (_, b) in tables.items() if b is not None]
-    writes[QUARANTINE] = store.write_batch(QUARANTINE, _union(bad), ["table_name"])
+    writes[QUARANTINE] = store.write_batch(QUARANTINE, union_all(bad), ["table_name"])
     store.commit(writes, mode)
 
 
@@ -283,7 +277,7 @@ def append_batch(store: TableStore, batch: FrameTables) -> None:
     bad_pays = bad_pays()
     tables = {"orders": (new_orders, bad_orders), "order_items": (new_items, bad_items),
               "payments": (new_pays, bad_pays)}
-    _union([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()
+    union_all([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()
     write_load(store, tables, mode="append")
 
 
@@ -298,7 +292,7 @@ def append_warehouse_batch(spark: SparkSession, source_dir: str, warehouse_dir:
     first, second = split_by_purchase_time(raw, cutoff)
     load_into(store, first)
     append_batch(store, second)
-    return _union([store.read(name).agg(F.count(F.lit(1)).alias("rows_stored")).select(
+    return union_all([store.read(name).agg(F.count(F.lit(1)).alias("rows_stored")).select(
         F.lit(name).alias("table_name"), "rows_stored") for name in RAW_INPUT])
 
 
@@ -354,7 +348,7 @@ def warehouse_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = {name: ok for name, (ok, _) in curated_tables(cur).items()}
     frames["product_docs"] = product_documents_from(raw.shop_products)
     frames["review_docs"] = review_documents_from(raw)
-    return _union([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
                    for name, df in frames.items()])
 
 
