@@ -135,6 +135,24 @@ class TableStore:
         df = df.select(*schema.fieldNames(), BATCH)
         return df if keep_batch else df.drop(BATCH)
 
+    def tables(self) -> list[str]:
+        """Names of the tables with at least one committed batch."""
+        if self._commit_rows is None:
+            self._commit_rows = self.commits().collect()
+        return sorted({r["table"] for r in self._commit_rows})
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every committed table as a session view (``prefix`` + name) for SQL queries.
+
+        A view reads exactly the committed batches at the time of the call;
+        call again after a later load to see it.
+        """
+        names = []
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(prefix + table)
+            names.append(prefix + table)
+        return names
+
     def has_table(self, table: str) -> bool:
         try:
             self.live_batches(table)

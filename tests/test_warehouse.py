@@ -189,3 +189,13 @@ def test_reports_accept_stored_warehouse(spark, odd_dir, scratch):
     a = R.order_tracking(spark, stored, shopper)
     b = R.order_tracking(spark, odd_dir, shopper)
     assert sorted(map(str, spark_rows(a))) == sorted(map(str, spark_rows(b)))
+
+
+def test_register_views_for_sql(spark, sf0001, scratch):
+    root = f"{scratch}/wh"
+    summary = {r["table_name"]: r["rows_written"] for r in W.build_warehouse(spark, sf0001, root).collect()}
+    names = W.TableStore(spark, root).register_views("wh_")
+    assert set(names) == {f"wh_{t}" for t in list(W.RAW_INPUT) + ["quarantine"]}
+    n = spark.sql("SELECT count(*) FROM wh_orders WHERE order_period IN ('2017_p1', '2017_p2')").collect()[0][0]
+    total = spark.sql("SELECT count(*) FROM wh_orders").collect()[0][0]
+    assert total == summary["orders"] and 0 < n <= total
