@@ -34,12 +34,19 @@ def _store(spark: SparkSession, store_dir: str | None, name: str) -> TableStore:
     return TableStore(spark, store_dir or new_run_dir(spark, name))
 
 
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """Parquet writer options that store a bloom filter for ``column`` in every row group,
+    sized adaptively from the distinct values actually written."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def orders_clustered_by_customer(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the curated orders range-clustered and sorted by customer; return the stored rows."""
     orders = Curated(RawTables(spark, source_dir)).orders
     store = _store(spark, store_dir, "layout")
     return store.replace("orders_by_customer", orders, range_by=["customer_id", "order_id"],
-                         sort_within=["customer_id", "order_id"]).select(*ORDER_COLUMNS)
+                         sort_within=["customer_id", "order_id"],
+                         options=bloom_filter_on("customer_id")).select(*ORDER_COLUMNS)
 
 
 def reviews_clustered_by_product(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,7 +54,8 @@ def reviews_clustered_by_product(spark: SparkSession, source_dir: str, store_dir
     docs = review_documents_from(RawTables(spark, source_dir))
     order = [F.asc("product_id_pg"), F.desc("score"), F.asc("order_id_pg")]
     store = _store(spark, store_dir, "layout")
-    return store.replace("reviews_by_product", docs, range_by=order, sort_within=order)
+    return store.replace("reviews_by_product", docs, range_by=order, sort_within=order,
+                         options=bloom_filter_on("product_id_pg"))
 
 
 def active_products_subset(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

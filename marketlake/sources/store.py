@@ -60,8 +60,12 @@ class TableStore:
 
     def write_batch(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
                     sort_within: Sequence = (), repartition_by: Sequence | None = None,
-                    range_by: Sequence | None = None, num_partitions: int | None = None) -> str:
-        """Write ``df`` as a new, not yet committed batch of ``table``; return its id."""
+                    range_by: Sequence | None = None, num_partitions: int | None = None,
+                    options: dict[str, str] | None = None) -> str:
+        """Write ``df`` as a new, not yet committed batch of ``table``; return its id.
+
+        ``options`` are Parquet writer options, for example bloom filters on lookup keys.
+        """
         batch = new_batch_id()
         out = df
         if range_by:
@@ -73,6 +77,8 @@ class TableStore:
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         writer = out.write.mode("errorifexists")
+        if options:
+            writer = writer.options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(table)}/{BATCH}={batch}")
