@@ -231,3 +231,46 @@ def test_missing_reference_flag_inline_and_join_agree(spark):
     b = missing_reference_flag(rows, "product_id", parent, "product_id", "m", None)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert sum(r["m"] for r in a.collect()) == 2
+
+
+def test_quarantine_records_each_broken_rule(spark):
+    # Made-up rows, each breaking one load rule (plus clean ones).
+    customers = [("c1", "u1", 1000, "sp", "SP"), ("c2", "u2", 1000, None, "SP"), ("c3", "u3", 1000, "x" * 101, "SP")]
+    sellers = [("s1", 1000, "sp", "SP")]
+    products = [("p1", None, 1, 1, 1, 1.0, 1.0, 1.0, 1.0)]
+    headers = [
+        _order("o1", "c1"),
+        _order("o2", "c1"), ("o2", "c1", "shipped", ts(2017, 5, 1), None, None, None, None),   # two rows, one id
+        _order("o3", "c1", bought=ts(2019, 1, 1)),                                            # outside the periods
+        _order("o4", "c9"),                                                                   # unknown customer
+        _order("o5", None),                                                                   # null customer passes
+    ]
+    lines = [("o1", 1, "p1", "s1", ts(2017, 5, 2), Decimal("1.00"), Decimal("1.00")),
+             ("o1", 2, "p9", "s1", ts(2017, 5, 2), Decimal("1.00"), Decimal("1.00")),       # unknown product
+             ("o1", 3, "p1", "s9", ts(2017, 5, 2), Decimal("1.00"), Decimal("1.00")),       # unknown seller
+             ("o1", 4, "p1", "s1", ts(2017, 5, 2), Decimal("-1.00"), Decimal("1.00")),      # negative price
+             ("o1", 5, "p1", "s1", ts(2017, 5, 2), Decimal("1.00"), Decimal("1.00")),
+             ("o1", 5, "p1", "s1", ts(2017, 5, 2), Decimal("2.00"), Decimal("1.00")),       # conflicting key
+             ("o8", 1, "p1", "s1", ts(2017, 5, 2), Decimal("1.00"), Decimal("1.00"))]       # unknown order: dropped
+    payments = [("o1", 1, None, 1, Decimal("1.00")), ("o1", 2, "voucher", -1, Decimal("1.00")),
+                ("o1", 3, "voucher", 1, Decimal("-1.00")), ("o5", 1, "boleto", 1, Decimal("2.00"))]
+    cur = Curated(frames(spark, shop_customers=customers, shop_sellers=sellers, shop_products=products,
+                         order_headers=headers, order_lines=lines, order_payments=payments))
+
+    def rules(df, key):
+        return sorted((tuple(r[k] for k in key), tuple(r["_rules"])) for r in df.collect())
+
+    assert rules(cur.customers_quarantine, ["customer_id"]) == [
+        (("c2",), ("not_null:customer_city",)), (("c3",), ("max_length:customer_city",))]
+    assert rules(cur.orders_quarantine, ["order_id", "order_status"]) == [
+        (("o2", "delivered"), ("duplicate_key",)), (("o2", "shipped"), ("duplicate_key",)),
+        (("o3", "delivered"), ("period_range",)), (("o4", "delivered"), ("fk:customer_id",))]
+    assert sorted(r["order_id"] for r in cur.orders.collect()) == ["o1", "o5"]
+    assert rules(cur.order_items_quarantine, ["order_item_id", "price"]) == [
+        ((2, Decimal("1.00")), ("fk:product_id",)), ((3, Decimal("1.00")), ("fk:seller_id",)),
+        ((4, Decimal("-1.00")), ("price_non_negative",)), ((5, Decimal("1.00")), ("duplicate_key",)),
+        ((5, Decimal("2.00")), ("duplicate_key",))]
+    assert [r["order_item_id"] for r in cur.order_items.collect()] == [1]
+    assert rules(cur.payments_quarantine, ["payment_sequential"]) == [
+        ((1,), ("not_null:payment_type",)), ((2,), ("installments_non_negative",)), ((3,), ("value_non_negative",))]
+    assert [(r["order_id"], r["payment_sequential"]) for r in cur.payments.collect()] == [("o5", 1)]
