@@ -128,10 +128,12 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     Two passes keep a hot group out of one task: rows are first ranked within
     ``(group, salt)`` sub-groups and only each sub-group's top ``k`` survive;
     the final ranking then sees at most ``k * salt_buckets`` rows per group.
-    ``order_cols`` must give a total order (end with a unique tiebreak).
+    ``order_cols`` must give a total order (end with a unique tiebreak). The
+    salt is a hash of ``salt_col`` (or of the whole row), so it is the same
+    when a task is retried.
     """
-    salt_source = F.col(salt_col) if salt_col else F.monotonically_increasing_id()
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_source), F.lit(salt_buckets)))
+    salt_source = [F.col(salt_col)] if salt_col else [F.col(c) for c in df.columns]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(salt_buckets)))
     w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
     pre = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_salt")
     w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
