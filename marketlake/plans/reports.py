@@ -67,12 +67,20 @@ def catalog_by_category(spark: SparkSession, source_dir: str, category: str = "c
 
 
 def catalog_best_sellers_from(cur: Curated, needle: str = "SKU-A", min_cm3: int = 1000,
-                              k: int = 50) -> DataFrame:
+                              k: int = 50, scope_orders: bool = False) -> DataFrame:
     """Active products whose SKU contains ``needle`` and whose volume exceeds ``min_cm3``,
-    ranked by items sold (unsold candidates count 0)."""
+    ranked by items sold (unsold candidates count 0).
+
+    With ``scope_orders`` (raw exports only), the load rules run only on the
+    orders that contain a candidate product — the same rows, with far less
+    data shuffled when the pattern is selective.
+    """
     candidates = cur.products.filter(
         F.col("is_active") & F.col("sku").contains(needle) & (C.packed_volume("dimensions_cm") > min_cm3)
     ).select("product_id", "sku")
+    if scope_orders and isinstance(cur, Curated):
+        orders = cur.raw.order_lines.join(candidates.select("product_id"), "product_id", "left_semi")
+        cur = cur.scoped_to_orders(orders.select("order_id"))
     sold = cur.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("items_vendidos"))
     ranked = candidates.join(sold, "product_id", "left").select(
         "product_id", "sku", F.coalesce("items_vendidos", F.lit(0)).cast("long").alias("items_vendidos"))
@@ -80,9 +88,9 @@ def catalog_best_sellers_from(cur: Curated, needle: str = "SKU-A", min_cm3: int
 
 
 def catalog_best_sellers(spark: SparkSession, source_dir: str, needle: str = "SKU-A",
-                         min_cm3: int = 1000, k: int = 50) -> DataFrame:
+                         min_cm3: int = 1000, k: int = 50, scope_orders: bool = False) -> DataFrame:
     """Best-selling active products matching a SKU text and a volume threshold."""
-    return catalog_best_sellers_from(curated(spark, source_dir), needle, min_cm3, k)
+    return catalog_best_sellers_from(curated(spark, source_dir), needle, min_cm3, k, scope_orders)
 
 
 def most_frequent_shopper(customers: DataFrame) -> DataFrame:

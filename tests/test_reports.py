@@ -34,3 +34,13 @@ def test_ordered_reports(spark, sf001, odd_dir, name, job, sql):
 def test_unordered_reports(spark, sf001, odd_dir, name, job, sql):
     for folder in (sf001, odd_dir):
         assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("needle", ["SKU-A", "SKU-0", "7"])
+def test_scoped_best_sellers_equal_unscoped(spark, sf001, odd_dir, needle):
+    from conftest import spark_rows
+
+    for folder in (sf001, odd_dir):
+        plain = reports.catalog_best_sellers(spark, folder, needle=needle, k=1000)
+        scoped = reports.catalog_best_sellers(spark, folder, needle=needle, k=1000, scope_orders=True)
+        assert spark_rows(scoped) == spark_rows(plain)
