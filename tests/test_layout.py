@@ -123,3 +123,14 @@ def test_build_document_store_rerun(spark, odd_dir, scratch):
     store = TableStore(spark, root)
     assert store.read("review_docs").count() == first["review_docs"][0]
     assert store.read("critical_reviews_report").count() == 5
+
+
+def test_grid_search_equals_plain_for_many_boxes(spark, odd_dir, scratch):
+    grid = layout.geo_grid_index(spark, odd_dir, store_dir=f"{scratch}/g")
+    geo = Curated(RawTables(spark, odd_dir)).geolocation
+    boxes = [(-47.5, -24.0, -46.0, -23.0), (-48.0, -25.0, -47.5, -24.5), (-46.7, -23.8, -46.6, -23.7),
+             (-180.0, -90.0, 180.0, 90.0), (10.0, 10.0, 11.0, 11.0), (-47.25, -23.75, -47.0, -23.5)]
+    for box in boxes:
+        on_grid = layout.points_in_box_on_grid(grid, box)
+        plain = reports.zip_points_in_box_from(geo, box).drop("geolocation_city")
+        _same(on_grid, plain)
