@@ -199,3 +199,25 @@ def test_register_views_for_sql(spark, sf0001, scratch):
     n = spark.sql("SELECT count(*) FROM wh_orders WHERE order_period IN ('2017_p1', '2017_p2')").collect()[0][0]
     total = spark.sql("SELECT count(*) FROM wh_orders").collect()[0][0]
     assert total == summary["orders"] and 0 < n <= total
+
+
+def test_range_reads_equal_plain_filter(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlake.plans.curated import Curated
+    from marketlake.sources.raw import RawTables
+
+    root = f"{scratch}/wh"
+    W.curated_orders(spark, odd_dir, root)
+    stored = W.TableStore(spark, root).read("orders")
+    plain = Curated(RawTables(spark, odd_dir)).orders
+    utc = dt.timezone.utc
+    ranges = [(dt.datetime(2016, 1, 1, tzinfo=utc), dt.datetime(2019, 1, 1, tzinfo=utc)),
+              (dt.datetime(2017, 7, 1, tzinfo=utc), dt.datetime(2017, 7, 1, tzinfo=utc)),
+              (dt.datetime(2015, 1, 1, tzinfo=utc), dt.datetime(2016, 6, 1, tzinfo=utc)),
+              (dt.datetime(2018, 12, 31, tzinfo=utc), dt.datetime(2030, 1, 1, tzinfo=utc)),
+              (dt.datetime(2017, 6, 30, 23, 59, 59, tzinfo=utc), dt.datetime(2017, 7, 1, 0, 0, 1, tzinfo=utc))]
+    for start, end in ranges:
+        got = W.read_orders_in_range(stored, start, end)
+        want = plain.filter((F.col("purchase_timestamp") >= F.lit(start)) & (F.col("purchase_timestamp") < F.lit(end)))
+        assert sorted(map(str, spark_rows(got))) == sorted(map(str, spark_rows(want)))
