@@ -22,3 +22,9 @@ def test_main_writes_output(spark, sf0001, scratch):
     assert spark.read.parquet(out).columns == ["product_id", "product_weight_g", "product_category_name_english"]
     with pytest.raises(Exception):
         cli.main(["reports.catalog_by_category", sf0001, "--output", out], spark=spark)
+
+
+def test_main_shows_result(spark, sf0001, capsys):
+    result = cli.main(["catalog.category_revenue", sf0001, "--show", "3"], spark=spark)
+    assert result.columns == ["_id", "total_revenue", "global_average_rating", "distinct_products_count"]
+    assert "total_revenue" in capsys.readouterr().out
