@@ -12,6 +12,9 @@ from marketlake.llm.common import stored, word_count
 # shard, and every group larger than an average lot on its own. That bounds the
 # packing problem by the number of shards, whatever the corpus size.
 LOTS_PER_SHARD = 512
+# A lot holds texts of one size class (by powers of two), so that lots rich in
+# rows can make up for lots rich in bytes.
+SIZE_CLASSES = 16
 # Slots of a shard are numbered in this many independent parts.
 SLOT_PARTS = 1024
 
@@ -41,7 +44,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     ``size`` is the text's UTF-8 bytes plus one for a separator, ``tokens`` its
     words. Bytes, tokens and rows are balanced together. Equal texts share a
     shard, except where one text's copies would fill over half a shard: these
-    are dealt out in pieces. ``slot`` numbers a shard's rows without gaps from 0.
+    are dealt out over all shards. ``slot`` numbers a shard's rows without gaps from 0.
 
     A null text counts as empty but keeps a null-safe checksum of 0, the value
     of an empty text. Rows repeating an id are all placed. Other columns of
@@ -61,10 +64,12 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
         F.sum("size").alias("g_size"), F.sum("tokens").alias("g_tokens"), F.count(F.lit(1)).alias("g_rows"))
     # At most 3 * lots groups can hold over 1 / lots of one of the three totals.
     heavy = groups.filter(share > 1 / lots).select(
-        "copies_of", F.ceil(share * 2 * shards).cast("int").alias("pieces"))
+        "copies_of", F.when(share * 2 * shards > 1, 4 * shards).otherwise(1).alias("pieces"))
     placed = rows.join(F.broadcast(heavy), "copies_of", "left")
     spread = F.xxhash64("id", "size", F.lit("piece"))
-    lot = F.when(F.col("pieces").isNull(), F.pmod("copies_of", F.lit(lots))).otherwise(F.col("copies_of"))
+    size_class = F.least(F.floor(F.log2("size")), F.lit(SIZE_CLASSES - 1))
+    small = F.pmod("copies_of", F.lit(lots // SIZE_CLASSES)) * SIZE_CLASSES + size_class
+    lot = F.when(F.col("pieces").isNull(), small).otherwise(F.col("copies_of"))
     piece = F.when(F.col("pieces").isNull(), F.lit(-1)).otherwise(F.pmod(spread, F.col("pieces")))
     placed = placed.withColumns({"lot": lot, "piece": piece.cast("int")})
 
