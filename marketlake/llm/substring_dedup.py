@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import run_ends, slices, utf8, window_hashes
 
+# Stands for a null id inside the operator.
+NO_ID = -(1 << 63)
 WORD_WITH_SPACE = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 
@@ -90,10 +92,12 @@ def _look_up(batches: Iterable[pa.RecordBatch], shorter: int | None, length: int
         offsets = np.append(new, len(mark)) - np.arange(len(new) + 1)
         more = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.delete(place, new)),
                                         mask=pa.array(np.diff(offsets) == 0))
-        mark, ids, place = mark[new], ids[new], place[new]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(mark), pa.array(ids), pa.array(np.where(ids == first, 0, ids | 1)), pa.array(first != last),
-             pa.array(place), more], ["mark", "id", "apart", "shared", "place", "more"])
+        ids = ids[new]
+        rows = pa.RecordBatch.from_arrays(
+            [pa.array(mark[new]), pa.array(ids), pa.array(np.where(ids == first, 0, ids | 1)), pa.array(first != last),
+             pa.array(place[new]), more], ["mark", "id", "apart", "shared", "place", "more"])
+        # Neighbours of one text have most of their bytes in common, which shuffles smaller.
+        yield rows.take(pa.array(np.argsort(at[order[new]])))
 
 
 def _with_owner(marks: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -140,26 +144,27 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     count as one document. Other columns are ignored; an empty table gives an
     empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = rows.filter("id is not null")
+    # Without nulls in its key, the one shuffle of the texts serves all the joins below.
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
     # ``apart`` spreads the rows that need no comparison: a window that many
     # documents share reaches one task once for each slice of text at most.
     same = Window.partitionBy("mark", "apart")
     first, last = F.min("id").over(same), F.max("id").over(same)
     lengths = levels(window)
-    looked = known
+    looked = rows.filter(F.col("id") != NO_ID)
     for shorter, length, longer in zip([None, *lengths], lengths, [*lengths[1:], None]):
         found = looked.mapInArrow(lambda b, s=shorter, n=length, m=longer: _look_up(b, s, n, m),
                                   "mark long, id long, apart long, shared boolean, place int, more array<int>")
         if longer:
             repeats = found.select("mark", "id", ((first != last) | (F.col("shared"))).alias("repeats"))
             marks = repeats.filter("repeats").groupBy("id").agg(F.collect_list("mark").alias("marks"))
-            looked = known.join(marks, "id")
+            looked = rows.join(marks, "id")
     later = found.select("id", "place", "more", ((F.col("id") > first) | (F.col("apart") != 0)).alias("later"))
     places = later.filter("later").groupBy(F.col("id").alias("of")).agg(
         F.concat(F.collect_list("place"), F.flatten(F.collect_list("more"))).alias("places"))
-    return rows.join(places, F.col("id") == F.col("of"), "left").select("id", "text", "places").mapInArrow(
+    cut = rows.join(places, F.col("id") == F.col("of"), "left").select("id", "text", "places").mapInArrow(
         lambda b: _cut(b, window), "id long, n_words long, n_removed long, text string")
+    return cut.withColumn("id", F.nullif("id", F.lit(NO_ID)))
 
 
 def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
