@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import run_ends, slices
 
 SPACE = "▁"
+# Text bytes whose chunks share one lattice.
+LATTICE_BYTES = 2 << 20
 # Of the hash that finds pieces in a text.
 BASE = 0x100000001B3
 # No piece has a space after another character, so a text's lattice is a chain of these.
@@ -63,8 +65,7 @@ class Lattice:
 
     ``edges[n]`` is the first edge of node ``n``; ``after`` is the node an edge
     leads to, -1 at a chunk's end; ``share`` is its probability at its node.
-    ``reach`` rises along the array by each edge's share of its node's paths, so
-    one binary search picks edges for any number of nodes.
+    ``floor`` is the share of its node's paths that the edges before it have.
     """
 
     def __init__(self, chunks: list[str], pieces: Pieces):
@@ -103,8 +104,8 @@ class Lattice:
         self.log_share = score + np.where(self.after < 0, 0, ahead[target]) - ahead[self.leaves]
         self.share = np.exp(self.log_share)
         so_far = np.append(0, np.cumsum(self.share))
-        self.reach = self.leaves + so_far[1:] - so_far[self.edges[self.leaves]]
-        self.reach[self.edges[1:] - 1] = np.arange(len(letters)) + 1.0
+        self.floor = so_far[:-1] - so_far[self.edges[self.leaves]]
+        self.floor[self.edges[:-1]] = 0.0
 
     @staticmethod
     def _match(letters: np.ndarray, left: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +137,12 @@ class Lattice:
         who = np.flatnonzero(nodes >= 0)
         at = nodes[who]
         while len(who):
-            edge = np.searchsorted(self.reach, at + uniform(seeds[who], len(steps)), side="right")
+            draw = uniform(seeds[who], len(steps))
+            edge = self.edges[at + 1] - 1  # the longest piece, mostly the likeliest
+            above = np.flatnonzero(self.floor[edge] > draw)
+            while len(above):
+                edge[above] -= 1
+                above = above[self.floor[edge[above]] > draw[above]]
             steps.append((who, edge))
             lengths[who] += 1
             at = self.after[edge]
@@ -267,7 +273,7 @@ def encode_samples(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
-        for part in slices(batches, limit=1 << 20):
+        for part in slices(batches, limit=LATTICE_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
             lattice, searches = sample_texts(texts, part.column("seed").to_numpy().view(np.uint64).tolist(), pieces, k)
             paths = [path for s in searches for path in s.found]
