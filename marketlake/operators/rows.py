@@ -68,43 +68,12 @@ def with_reference_flag(df: DataFrame, fk: str | Sequence[str], parent: DataFram
     return df.join(keys, cond, "left").select(*df.columns, name)
 
 
-# Largest set of unknown reference values inlined into a filter expression.
-MAX_INLINE_KEYS = 10_000
-
-
-def unknown_reference_values(checks: Sequence[tuple[DataFrame, str, DataFrame, str]],
-                             bound: int = MAX_INLINE_KEYS) -> list[list | None]:
-    """For each ``(rows, fk, parent, parent_key)``: the non-null ``fk`` values missing from the parent.
-
-    All checks run as one Spark job. The referenced values are aggregated
-    (a hot value is reduced map-side) and anti-joined with the parent; at
-    most ``bound + 1`` unknown values per check come back to the driver, so
-    a result is ``None`` when the set is larger than ``bound``.
-    """
-    parts = []
-    for i, (rows, fk, parent, parent_key) in enumerate(checks):
-        used = rows.select(F.col(fk).cast("string").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        known = parent.select(F.col(parent_key).cast("string").alias("_ref"))
-        missing = used.join(known, "_ref", "left_anti").limit(bound + 1)
-        parts.append(missing.select(F.lit(i).alias("_check"), "_ref"))
-    union = union_all(parts)
-    found: list[list] = [[] for _ in checks]
-    for row in union.collect():
-        found[row["_check"]].append(row["_ref"])
-    return [values if len(values) <= bound else None for values in found]
-
-
-def missing_reference_flag(df: DataFrame, fk: str, parent: DataFrame, parent_key: str, name: str,
-                           unknown: list | None) -> DataFrame:
+def missing_reference_flag(df: DataFrame, fk: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     """Add boolean ``name``: the row's non-null ``fk`` matches no ``parent_key``.
 
-    With the (bounded) unknown values known, the flag is a set-membership
-    expression and the rows are not shuffled; otherwise the rows are joined
-    with the parent keys (adaptive execution splits a hot key).
+    Always a join, so that nothing runs while the plan is built; adaptive
+    execution broadcasts a parent it measures small and splits a hot key.
     """
-    if unknown is not None:
-        flag = F.col(fk).isin(unknown) if unknown else F.lit(False)
-        return df.select(*df.columns, F.coalesce(flag, F.lit(False)).alias(name))
     keys = parent.select(F.col(parent_key).alias("_pk"), F.lit(True).alias("_found"))
     joined = df.join(keys, df[fk] == keys["_pk"], "left")
     return joined.select(*df.columns, (F.col(fk).isNotNull() & F.col("_found").isNull()).alias(name))

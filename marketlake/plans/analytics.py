@@ -313,12 +313,12 @@ def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str,
         "customer_state", "orders", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
 
 
-def approx_distinct_shoppers_by_city(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact order count and approximate distinct shoppers per customer city (HyperLogLog++)."""
+def approx_distinct_shoppers_by_city(spark: SparkSession, source_dir: str, sketch_bits: int = 14) -> DataFrame:
+    """Exact order count and approximate distinct shoppers per customer city (HLL sketches, exact for small cities)."""
     o = orders_with_shopper(curated(spark, source_dir))
     return o.groupBy("customer_city").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("approx_shoppers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", sketch_bits)).cast("double").alias("approx_shoppers"),
     )
 
 

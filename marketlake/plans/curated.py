@@ -24,7 +24,7 @@ Rules, per table:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import cached_property
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators.rows import (
-    first_by, missing_reference_flag, rules_array, split_key_conflicts, unknown_reference_values,
+    first_by, missing_reference_flag, rules_array, split_key_conflicts,
     with_reference_flag,
 )
 from marketlake.session import storage_root
@@ -78,9 +78,6 @@ class Curated:
         self.spark = raw.spark
         self.load_time = load_time
         self.materialize = materialize
-        # Check product and seller references of order lines against a small collected set of unknown
-        # ids (no shuffle of the lines); views scoped to a few orders use a plain join instead.
-        self.inline_reference_checks = True
         if materialize:
             storage_root(self.spark)
 
@@ -251,20 +248,17 @@ class Curated:
 
     # ---- order items --------------------------------------------------------
 
-    def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame):
-        known = lines.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
+    def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
+                            carried: Sequence[str] = ()):
+        """Flagged lines of known orders; ``carried`` names more columns to take from the order."""
+        known = lines.distinct().join(orders.select("order_id", "purchase_timestamp", *carried), "order_id")
         unique, shared = split_key_conflicts(known, ["order_id", "order_item_id"])
         prods, sells = products.select("product_id"), sellers.select("seller_id")
-        # Products and sellers are the hottest keys: find the few unknown ids from the raw columns
-        # (one small job) so that flagging the lines needs no shuffle by product or seller.
-        unknown_products, unknown_sellers = unknown_reference_values(
-            [(lines, "product_id", prods, "product_id"), (lines, "seller_id", sells, "seller_id")]
-        ) if self.inline_reference_checks else (None, None)
 
         def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
             cols = rows.columns
-            rows = missing_reference_flag(rows, "product_id", prods, "product_id", "_prod_missing", unknown_products)
-            rows = missing_reference_flag(rows, "seller_id", sells, "seller_id", "_sell_missing", unknown_sellers)
+            rows = missing_reference_flag(rows, "product_id", prods, "product_id", "_prod_missing")
+            rows = missing_reference_flag(rows, "seller_id", sells, "seller_id", "_sell_missing")
             rules = rules_array(
                 ("duplicate_key", F.lit(duplicate)),
                 ("fk:product_id", F.col("_prod_missing")),
@@ -371,7 +365,6 @@ class Curated:
         for name in self.ORDER_LEVEL:
             frames[name] = frames[name].join(ids, "order_id", "left_semi")
         scoped = Curated(FrameTables(self.spark, frames), self.load_time, self.materialize)
-        scoped.inline_reference_checks = False
         for shared_dimension in ("categories", "products", "_customers_split", "_sellers_split", "_geolocation_split"):
             if shared_dimension in self.__dict__:
                 scoped.__dict__[shared_dimension] = self.__dict__[shared_dimension]
@@ -380,9 +373,17 @@ class Curated:
     # ---- joined views used by several reports ------------------------------
 
     def items_with_orders(self) -> DataFrame:
-        """Stored order items joined to their order on (order_id, purchase_timestamp)."""
-        o = self.orders.drop("order_period")
-        return self.order_items.join(o, ["order_id", "purchase_timestamp"])
+        """Order items with the columns of their order, taken along by the join that finds the order."""
+        if self.materialize:
+            return join_items_to_orders(self)
+        carried = [c for c in self.orders.columns if c not in ("order_id", "purchase_timestamp", "order_period")]
+        pair = self._items_flagged_from(self.raw.order_lines, self.orders, self.products, self.sellers, carried)
+        return self._split_pair(pair, [*self.ITEM_COLUMNS, *carried])[0]
+
+
+def join_items_to_orders(cur: Curated | StoredCurated) -> DataFrame:
+    """Stored order items joined to their order on (order_id, purchase_timestamp)."""
+    return cur.order_items.join(cur.orders.drop("order_period"), ["order_id", "purchase_timestamp"])
 
 
 class StoredCurated:
@@ -431,4 +432,4 @@ class StoredCurated:
         return self.store.read("payments")
 
     def items_with_orders(self) -> DataFrame:
-        return Curated.items_with_orders(self)
+        return join_items_to_orders(self)

@@ -55,18 +55,23 @@ def open_store(spark: SparkSession, warehouse_dir: str | None, name: str = "ware
     return TableStore(spark, warehouse_dir or new_run_dir(spark, name))
 
 
+# The properties of ``Curated`` that hold each warehouse table; those with load rules also have a "_quarantine" one.
+TABLE_SOURCES = {
+    "product_category_name": "categories", "products": "products", "customers": "customers", "sellers": "sellers",
+    "geolocation": "geolocation", "orders": "orders", "order_items": "order_items", "payments": "payments",
+    "promotions": "promotions",
+}
+
+
+def curated_table(cur: Curated, table: str) -> tuple[DataFrame, DataFrame | None]:
+    """One warehouse table with its quarantined rows (None where no rule quarantines); no other table is built."""
+    source = TABLE_SOURCES[table]
+    return getattr(cur, source), getattr(cur, f"{source}_quarantine", None)
+
+
 def curated_tables(cur: Curated) -> dict[str, tuple[DataFrame, DataFrame | None]]:
-    """Each warehouse table with its quarantined rows (None where no rule quarantines)."""
-    return {
-        "product_category_name": (cur.categories, None),
-        "products": (cur.products, None),
-        "customers": (cur.customers, cur.customers_quarantine),
-        "sellers": (cur.sellers, cur.sellers_quarantine),
-        "geolocation": (cur.geolocation, cur.geolocation_quarantine),
-        "orders": (cur.orders, cur.orders_quarantine),
-        "order_items": (cur.order_items, cur.order_items_quarantine),
-        "payments": (cur.payments, cur.payments_quarantine),
-    }
+    """Every table of the relational load with its quarantined rows."""
+    return {name: curated_table(cur, name) for name in TABLE_SOURCES if name in RAW_INPUT}
 
 
 def quarantine_rows(table: str, bad: DataFrame) -> DataFrame:
@@ -159,7 +164,7 @@ def write_curated_table(spark: SparkSession, source_dir: str, table: str,
     raw = RawTables(spark, source_dir)
     store = open_store(spark, warehouse_dir)
     cur = Curated(raw, dt.datetime.now(dt.timezone.utc), materialize=True)
-    ok, bad = curated_tables(cur)[table] if table in RAW_INPUT else (cur.promotions, cur.promotions_quarantine)
+    ok, bad = curated_table(cur, table)
     writes = {table: store.write_batch(table, ok, PARTITION_BY.get(table, ()))}
     if bad is not None:
         writes[QUARANTINE] = store.write_batch(QUARANTINE, quarantine_rows(table, bad), ["table_name"])

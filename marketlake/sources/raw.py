@@ -163,11 +163,22 @@ class CsvTables(RawTables):
             schema = self.spark.createDataFrame([], RAW_SCHEMAS[name]).schema
             df = read_csv_export(self.spark, self.paths[name], schema, optional=CSV_OPTIONAL.get(name, ()))
             if "src_line" in df.columns:
-                df = df.withColumn("src_line", F.coalesce(F.col("src_line"), F.monotonically_increasing_id()))
+                df = df.withColumn("src_line", F.coalesce(F.col("src_line"), line_in_folder(df)))
             self._scans[name] = df
         return self._scans[name]
 
 
+def line_in_folder(df: DataFrame) -> F.Column:
+    """A number that rises along the files of a scan in the order of their paths, and along each file.
+
+    Spark packs files into tasks by size, so row ids alone don't follow the
+    files' names. Each multi-line file is read by one task, from its start.
+    """
+    files = F.array(*map(F.lit, sorted(df.inputFiles())))
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return F.shiftleft(F.array_position(files, F.input_file_name()).cast("long"), 33) + row
+
+
 class FrameTables(RawTables):
     """Raw tables given as DataFrames, for loads of one slice of an export."""
 

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
@@ -51,7 +52,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pending: dict[tuple[str, str], tuple[list[str], str]] = {}
-        self._commit_rows: list | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -95,7 +95,6 @@ class TableStore:
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
                 f"{self.root}/{COMMITS}")
-            self._commit_rows = None
 
     def replace(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), **layout) -> DataFrame:
         """Write and commit ``df`` as the whole new content of ``table``; return the stored rows."""
@@ -116,12 +115,10 @@ class TableStore:
     def live_batches(self, table: str) -> tuple[list[str], list[str], str]:
         """Committed batch ids a reader of ``table`` sees, its partition columns and schema.
 
-        The commit log holds one small row per committed write, so it is read
-        on the driver like table metadata.
+        The commit log holds one small row per committed write. It is read anew
+        each time, so that writes of other sessions are seen.
         """
-        if self._commit_rows is None:
-            self._commit_rows = self.commits().collect()
-        rows = sorted((r for r in self._commit_rows if r["table"] == table), key=lambda r: r["batch"])
+        rows = sorted(self.commits().filter(F.col("table") == table).collect(), key=lambda r: r["batch"])
         if not rows:
             raise FileNotFoundError(f"no committed batch of table {table!r} under {self.root}")
         start = max(i for i, r in enumerate(rows) if r["mode"] == "replace") if any(
@@ -143,9 +140,7 @@ class TableStore:
 
     def tables(self) -> list[str]:
         """Names of the tables with at least one committed batch."""
-        if self._commit_rows is None:
-            self._commit_rows = self.commits().collect()
-        return sorted({r["table"] for r in self._commit_rows})
+        return sorted(r["table"] for r in self.commits().select("table").distinct().collect())
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every committed table as a session view (``prefix`` + name) for SQL queries.

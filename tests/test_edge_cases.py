@@ -217,20 +217,45 @@ def test_defaults_stamps_and_formatting(spark):
     assert tuple(got) == ("1,234.50", "PROD_000000042", "x" * 25, 2.68)
 
 
-def test_missing_reference_flag_inline_and_join_agree(spark):
-    from marketlake.operators.rows import missing_reference_flag, unknown_reference_values
+def test_missing_reference_flag(spark):
+    from marketlake.operators.rows import missing_reference_flag
 
     # A hot known id, a few unknown ids and nulls.
     rows = spark.createDataFrame([("p1",)] * 50 + [("p9",), ("p8",), (None,), ("p2",)], "product_id string")
     parent = spark.createDataFrame([("p1",), ("p2",)], "product_id string")
-    (inline,) = unknown_reference_values([(rows, "product_id", parent, "product_id")])
-    assert sorted(inline) == ["p8", "p9"]
-    (too_many,) = unknown_reference_values([(rows, "product_id", parent, "product_id")], bound=1)
-    assert too_many is None
-    a = missing_reference_flag(rows, "product_id", parent, "product_id", "m", inline)
-    b = missing_reference_flag(rows, "product_id", parent, "product_id", "m", None)
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    assert sum(r["m"] for r in a.collect()) == 2
+    flagged = missing_reference_flag(rows, "product_id", parent, "product_id", "m").collect()
+    assert len(flagged) == 54 and sorted(r["product_id"] for r in flagged if r["m"]) == ["p8", "p9"]
+
+
+def test_csv_folder_lines_follow_the_file_names(spark, scratch):
+    # Made-up export in two files; Spark starts with the larger, second one.
+    from marketlake.sources.raw import CsvTables
+
+    head = "product_category_name,product_category_name_english\n"
+    with open(f"{scratch}/part-0.csv", "w") as f:
+        f.write(head + "a,first\n")
+    with open(f"{scratch}/part-1.csv", "w") as f:
+        f.write(head + "a,second\n" + "".join(f"c{i},x\n" for i in range(500)))
+    lines = CsvTables(spark, {"category_names": scratch}).category_names.filter("product_category_name = 'a'")
+    assert [r["product_category_name_english"] for r in lines.orderBy("src_line").collect()] == ["first", "second"]
+
+
+def test_text_around_a_specification_object_makes_it_invalid(spark):
+    # Made-up damaged specifications.
+    from marketlake.plans.catalog import parse_specifications
+
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}]', '{"a":1},{"b":2}', '[{"a":1}]', '{"a":1', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_specifications("t").alias("m")).collect()
+    assert [r["m"] for r in rows] == [{"a": "1"}] * 2 + [None] * 7
+
+
+def test_store_shows_writes_of_another_store(spark, scratch):
+    from marketlake.sources.store import TableStore
+
+    ours, other = TableStore(spark, scratch), TableStore(spark, scratch)
+    assert ours.replace("t", spark.range(3)).count() == 3
+    other.append("t", spark.range(3))
+    assert ours.read("t").count() == 6
 
 
 def test_quarantine_records_each_broken_rule(spark):
