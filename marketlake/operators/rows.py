@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import new_uuid
+from marketlake.sources.store import TableStore
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -130,6 +131,23 @@ def unwind(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn(col, F.explode_outer(col))
 
 
+def placed_in_order(df: DataFrame, order_cols: Sequence[str | Column], store: TableStore, table: str,
+                    name: str = "position") -> DataFrame:
+    """``df`` stored as ``table`` in one order, with each row's place in it from 0.
+
+    The sort is spread over range partitions. Each one starts where those before
+    it end, which a table with one row per partition tells. The sorted rows are
+    stored first, so a repeated task cannot move a row.
+    """
+    rows = store.replace(table, df.orderBy(*order_cols).withColumn("_row", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright("_row", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "_part").select(*df.columns, place.alias(name))
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Rows of all frames, matched by column name."""
     out = parts[0]

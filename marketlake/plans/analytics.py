@@ -19,15 +19,7 @@ from marketlake.functions import columns as C
 from marketlake.operators.rows import top_k_per_group
 from marketlake.plans.curated import Curated
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
-from marketlake.sources.raw import RawTables
-
-
-def curated(spark: SparkSession, source_dir) -> Curated:
-    """Curated tables of a raw export folder; curated tables given directly (for example a
-    ``StoredCurated`` over a loaded warehouse) are used as they are."""
-    if isinstance(source_dir, str):
-        return Curated(RawTables(spark, source_dir))
-    return source_dir
+from marketlake.plans.reports import curated
 
 
 def _late() -> F.Column:

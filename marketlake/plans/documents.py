@@ -30,10 +30,8 @@ DEFAULT_FIRST_NAME = "N/A"
 MISSING_PRODUCT_NAME = "Nombre no disponible"
 
 
-def product_documents_from(products: DataFrame, limit: int | None = None) -> DataFrame:
-    """One document per raw product row; ``limit`` keeps the first rows by product id."""
-    if limit is not None:
-        products = products.orderBy("product_id").limit(limit)
+def product_documents_from(products: DataFrame) -> DataFrame:
+    """One document per raw product row."""
     return products.select(
         F.col("product_id").alias("product_id_pg"),
         F.coalesce(F.col("product_category_name"), F.lit(UNCATEGORISED_NAME)).alias("name"),
@@ -98,12 +96,11 @@ def critical_reviews(spark: SparkSession, source_dir: str, below: int = 3, k: in
     return critical_reviews_from(review_documents_from(RawTables(spark, source_dir)), below, k)
 
 
-def critical_reviews_named(spark: SparkSession, source_dir: str, below: int = 3, k: int = 5,
-                           product_limit: int | None = None) -> DataFrame:
+def critical_reviews_named(spark: SparkSession, source_dir: str, below: int = 3, k: int = 5) -> DataFrame:
     """The critical-reviews top list with product names (fallback when no document matches)."""
     raw = RawTables(spark, source_dir)
     top = critical_reviews_from(review_documents_from(raw), below, k)
-    return name_top_list(top, product_documents_from(raw.shop_products, product_limit))
+    return name_top_list(top, product_documents_from(raw.shop_products))
 
 
 def product_documents(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -187,53 +184,72 @@ FROM product_documents
 """
 
 
-# Reviews embedded per product document page, and the largest review group numbered in one window.
+# Reviews embedded per product document page, and the parts in which one product's reviews are numbered.
 REVIEWS_PER_PAGE = 100
-ROWS_PER_NUMBERING_GROUP = 1_000_000
+NUMBERING_PARTS = 64
 
 
 def product_review_pages_from(product_docs: DataFrame, review_docs: DataFrame,
-                              page_size: int = REVIEWS_PER_PAGE,
-                              group_rows: int = ROWS_PER_NUMBERING_GROUP) -> DataFrame:
+                              page_size: int = REVIEWS_PER_PAGE, parts: int = NUMBERING_PARTS) -> DataFrame:
     """Product documents with their review documents embedded in pages of at most ``page_size``.
 
     One row per (product, page): every review document whose ``product_id_pg``
     equals the product's is in exactly one page (repeats kept), and a product
-    without reviews has one empty page 0. Page numbers are exact without a
-    window over a whole product: each product's reviews are spread over
-    sub-groups of about ``group_rows`` (by a hash), numbered within their
-    sub-group, and shifted by the sizes of the sub-groups before them — a
-    table with one row per sub-group. Each page is then collected from at
-    most ``page_size`` rows.
+    without reviews has one empty page 0. Each product's reviews are dealt by a
+    hash over ``parts`` parts that are shuffled and numbered apart, so no task
+    holds a whole hot product; a part starts where the ones before it end.
+    Reviews are read twice, so pass stored ones.
     """
     products = product_docs.select("product_id_pg", "name")
-    reviews = review_docs.select("product_id_pg", "order_id_pg", "score", "creation_date").join(
-        products.select("product_id_pg"), "product_id_pg", "left_semi")
-    per_product = reviews.groupBy("product_id_pg").agg(F.count(F.lit(1)).alias("_n"))
-    groups = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(group_rows))).cast("long")
-    salted = reviews.join(per_product, "product_id_pg").withColumn(
-        "_g", F.pmod(F.xxhash64("order_id_pg", "score", "creation_date"), groups))
-    order = [F.asc("order_id_pg"), F.asc("score"), F.asc("creation_date")]
-    numbered = salted.withColumn("_i", F.row_number().over(Window.partitionBy("product_id_pg", "_g").orderBy(*order)))
-    sizes = numbered.groupBy("product_id_pg", "_g").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn("_offset", F.sum("_size").over(
-        Window.partitionBy("product_id_pg").orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)))
-    placed = numbered.join(offsets.select("product_id_pg", "_g", F.coalesce("_offset", F.lit(0)).alias("_offset")),
-                           ["product_id_pg", "_g"]).withColumn(
-        "page", ((F.col("_offset") + F.col("_i") - 1) / F.lit(page_size)).cast("int"))
-    pages = placed.groupBy("product_id_pg", "page").agg(
+    dealt = review_docs.select(
+        "product_id_pg", "order_id_pg", "score", "creation_date",
+        F.pmod(F.xxhash64("order_id_pg", "score", "creation_date"), F.lit(parts)).alias("_part"))
+    whole = Window.partitionBy("product_id_pg")
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("product_id_pg", "_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "product_id_pg", "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"),
+        F.sum("_size").over(whole).alias("review_count"))
+    within = Window.partitionBy("product_id_pg", "_part").orderBy("order_id_pg", "score", "creation_date")
+    numbered = dealt.repartition("product_id_pg", "_part").withColumn("_i", F.row_number().over(within))
+    pages = numbered.join(starts, ["product_id_pg", "_part"]).groupBy(
+        "product_id_pg", F.floor((F.col("_start") + F.col("_i") - 1) / F.lit(page_size)).cast("int").alias("page")).agg(
         F.collect_list(F.struct("order_id_pg", "score", "creation_date")).alias("reviews"),
-        F.first("_n").alias("review_count"))
-    with_names = pages.join(products, "product_id_pg")
-    empty = products.join(per_product, "product_id_pg", "left_anti").select(
+        F.first("review_count").alias("review_count"))
+    filled = pages.join(products, "product_id_pg").select("product_id_pg", "name", "page", "reviews", "review_count")
+    empty = products.join(starts, "product_id_pg", "left_anti").select(
         "product_id_pg", "name", F.lit(0).alias("page"),
-        F.array().cast("array<struct<order_id_pg:string,score:int,creation_date:string>>").alias("reviews"),
-        F.lit(0).cast("long").alias("review_count"))
-    return with_names.select("product_id_pg", "name", "page", "reviews", "review_count").unionByName(empty)
+        F.array().cast(pages.schema["reviews"].dataType).alias("reviews"), F.lit(0).cast("long").alias("review_count"))
+    return filled.unionByName(empty)
 
 
 def product_review_pages(spark: SparkSession, source_dir: str, page_size: int = REVIEWS_PER_PAGE) -> DataFrame:
     """Each product document with its review documents embedded in bounded pages (bucket pattern)."""
+    products = product_documents_from(RawTables(spark, source_dir).shop_products)
+    return product_review_pages_from(products, review_documents(spark, source_dir), page_size)
+
+
+def refresh_product_metrics(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store units sold and mean review score in every product document; return both per product.
+
+    Both are counted anew from all sales and reviews, so running the job again
+    changes nothing. Documents already in the store keep their other fields;
+    without any, they are built first.
+    """
     raw = RawTables(spark, source_dir)
-    return product_review_pages_from(product_documents_from(raw.shop_products), review_documents_from(raw),
-                                     page_size)
+    store = TableStore(spark, store_dir or new_run_dir(spark, "documents"))
+    docs = store.read("product_docs") if store.has_table("product_docs") else product_documents_from(raw.shop_products)
+    sold = Curated(raw).order_items.groupBy(F.col("product_id").alias("product_id_pg")).agg(
+        F.count(F.lit(1)).alias("_sold"))
+    rated = review_documents_from(raw).groupBy("product_id_pg").agg(F.avg("score").alias("average_rating"))
+    fresh = docs.drop("total_units_sold", "average_rating").join(sold, "product_id_pg", "left").join(
+        rated, "product_id_pg", "left").withColumn("total_units_sold", F.coalesce("_sold", F.lit(0)).cast("long"))
+    return store.replace("product_docs", fresh.drop("_sold")).select(
+        "product_id_pg", "total_units_sold", "average_rating")
+
+
+REFRESH_PRODUCT_METRICS_SQL = CURATED_TABLES_SQL + """
+SELECT p.product_id_pg,
+       (SELECT count(*) FROM order_items i WHERE i.product_id = p.product_id_pg) AS total_units_sold,
+       (SELECT avg(r.score)::DOUBLE FROM review_documents r WHERE r.product_id_pg = p.product_id_pg) AS average_rating
+FROM product_documents p
+"""

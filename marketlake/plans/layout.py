@@ -87,9 +87,12 @@ def sku_grams(products: DataFrame, n: int = 3) -> DataFrame:
 
 def sku_trigram_index(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build and store the SKU gram table of active products, clustered by gram."""
-    grams = sku_grams(Curated(RawTables(spark, source_dir)).products)
-    store = _store(spark, store_dir, "layout")
-    return store.replace("sku_grams", grams, range_by=["gram", "product_id"], sort_within=["gram", "product_id"])
+    return _store_sku_grams(_store(spark, store_dir, "layout"), Curated(RawTables(spark, source_dir)).products)
+
+
+def _store_sku_grams(store: TableStore, products: DataFrame) -> DataFrame:
+    order = ["gram", "product_id"]
+    return store.replace("sku_grams", sku_grams(products), range_by=order, sort_within=order)
 
 
 def search_sku(products: DataFrame, grams: DataFrame, needle: str, n: int = 3) -> DataFrame:
@@ -111,10 +114,13 @@ def search_sku(products: DataFrame, grams: DataFrame, needle: str, n: int = 3) -
 
 def sku_substring_search(spark: SparkSession, source_dir: str, needle: str = "SKU-A",
                          store_dir: str | None = None) -> DataFrame:
-    """SKU substring search through the gram table, with an exact recheck."""
+    """SKU substring search through the stored gram table, with an exact recheck.
+
+    A store without the gram table gets it first, for later searches too.
+    """
     products = Curated(RawTables(spark, source_dir)).products
     store = _store(spark, store_dir, "layout")
-    grams = store.read("sku_grams") if store.has_table("sku_grams") else sku_grams(products)
+    grams = store.read("sku_grams") if store.has_table("sku_grams") else _store_sku_grams(store, products)
     return search_sku(products, grams, needle)
 
 
@@ -179,21 +185,23 @@ def top_payments_promoted(promoted: DataFrame, above: float = 300, status: str =
 
 
 def reviews_bucketed_by_product(spark: SparkSession, source_dir: str, store_dir: str | None = None,
-                                buckets: int | None = None) -> DataFrame:
+                                buckets: int = 64) -> DataFrame:
     """Store product and review documents bucketed by product id, then join them without a shuffle.
 
     Both collections use the same bucket count, so the sort-merge join reads
-    matching buckets side by side.
+    matching buckets side by side. Rows are dealt by bucket before they are
+    written, which gives one file per bucket; choose ``buckets`` so that a file
+    fits a task. A bucket cannot be split: all reviews of one product share a
+    task, so read a very hot product from the clustered layout instead.
     """
     raw = RawTables(spark, source_dir)
     root = store_dir or new_run_dir(spark, "buckets")
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tag = uuid.uuid4().hex[:10]
     names = {}
     for name, df in (("product_docs", product_documents_from(raw.shop_products)),
                      ("review_docs", review_documents_from(raw))):
         table = f"{name}_bucketed_{tag}"
-        (df.write.bucketBy(n, "product_id_pg").sortBy("product_id_pg")
+        (df.repartition(buckets, "product_id_pg").write.bucketBy(buckets, "product_id_pg").sortBy("product_id_pg")
          .option("path", f"{root}/{table}").saveAsTable(table))
         names[name] = table
     products = spark.table(names["product_docs"]).select("product_id_pg", F.col("name").alias("product_name"))

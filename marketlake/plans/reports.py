@@ -66,19 +66,21 @@ def catalog_by_category(spark: SparkSession, source_dir: str, category: str = "c
     ).orderBy("product_id").limit(n)
 
 
-def catalog_best_sellers_from(cur: Curated, needle: str = "SKU-A", min_cm3: int = 1000,
-                              k: int = 50, scope_orders: bool = False) -> DataFrame:
-    """Active products whose SKU contains ``needle`` and whose volume exceeds ``min_cm3``,
-    ranked by items sold (unsold candidates count 0).
-
-    With ``scope_orders`` (raw exports only), the load rules run only on the
-    orders that contain a candidate product — the same rows, with far less
-    data shuffled when the pattern is selective.
-    """
-    candidates = cur.products.filter(
+def best_seller_candidates(cur: Curated, needle: str = "SKU-A", min_cm3: int = 1000) -> DataFrame:
+    """Active products whose SKU contains ``needle`` and whose volume exceeds ``min_cm3``."""
+    return cur.products.filter(
         F.col("is_active") & F.col("sku").contains(needle) & (C.packed_volume("dimensions_cm") > min_cm3)
     ).select("product_id", "sku")
-    if scope_orders and isinstance(cur, Curated):
+
+
+def catalog_best_sellers_from(cur: Curated, needle: str = "SKU-A", min_cm3: int = 1000, k: int = 50) -> DataFrame:
+    """Best-seller candidates ranked by items sold (unsold ones count 0).
+
+    From raw exports, the load rules run only on the orders that contain a
+    candidate: the same rows, with far less data shuffled.
+    """
+    candidates = best_seller_candidates(cur, needle, min_cm3)
+    if isinstance(cur, Curated):
         orders = cur.raw.order_lines.join(candidates.select("product_id"), "product_id", "left_semi")
         cur = cur.scoped_to_orders(orders.select("order_id"))
     sold = cur.order_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("items_vendidos"))
@@ -88,9 +90,9 @@ def catalog_best_sellers_from(cur: Curated, needle: str = "SKU-A", min_cm3: int
 
 
 def catalog_best_sellers(spark: SparkSession, source_dir: str, needle: str = "SKU-A",
-                         min_cm3: int = 1000, k: int = 50, scope_orders: bool = False) -> DataFrame:
+                         min_cm3: int = 1000, k: int = 50) -> DataFrame:
     """Best-selling active products matching a SKU text and a volume threshold."""
-    return catalog_best_sellers_from(curated(spark, source_dir), needle, min_cm3, k, scope_orders)
+    return catalog_best_sellers_from(curated(spark, source_dir), needle, min_cm3, k)
 
 
 def most_frequent_shopper(customers: DataFrame) -> DataFrame:
@@ -206,25 +208,23 @@ def category_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
-    """Products ranked by item revenue, with their share of all item revenue."""
-    cur = curated(spark, source_dir)
-    items = cur.order_items.select("product_id", "price", "freight_value")
-    per_product = items.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+    """Products ranked by item revenue, with their share of all item revenue.
+
+    One rollup gives the products and the total of all items together.
+    """
+    items = curated(spark, source_dir).order_items
+    sums = items.rollup("product_id").agg(
+        F.grouping("product_id").alias("_all"),
         F.count(F.lit(1)).alias("items"),
         C.sum_or_zero("price").alias("revenue"),
         C.sum_or_zero("freight_value").alias("freight"),
-    )
-    top = per_product.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k).withColumn(
-        "_total", F.lit(None).cast("decimal(20,2)"))
-    total = items.agg(F.sum("price").cast("decimal(20,2)").alias("_total")).select(
-        F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("long").alias("items"),
-        F.lit(None).cast("decimal(20,2)").alias("revenue"), F.lit(None).cast("decimal(20,2)").alias("freight"),
-        "_total")
-    # The top list plus the one-row total: at most k + 1 rows share one window.
-    both = top.unionByName(total).withColumn("_total", F.max("_total").over(Window.partitionBy()))
-    return both.filter(F.col("product_id").isNotNull()).select(
+    ).filter((F.col("_all") == 1) | F.col("product_id").isNotNull())
+    # The total comes first, so at most k + 1 rows share one window.
+    top = sums.orderBy(F.desc("_all"), F.desc("revenue"), F.asc("product_id")).limit(k + 1)
+    total = F.max(F.when(F.col("_all") == 1, F.col("revenue"))).over(Window.partitionBy())
+    return top.withColumn("_total", total.cast("double")).filter(F.col("_all") == 0).select(
         "product_id", "items", "revenue", "freight",
-        (F.col("revenue").cast("double") / F.col("_total").cast("double")).alias("share"),
+        (F.col("revenue").cast("double") / F.nullif("_total", F.lit(0.0))).alias("share"),
     ).orderBy(F.desc("revenue"), F.asc("product_id"))
 
 

@@ -95,8 +95,8 @@ def test_catalog_specifications_edge_cases(spark):
                    ("A", "Toys", "ok", "true"), ("F", "Garden", "area_m2", "15")]
 
 
-@pytest.mark.parametrize("page_size,group_rows", [(3, 4), (100, 1_000_000), (1, 2)])
-def test_product_review_pages_are_exact_and_bounded(spark, odd_dir, page_size, group_rows):
+@pytest.mark.parametrize("page_size,parts", [(3, 4), (100, 64), (1, 2)])
+def test_product_review_pages_are_exact_and_bounded(spark, odd_dir, page_size, parts):
     from collections import Counter
 
     from marketlake.sources.raw import RawTables
@@ -104,7 +104,7 @@ def test_product_review_pages_are_exact_and_bounded(spark, odd_dir, page_size, g
     raw = RawTables(spark, odd_dir)
     docs = documents.review_documents_from(raw)
     products = documents.product_documents_from(raw.shop_products)
-    pages = documents.product_review_pages_from(products, docs, page_size, group_rows).collect()
+    pages = documents.product_review_pages_from(products, docs, page_size, parts).collect()
     by_product: dict[str, list] = {}
     for row in pages:
         assert len(row["reviews"]) <= page_size

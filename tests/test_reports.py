@@ -37,10 +37,12 @@ def test_unordered_reports(spark, sf001, odd_dir, name, job, sql):
 
 
 @pytest.mark.parametrize("needle", ["SKU-A", "SKU-0", "7"])
-def test_scoped_best_sellers_equal_unscoped(spark, sf001, odd_dir, needle):
-    from conftest import spark_rows
-
+def test_best_sellers_count_all_stored_items(spark, sf001, odd_dir, needle):
     for folder in (sf001, odd_dir):
-        plain = reports.catalog_best_sellers(spark, folder, needle=needle, k=1000)
-        scoped = reports.catalog_best_sellers(spark, folder, needle=needle, k=1000, scope_orders=True)
-        assert spark_rows(scoped) == spark_rows(plain)
+        cur = reports.curated(spark, folder)
+        sold = {r["product_id"]: r["count"] for r in cur.order_items.groupBy("product_id").count().collect()}
+        products = reports.best_seller_candidates(cur, needle).collect()
+        expected = sorted(((r["product_id"], r["sku"], sold.get(r["product_id"], 0)) for r in products),
+                          key=lambda r: (-r[2], r[0]))[:1000]
+        found = reports.catalog_best_sellers(spark, folder, needle=needle, k=1000)
+        assert [tuple(r) for r in found.collect()] == expected
