@@ -189,10 +189,21 @@ def active_promotions_at(spark: SparkSession, source_dir: str,
 
 
 def promoted_item_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order items bought while a promotion of their product ran, with the discounted price."""
+    """Order items bought while a promotion of their product ran, with the discounted price.
+
+    Lines meet only the promotions that run in their month, not all those their
+    product ever had; the exact time decides then. Months outside the purchase
+    periods hold no orders and are left out.
+    """
     cur = curated(spark, source_dir)
-    promos = cur.promotions.filter(F.col("product_id").isNotNull())
-    joined = cur.order_items.join(promos, "product_id").filter(
+    first, last = C.ts_lit(C.ORDER_PERIODS[0][1]), C.ts_lit(C.ORDER_PERIODS[-1][2])
+    runs = F.col("duration_range")
+    months = F.sequence(C.month_index(F.greatest(runs["lower"], first)), C.month_index(F.least(runs["upper"], last)))
+    promos = cur.promotions.filter(
+        F.col("product_id").isNotNull() & (runs["lower"] < last) & (runs["upper"].isNull() | (runs["upper"] > first))
+    ).withColumn("_month", F.explode(months))
+    items = cur.order_items.withColumn("_month", C.month_index("purchase_timestamp"))
+    joined = items.join(promos, ["product_id", "_month"]).filter(
         C.range_contains("duration_range", "purchase_timestamp"))
     promo_price = F.round(F.col("price") * (F.lit(1) - F.col("discount_rate")), 2).cast("decimal(12,2)")
     return joined.select("order_id", "order_item_id", "promotion_id", "price", "discount_rate",
@@ -236,7 +247,7 @@ def delivery_lead_times_from(cur: Curated) -> DataFrame:
     delivered = cur.orders.filter(
         (F.col("order_status") == "delivered") & F.col("delivered_customer_date").isNotNull())
     return delivered.select(
-        "order_id",
+        "order_id", "customer_id",
         C.hours_between("approved_at", "purchase_timestamp").alias("hours_to_approve"),
         C.days_between("delivered_customer_date", "purchase_timestamp").alias("days_to_customer"),
         C.days_between("delivered_customer_date", "estimated_delivery_date").alias("days_vs_estimate"),
@@ -246,7 +257,7 @@ def delivery_lead_times_from(cur: Curated) -> DataFrame:
 
 def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered order: approval delay (hours), delivery time and difference from the estimate (days)."""
-    return delivery_lead_times_from(curated(spark, source_dir))
+    return delivery_lead_times_from(curated(spark, source_dir)).drop("customer_id")
 
 
 def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,9 +308,7 @@ def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str,
                                        accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per customer state."""
     cur = curated(spark, source_dir)
-    lead = delivery_lead_times_from(cur).select("order_id", "days_to_customer")
-    joined = lead.join(cur.orders.select("order_id", "customer_id"), "order_id").join(
-        cur.customers.select("customer_id", "customer_state"), "customer_id")
+    joined = delivery_lead_times_from(cur).join(cur.customers.select("customer_id", "customer_state"), "customer_id")
     q = F.percentile_approx("days_to_customer", [0.5, 0.9], accuracy)
     return joined.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "customer_state", "orders", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))

@@ -98,13 +98,26 @@ def row_key(table: str) -> Column:
     return C.key_text(*ROW_KEYS[table])
 
 
+def null_rules(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+    required = REQUIRED.get(table, ())
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in (df.columns if required is None else required)]
+
+
+def value_rules() -> dict[str, list[tuple[str, Column]]]:
+    """Checks on prices, payments, weights and promotions, per raw table."""
+    rate = F.col("discount_rate")
+    return {
+        "order_lines": [("price_non_negative", F.col("price") < 0), ("freight_non_negative", F.col("freight_value") < 0)],
+        "order_payments": [("installments_non_negative", F.col("payment_installments") < 0),
+                           ("value_non_negative", F.col("payment_value") < 0)],
+        "shop_products": [("weight_non_negative", F.col("product_weight_g") < 0)],
+        "promotions": [("discount_range", (rate <= F.lit(Decimal("0"))) | (rate > F.lit(Decimal("1")))),
+                       ("period_order", F.col("ends_at") < F.col("starts_at"))],
+    }
+
+
 def null_violations_from(raw: RawTables) -> DataFrame:
-    parts = []
-    for table, required in REQUIRED.items():
-        df = raw.table(table)
-        cols = df.columns if required is None else list(required)
-        parts.append(check_rows(df, table, row_key(table), [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return union_all(parts)
+    return union_all([check_rows(raw.table(t), t, row_key(t), null_rules(raw.table(t), t)) for t in REQUIRED])
 
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,20 +152,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_violations_from(raw: RawTables) -> DataFrame:
-    rate = F.col("discount_rate")
-    return union_all([
-        check_rows(raw.order_lines, "order_lines", row_key("order_lines"), [
-            ("price_non_negative", F.col("price") < 0),
-            ("freight_non_negative", F.col("freight_value") < 0)]),
-        check_rows(raw.order_payments, "order_payments", row_key("order_payments"), [
-            ("installments_non_negative", F.col("payment_installments") < 0),
-            ("value_non_negative", F.col("payment_value") < 0)]),
-        check_rows(raw.shop_products, "shop_products", row_key("shop_products"), [
-            ("weight_non_negative", F.col("product_weight_g") < 0)]),
-        check_rows(raw.promotions, "promotions", row_key("promotions"), [
-            ("discount_range", (rate <= F.lit(Decimal("0"))) | (rate > F.lit(Decimal("1")))),
-            ("period_order", F.col("ends_at") < F.col("starts_at"))]),
-    ])
+    return union_all([check_rows(raw.table(t), t, row_key(t), rules) for t, rules in value_rules().items()])
 
 
 def check_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,14 +170,17 @@ def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_validation_report_from(raw: RawTables) -> DataFrame:
-    pairs = [
-        null_violations_from(raw).select("table_name", "rule"),
-        key_violations_from(raw).select("table_name", "rule"),
-        orphan_references_from(raw).select("table_name", "rule"),
-        check_violations_from(raw).select("table_name", "rule"),
-        length_violations_from(raw).select("table_name", "rule"),
-    ]
-    return union_all(pairs).groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
+    """Violations per table and rule; null, value and length rules share one pass over each table."""
+    values = value_rules()
+    parts = [key_violations_from(raw), orphan_references_from(raw)]
+    for table in ROW_KEYS:
+        df = raw.table(table)
+        too_long = [(f"max_length:{c}", F.length(c) > most) for c, most in LENGTH_LIMITS.get(table, {}).items()]
+        rules = null_rules(df, table) + values.get(table, []) + too_long
+        if rules:
+            parts.append(check_rows(df, table, row_key(table), rules))
+    return union_all([p.select("table_name", "rule") for p in parts]).groupBy("table_name", "rule").agg(
+        F.count(F.lit(1)).alias("violations"))
 
 
 def load_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,10 +212,12 @@ def document_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def sku_collisions(spark: SparkSession, source_dir: str, width: int = 8) -> DataFrame:
     """SKUs that the eight-character derivation gives to more than one product."""
     p = RawTables(spark, source_dir).shop_products.select("product_id", C.make_sku("product_id", width).alias("sku"))
-    return p.groupBy("sku").agg(
-        F.count_distinct("product_id").alias("product_count"),
-        F.array_sort(F.collect_set("product_id")).alias("product_ids"),
-    ).filter(F.col("product_count") >= 2)
+    shared = p.groupBy("sku").agg(F.min("product_id").alias("_first"), F.max("product_id").alias("_last")).filter(
+        "_first < _last")
+    # Ids are gathered only for the SKUs that collide.
+    ids = F.array_sort(F.collect_set("product_id"))
+    return p.join(shared, "sku", "left_semi").groupBy("sku").agg(ids.alias("product_ids")).select(
+        "sku", F.size("product_ids").cast("long").alias("product_count"), "product_ids")
 
 
 def zip_prefix_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

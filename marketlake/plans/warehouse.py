@@ -99,17 +99,6 @@ def _pivot_metrics(parts: list[DataFrame], metrics: list[str]) -> DataFrame:
         for m in metrics])
 
 
-def load_summary(raw: RawTables, tables: dict[str, tuple[DataFrame, DataFrame | None]]) -> DataFrame:
-    """rows_read, rows_written and rows_quarantined per warehouse table (lazy, one job)."""
-    parts = []
-    for name, (ok, bad) in tables.items():
-        parts.append(_metric(raw.table(RAW_INPUT[name]), name, "rows_read"))
-        parts.append(_metric(ok, name, "rows_written"))
-        if bad is not None:
-            parts.append(_metric(bad, name, "rows_quarantined"))
-    return _pivot_metrics(parts, ["rows_read", "rows_written", "rows_quarantined"])
-
-
 def write_load(store: TableStore, tables: dict[str, tuple[DataFrame, DataFrame | None]],
                mode: str = "replace") -> None:
     """Write every table and the quarantine as new batches, then commit them together."""
@@ -151,10 +140,8 @@ def build_warehouse_from_csv(spark: SparkSession, csv_paths: dict[str, str], war
 
 def load_into(store: TableStore, raw: RawTables, load_time: dt.datetime | None = None) -> DataFrame:
     cur = Curated(raw, load_time or dt.datetime.now(dt.timezone.utc), materialize=True)
-    tables = curated_tables(cur)
-    # Validation pass: every rule has run (into the checkpoint folder) before any write.
-    load_summary(raw, tables).collect()
-    write_load(store, tables)
+    # Nothing written is seen before all tables are committed together.
+    write_load(store, curated_tables(cur))
     return stored_summary(store, raw, RAW_INPUT)
 
 
@@ -242,8 +229,8 @@ def split_by_purchase_time(raw: RawTables, cutoff: dt.datetime) -> tuple[FrameTa
 
 
 def _with_stored_key_rule(flagged: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Add rule 'key_exists' to rows whose key is already stored."""
-    marked = with_reference_flag(flagged, keys, stored.select(*keys).distinct(), name="_stored")
+    """Add rule 'key_exists' to rows whose key is already stored; stored keys are unique."""
+    marked = with_reference_flag(flagged, keys, stored.select(*keys), name="_stored")
     return marked.withColumn(RULES, F.concat(RULES, rules_array(("key_exists", F.col("_stored"))))).drop("_stored")
 
 
@@ -282,7 +269,6 @@ def append_batch(store: TableStore, batch: FrameTables) -> None:
     bad_pays = bad_pays()
     tables = {"orders": (new_orders, bad_orders), "order_items": (new_items, bad_items),
               "payments": (new_pays, bad_pays)}
-    union_all([t[0].agg(F.count(F.lit(1))) for t in tables.values()]).collect()
     write_load(store, tables, mode="append")
 
 
