@@ -11,7 +11,9 @@ set that has the highest score, as A* does with its best bound.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -153,7 +155,6 @@ class Lattice:
             path[start[who] + n] = edge
         return path, lengths
 
-
     def piece_ids(self, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The vocabulary ids along several paths end to end, and where each path's begin and end."""
         path = np.concatenate(paths) if paths else np.zeros(0, dtype=np.int64)
@@ -184,49 +185,53 @@ class Search:
     node where they go on, and the edges barred there.
     """
 
-    def __init__(self, lattice: Lattice, nodes: np.ndarray, seed: int):
-        self.lattice, self.nodes, self.seed = lattice, nodes, np.uint64(seed)
-        score = -np.log(-np.log(max(float(uniform(self.seed, 0)), 1e-300)))
+    def __init__(self, lattice: Lattice, nodes: np.ndarray, seed: int, wanted: int):
+        self.lattice, self.nodes, self.seed, self.wanted = lattice, nodes, np.uint64(seed), wanted
+        self.draws = uniform(self.seed, np.arange(wanted + 1)).tolist()
+        score = -math.log(-math.log(max(self.draws[0], 1e-300)))
         self.sets = [(score, np.zeros(0, dtype=np.int64), 0, int(nodes[0]) if len(nodes) else -1, ())]
         self.found: list[np.ndarray] = []
+        self.log_probs: list[float] = []
 
     def open_best(self) -> tuple[np.ndarray, np.ndarray]:
         """Take the set with the best score and choose its next edge; where random walks have to finish the path."""
         best = self.sets.pop(max(range(len(self.sets)), key=lambda i: self.sets[i][0]))
         self.best, (_, start, word, node, barred) = best, best
-        self.draw = uniform(self.seed, 2 * len(self.found) + 1)
         if node < 0:
             self.begun = start
             return self.nodes[:0], self.nodes[:0].astype(np.uint64)
         edges = [e for e in range(self.lattice.edges[node], self.lattice.edges[node + 1]) if e not in barred]
         odds = np.cumsum(self.lattice.share[edges])
-        edge = edges[min(int(np.searchsorted(odds, self.draw * odds[-1], side="right")), len(edges) - 1)]
+        edge = edges[min(int(np.searchsorted(odds, self.draws[len(self.found) + 1] * odds[-1], side="right")), len(edges) - 1)]
         self.begun = np.append(start, edge)
         rest = self.nodes[word:].copy()
         rest[0] = self.lattice.after[edge]
         own = self.seed ^ np.uint64((len(self.found) + 1) * 0x5851F42D4C957F2D & (1 << 64) - 1)
         return rest, own + np.arange(word, len(self.nodes), dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
 
-    def finish(self, tail: np.ndarray, wanted: int) -> None:
+    def finish(self, tail: np.ndarray) -> None:
         """Note the finished path, and split what is left of its set by the first edge that differs."""
         score, start, first_word, node, barred = self.best
         path = np.concatenate([self.begun, tail])
         self.found.append(path)
+        start_log = float(self.lattice.log_share[start].sum())
+        at = path[len(start):]
+        log_share = self.lattice.log_share[at]
+        before = np.cumsum(log_share)
+        self.log_probs.append(start_log + (float(before[-1]) if len(at) else 0.0))
         if node < 0:
             return
-        at = path[len(start):]
         # Leaving the path later than this has less chance than a double can add to one.
-        before = np.cumsum(self.lattice.log_share[at])
         at = at[: 1 + np.searchsorted(-before, 45)]
-        left = 1 - self.lattice.share[at]
+        left = -np.expm1(log_share[: len(at)])
         left[0] -= self.lattice.share[list(barred)].sum()
         more = np.flatnonzero(left > 1e-12)
-        mass = self.lattice.log_share[start].sum() + np.append(0.0, before)[more] + np.log(left[more])
+        mass = start_log + np.append(0.0, before)[more] + np.log(left[more])
         noise = uniform(self.seed ^ np.uint64(len(self.found) << 32), more + 1)
         scores = below(score, mass, noise)
         words = np.append(0, np.cumsum(self.lattice.after[at] < 0))
         # No more of these sets than paths still wanted, and one for the bound, can come up.
-        for i in np.argsort(-scores)[: wanted - len(self.found) + 1]:
+        for i in np.argsort(-scores)[: self.wanted - len(self.found) + 1]:
             n = int(more[i])
             self.sets.append((float(scores[i]), path[: len(start) + n], first_word + int(words[n]),
                               int(self.lattice.leaves[at[n]]), (int(at[n]), *(() if n else barred))))
@@ -235,11 +240,11 @@ class Search:
 def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) -> tuple[Lattice, list[Search]]:
     """Up to ``k`` distinct segmentations of each text; all texts' random walks are made together."""
     chunks = [CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-    number = {c: i for i, c in enumerate(dict.fromkeys(c for own in chunks for c in own))}
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__  # a new chunk gets the next number
+    numbered = [np.fromiter(map(number.__getitem__, own), dtype=np.int64, count=len(own)) for own in chunks]
     lattice = Lattice(list(number), pieces)
-    first = lattice.first
-    searches = [Search(lattice, first[[number[c] for c in own]] if own else first[:0], seed)
-                for own, seed in zip(chunks, seeds)]
+    searches = [Search(lattice, lattice.first[own], seed, k) for own, seed in zip(numbered, seeds)]
     for _ in range(k):
         going = [s for s in searches if s.sets]
         if not going:
@@ -248,7 +253,7 @@ def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) ->
         path, lengths = lattice.walk(np.concatenate([n for n, _ in starts]), np.concatenate([r for _, r in starts]))
         ends = np.append(0, np.cumsum(lengths))[np.cumsum([0, *(len(n) for n, _ in starts)])]
         for search, low, high in zip(going, ends, ends[1:]):
-            search.finish(path[low:high], k)
+            search.finish(path[low:high])
     return lattice, searches
 
 
@@ -279,7 +284,7 @@ def encode_samples(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0,
             paths = [path for s in searches for path in s.found]
             counts = [len(s.found) for s in searches]
             bound = np.repeat([max((x[0] for x in s.sets), default=-np.inf) for s in searches], counts)
-            log_prob = np.array([lattice.log_share[path].sum() for path in paths])
+            log_prob = np.array([p for s in searches for p in s.log_probs], dtype=np.float64)
             over = np.minimum(log_prob - bound, 700)
             log_in = np.where(over < -30, over, np.log(-np.expm1(-np.exp(np.maximum(over, -30)))))
             ids, ends = lattice.piece_ids(paths)
