@@ -127,12 +127,13 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             n_removed.append(int(gone.sum()))
             kept.append(b"".join(w for w, g in zip(words, gone.tolist()) if not g).decode())
         yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
-            ["id", "n_words", "n_removed", "text"])
+            [part.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+             pa.array(kept, pa.string()), part.column("text_hash")],
+            ["id", "n_words", "n_removed", "text", "text_hash"])
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_words, n_removed, text)`` for every row of ``docs``.
+    """``(id, n_words, n_removed, text, text_hash)`` for every row of ``docs``; ``text_hash`` is of the given text.
 
     Removes each word covered by a run of ``window`` words that also occurs in a
     document with a smaller id. Runs are judged on the given texts, not on what
@@ -162,8 +163,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     later = found.select("id", "place", "more", ((F.col("id") > first) | (F.col("apart") != 0)).alias("later"))
     places = later.filter("later").groupBy(F.col("id").alias("of")).agg(
         F.concat(F.collect_list("place"), F.flatten(F.collect_list("more"))).alias("places"))
-    cut = rows.join(places, F.col("id") == F.col("of"), "left").select("id", "text", "places").mapInArrow(
-        lambda b: _cut(b, window), "id long, n_words long, n_removed long, text string")
+    cut = rows.join(places, F.col("id") == F.col("of"), "left").select(
+        "id", "text", "places", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        lambda b: _cut(b, window), "id long, n_words long, n_removed long, text string, text_hash long")
     return cut.withColumn("id", F.nullif("id", F.lit(NO_ID)))
 
 
@@ -172,11 +174,13 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     """``docs`` with repeated passages taken out of the text and its length in characters set anew.
 
     Documents that lose all their words are dropped; those that had none stay.
+    Rows that share an id but not a text each keep what is left of their own.
     """
     cut = remove_repeats(docs, window, id_col, text_col).filter("n_removed > 0").select(
         F.col("id").alias("cut_id"), (F.col("n_removed") == F.col("n_words")).alias("cut_all"),
-        F.col("text").alias("cut_text")).dropDuplicates(["cut_id"])
-    joined = docs.join(cut, docs[id_col] == cut["cut_id"], "left").filter(~F.coalesce("cut_all", F.lit(False)))
+        F.col("text").alias("cut_text"), "text_hash").dropDuplicates(["cut_id", "text_hash"])
+    same = (docs[id_col] == cut["cut_id"]) & (F.xxhash64(docs[text_col]) == cut["text_hash"])
+    joined = docs.join(cut, same, "left").filter(~F.coalesce("cut_all", F.lit(False)))
     text = F.coalesce(cut["cut_text"], docs[text_col])
     new = {text_col: text}
     if length_col in docs.columns:

@@ -12,7 +12,7 @@ import xxhash
 from marketlake.llm import embedding_dedup, simhash, substring_dedup
 from marketlake.llm.components import connected_components
 
-from helpers import frame, odd_texts, words
+from helpers import frame, odd_texts, prose, words
 
 
 def smallest_reachable(nodes, linked):
@@ -153,3 +153,10 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     assert {r.id: (r.n_links, r.component_id) for r in found} == wanted and len(found) == len(rows)
     assert max(n for n, _ in wanted.values()) > 4
     assert embedding_dedup.link_vectors(vectors.limit(0)).count() == 0
+
+
+def test_rows_sharing_an_id_keep_their_own_texts(spark):
+    first, second, passage = prose(1, 40), prose(2, 40), prose(3, 20)
+    rows = [(1, passage), (2, f"{passage} {first}"), (2, f"{passage} {second}")]
+    left = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.strip() for r in left) == sorted([passage, first, second])
