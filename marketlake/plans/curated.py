@@ -431,5 +431,14 @@ class StoredCurated:
     def payments(self) -> DataFrame:
         return self.store.read("payments")
 
+    @cached_property
+    def promotions(self) -> DataFrame:
+        return self.store.read("promotions")
+
+    @cached_property
+    def raw(self) -> FrameTables:
+        """The exports that a load stores unchanged."""
+        return FrameTables(self.spark, {"order_reviews": self.store.read("order_reviews")})
+
     def items_with_orders(self) -> DataFrame:
         return join_items_to_orders(self)

@@ -47,6 +47,19 @@ QUARANTINE_KEYS = {
     "promotions": ("promotion_id",),
 }
 
+# Descriptions stored with the tables.
+TABLE_COMMENTS = {
+    "product_category_name": "Tabla maestra de traducción de categorías de productos.",
+    "products": "Tabla maestra transaccional de productos.",
+    "customers": "Clientes asociados a órdenes de compra.",
+    "sellers": "Vendedores asociados a productos de la plataforma.",
+    "geolocation": "Catálogo de coordenadas geográficas para análisis espacial.",
+    "promotions": "Gestión de descuentos temporales aplicables a productos.",
+    "orders": "Tabla transaccional central de pedidos, particionada por purchase_timestamp.",
+    "order_items": "Detalle de productos contenidos en cada pedido.",
+    "payments": "Transacciones financieras y metadatos de pasarela en JSONB.",
+}
+
 PARTITION_BY = {"orders": ["order_period"]}
 QUARANTINE = "quarantine"
 
@@ -104,7 +117,7 @@ def write_load(store: TableStore, tables: dict[str, tuple[DataFrame, DataFrame |
     """Write every table and the quarantine as new batches, then commit them together."""
     writes = {}
     for name, (ok, _) in tables.items():
-        writes[name] = store.write_batch(name, ok, PARTITION_BY.get(name, ()))
+        writes[name] = store.write_batch(name, ok, PARTITION_BY.get(name, ()), comment=TABLE_COMMENTS.get(name))
     bad = [quarantine_rows(name, b) for name, (_, b) in tables.items() if b is not None]
     writes[QUARANTINE] = store.write_batch(QUARANTINE, union_all(bad), ["table_name"])
     store.commit(writes, mode)
@@ -145,6 +158,13 @@ def load_into(store: TableStore, raw: RawTables, load_time: dt.datetime | None =
     return stored_summary(store, raw, RAW_INPUT)
 
 
+def load_everything(store: TableStore, raw: RawTables, load_time: dt.datetime | None = None) -> None:
+    """The full load with promotions and the reviews as exported, so that every report can run on stored tables."""
+    cur = Curated(raw, load_time or dt.datetime.now(dt.timezone.utc), materialize=True)
+    tables = {name: curated_table(cur, name) for name in TABLE_SOURCES}
+    write_load(store, tables | {"order_reviews": (raw.order_reviews, None)})
+
+
 def write_curated_table(spark: SparkSession, source_dir: str, table: str,
                         warehouse_dir: str | None = None) -> DataFrame:
     """Write one curated table (and its quarantined rows) and return the stored rows."""
@@ -378,30 +398,3 @@ FROM (VALUES ('2016'), ('2017_p1'), ('2017_p2'), ('2018')) p(order_period)
 LEFT JOIN h ON h.order_period = p.order_period GROUP BY 1
 UNION ALL SELECT NULL, count(*) FROM h WHERE order_period IS NULL
 """
-
-
-
-# Descriptions stored with each warehouse table.
-TABLE_COMMENTS = {
-    "product_category_name": "Category translation: one row per Portuguese category code, first export line kept.",
-    "products": "Products with derived SKU, integer weight and [length, width, height] in cm.",
-    "customers": "Customers as exported; rows with null or over-long values are quarantined.",
-    "sellers": "Sellers as exported; rows with null or over-long values are quarantined.",
-    "geolocation": "One point per zip prefix (first export line) with a point geometry (x = longitude).",
-    "orders": "Orders with renamed timestamps, partitioned by purchase period.",
-    "order_items": "Order lines with their order's purchase time.",
-    "payments": "Payments with their order's purchase time and gateway JSON.",
-    "quarantine": "Rows held back by a load rule, with the table, the rules and the row as JSON.",
-}
-
-
-def describe_warehouse(store: TableStore) -> DataFrame:
-    """One row per stored column of each committed warehouse table: type, nullability and table comment."""
-    rows = []
-    for table, comment in TABLE_COMMENTS.items():
-        if not store.has_table(table):
-            continue
-        for field in store.read(table).schema.fields:
-            rows.append((table, field.name, field.dataType.simpleString(), field.nullable, comment))
-    return store.spark.createDataFrame(
-        rows, "table_name string, column_name string, data_type string, nullable boolean, comment string")

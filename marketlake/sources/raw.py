@@ -6,10 +6,11 @@ files. Both readers bind columns by name, never by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.functions.columns import parse_text_timestamp
 from marketlake.session import apply_runtime_settings
 
 # Raw tables a full load reads.
@@ -56,7 +57,8 @@ RAW_SCHEMAS = {
 }
 
 # Cell texts a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
+CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 class RawTables:
@@ -93,15 +95,11 @@ class RawTables:
         raise AttributeError(name)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True,
-                    optional: tuple[str, ...] = ()) -> DataFrame:
-    """Read a headed CSV export and cast its columns by header name.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The cells of a headed CSV file or folder as text, exactly as written; missing values are null.
 
     Quoted cells may hold line breaks and doubled quotes; a leading byte-order
-    mark is dropped from the header; NA-style tokens become null. Text numbers
-    reach integer columns through ``double`` so '19.0' loads as 19. Columns in
-    ``optional`` that the file lacks load as null; any other missing column is
-    an error.
+    mark is dropped from the header.
     """
     raw = (
         spark.read.option("header", True)
@@ -112,27 +110,62 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multil
         .option("inferSchema", False)
         .csv(path)
     )
-    clean_names = {c: c.lstrip("\ufeff").strip() for c in raw.columns}
-    raw = raw.withColumnsRenamed({k: v for k, v in clean_names.items() if k != v})
-    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name not in optional]
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(*CSV_NULL_TOKENS), F.col(f"`{c}`")).alias(c.lstrip("\ufeff").strip())
+                        for c in raw.columns])
+
+
+def csv_value(text: Column, dtype: T.DataType) -> Column:
+    """A CSV cell as a value of ``dtype``, or null if it does not fit. '19.0' fits an integer column, '19.5' does not."""
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        number = text.try_cast("double")
+        return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
+    return text.try_cast(dtype)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True,
+                    optional: tuple[str, ...] = ()) -> DataFrame:
+    """Read a headed CSV export and convert its columns, which are matched by header name.
+
+    A cell that does not fit its column stops the job with an error that names
+    both; ``split_csv_values`` sets such lines aside instead. Columns in
+    ``optional`` that the file lacks load as null; any other missing column is
+    an error.
+    """
+    text = read_csv_text(spark, path, multiline)
+    missing = [f.name for f in schema.fields if f.name not in text.columns and f.name not in optional]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
     out = []
     for field in schema.fields:
-        if field.name not in raw.columns:
+        if field.name not in text.columns:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.col(field.name)
-        text = F.when(~F.trim(text).isin(*CSV_NULL_TOKENS), text)
-        dtype = field.dataType
-        if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-            value = text.try_cast("double").try_cast(dtype)
-        elif isinstance(dtype, T.StringType):
-            value = text
-        else:
-            value = text.try_cast(dtype)
+        cell = F.col(field.name)
+        value = csv_value(cell, field.dataType)
+        if not isinstance(field.dataType, T.StringType):
+            problem = F.concat(F.lit(f"{field.name} cannot hold the CSV value "), cell)
+            value = F.when(cell.isNotNull() & value.isNull(), F.raise_error(problem).cast(field.dataType)).otherwise(value)
         out.append(value.alias(field.name))
-    return raw.select(*out)
+    return text.select(*out)
+
+
+def split_csv_values(text: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Split distinct lines of CSV text into those whose values all fit ``schema``, and the others.
+
+    The first are converted. The others stay text, with an array ``failing`` of
+    ``(column_name, value_text)``. Times must read 'YYYY-MM-DD HH:MM:SS'.
+    """
+    values = {f.name: parse_text_timestamp(f.name) if isinstance(f.dataType, T.TimestampType)
+              else csv_value(F.col(f.name), f.dataType) for f in schema.fields}
+    failing = F.array_compact(F.array(*[
+        F.when(F.col(name).isNotNull() & value.isNull(),
+               F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value_text")))
+        for name, value in values.items()]))
+    judged = text.distinct().withColumn("failing", failing)
+    return (judged.filter(F.size("failing") == 0).select(*[v.alias(n) for n, v in values.items()]),
+            judged.filter(F.size("failing") > 0))
 
 
 # Columns a CSV export may lack: descriptive product measures the jobs never read, and the line

@@ -37,6 +37,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("partition_by", T.ArrayType(T.StringType())),
     T.StructField("schema_json", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("comment", T.StringType()),
 ])
 
 
@@ -51,7 +52,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pending: dict[tuple[str, str], tuple[list[str], str]] = {}
+        self._pending: dict[tuple[str, str], tuple[list[str], str, str | None]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -61,10 +62,11 @@ class TableStore:
     def write_batch(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
                     sort_within: Sequence = (), repartition_by: Sequence | None = None,
                     range_by: Sequence | None = None, num_partitions: int | None = None,
-                    options: dict[str, str] | None = None) -> str:
+                    options: dict[str, str] | None = None, comment: str | None = None) -> str:
         """Write ``df`` as a new, not yet committed batch of ``table``; return its id.
 
         ``options`` are Parquet writer options, for example bloom filters on lookup keys.
+        ``comment`` describes the table and is stored with it.
         """
         batch = new_batch_id()
         out = df
@@ -82,7 +84,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(table)}/{BATCH}={batch}")
-        self._pending[(table, batch)] = (list(partition_by), df.schema.json())
+        self._pending[(table, batch)] = (list(partition_by), df.schema.json(), comment)
         return batch
 
     def commit(self, writes: dict[str, str], mode: str = "replace") -> None:
@@ -90,8 +92,8 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         rows = []
         for table, batch in writes.items():
-            partition_by, schema_json = self._pending.pop((table, batch))
-            rows.append((table, batch, mode, partition_by, schema_json, now))
+            partition_by, schema_json, comment = self._pending.pop((table, batch))
+            rows.append((table, batch, mode, partition_by, schema_json, now, comment))
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
                 f"{self.root}/{COMMITS}")
@@ -142,6 +144,14 @@ class TableStore:
         """Names of the tables with at least one committed batch."""
         return sorted(r["table"] for r in self.commits().select("table").distinct().collect())
 
+    def describe(self) -> DataFrame:
+        """One row per column of every committed table, with the table's description and the column's type."""
+        newest = self.commits().groupBy("table").agg(F.max_by(F.struct("schema_json", "comment"), "batch").alias("last"))
+        rows = [(r["table"], r["last"]["comment"], field.name, field.dataType.simpleString())
+                for r in newest.collect() for field in T.StructType.fromJson(json.loads(r["last"]["schema_json"])).fields]
+        return self.spark.createDataFrame(
+            rows, "table_name string, table_comment string, column_name string, column_type string")
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose every committed table as a session view (``prefix`` + name) for SQL queries.
 

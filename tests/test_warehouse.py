@@ -69,9 +69,8 @@ def test_build_warehouse_counts_and_rerun(spark, odd_dir, scratch):
         assert summary[name]["rows_written"] == counts[name]
         assert summary[name]["rows_quarantined"] == quarantined.get(name, 0), name
     store = W.TableStore(spark, root)
-    described = W.describe_warehouse(store).collect()
-    assert {r["table_name"] for r in described} == set(W.TABLE_COMMENTS)
-    assert all(r["comment"] for r in described)
+    described = store.describe().filter("table_name <> 'quarantine'").collect()
+    assert {r["table_name"]: r["table_comment"] for r in described} == {t: W.TABLE_COMMENTS[t] for t in W.RAW_INPUT}
     before = {t: sorted(map(str, spark_rows(store.read(t)))) for t in W.RAW_INPUT}
     W.build_warehouse(spark, odd_dir, root, fixed)
     after = {t: sorted(map(str, spark_rows(store.read(t)))) for t in W.RAW_INPUT}
