@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duckdb_rows, assert_same_rows
+from comparing import duckdb_rows, assert_same_rows
 
 from marketlake.plans import analytics as A
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL

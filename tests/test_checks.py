@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from marketlake.plans import checks
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from comparing import assert_same_rows, duckdb_rows
 
 from marketlake.plans import catalog, documents
 

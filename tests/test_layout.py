@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, spark_rows
+from comparing import assert_same_rows, spark_rows
 
 from marketlake.plans import extras, layout, reports
 from marketlake.plans.curated import Curated

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import spark_rows
+from comparing import spark_rows
 from marketlake.plans import analytics, exports, reports, upkeep
 from marketlake.plans import warehouse as W
 from marketlake.plans.documents import critical_reviews_named

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from comparing import assert_same_rows, duckdb_rows, spark_rows
 
 from marketlake.plans import warehouse as W
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
