@@ -7,6 +7,7 @@ side of an operator see the same words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,15 +30,38 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage in a way that survives lost executors, and gives the
     planner the real size of the table.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def sound_vectors(rows: DataFrame, zero: bool) -> tuple[DataFrame, int]:
+    """Rows whose ``vector`` can be computed with, and the vectors' common length.
+
+    Left out are vectors that are null or empty, hold a null or non-finite
+    component or have another length than most, and all-zero ones unless
+    ``zero``.
+    """
+    sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & (F.size("vector") > 0)
+    if not zero:
+        sound &= F.exists("vector", lambda x: x != 0)
+    rows = rows.filter(sound)
+    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    length = usual["length"] if usual else 1
+    return rows.filter(F.size("vector") == length), length
+
+
+def matrix(vectors: pa.Array, length: int) -> np.ndarray:
+    """An Arrow column of equally long vectors as rows of doubles."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
 
 
 def ranked(df: DataFrame, order: Column, name: str) -> DataFrame:

@@ -6,13 +6,16 @@ file per table.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import (balanced_mix, embedding_dedup, line_labelling, segmentation, sharding, simhash,
-                            substring_dedup, token_counts, toxicity, url_filter)
+from marketlake.llm import (balanced_mix, embedding_dedup, line_labelling, merkle, neighbour_forest, segmentation,
+                            sharding, simhash, substring_dedup, token_counts, toxicity, url_filter, vector_codes)
+from marketlake.llm.common import stored
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
@@ -107,3 +110,42 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, source_dir, "documents"), shards=8)
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's place in the dataset's Merkle manifest, and whether the copy received proves to be the same.
+
+    As a drill, every third document is received with its capitals lower-cased,
+    which the proofs have to notice.
+    """
+    docs = _table(spark, source_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    proofs = merkle.prove_rows(docs.select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("part"), digest(F.col("text")).alias("leaf"),
+        F.when(altered, digest(lowered)).otherwise(digest(F.col("text"))).alias("received")))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                         F.sha2(F.concat_ws("", "proof"), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight bytes for each embedding, and what they lose of it, also summed by label."""
+    embeddings = _table(spark, source_dir, "embeddings")
+    books = vector_codes.train_codebooks(embeddings)
+    coded = stored(vector_codes.encode_vectors(embeddings, books, keep=["label"]), "codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    found = neighbour_forest.nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
