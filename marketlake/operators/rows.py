@@ -148,6 +148,22 @@ def placed_in_order(df: DataFrame, order_cols: Sequence[str | Column], store: Ta
     return rows.join(F.broadcast(starts), "_part").select(*df.columns, place.alias(name))
 
 
+def medians(df: DataFrame, keys: Sequence[str], values: Sequence[str], store: TableStore) -> DataFrame:
+    """The exact median of each value column per key; an even number of rows takes the mean of the two middle ones.
+
+    All values are sorted together, spread over range partitions, and the
+    middle ones looked up by their place. So no key is gathered in one task.
+    """
+    long = df.select(*keys, F.posexplode(F.array(*values)).alias("_which", "_value")).filter(F.col("_value").isNotNull())
+    placed = placed_in_order(long, [*keys, "_which", "_value"], store, "sorted_values")
+    spans = placed.groupBy(*keys, "_which").agg(F.min("position").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    middle = F.array_distinct(F.transform(F.array(F.col("_n") - 1, F.col("_n")), lambda n: F.col("_start") + F.floor(n / 2)))
+    middle = spans.select(*keys, "_which", F.explode(middle).alias("position"))
+    found = middle.join(placed.select("position", "_value"), "position")
+    return found.groupBy(*keys).agg(*[F.avg(F.when(F.col("_which") == i, F.col("_value"))).alias(value)
+                                      for i, value in enumerate(values)])
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Rows of all frames, matched by column name."""
     out = parts[0]
