@@ -24,8 +24,8 @@ def _cells(km: float) -> list[Column]:
     return [F.floor(axis * (EARTH_RADIUS_KM / km)).cast("int").alias(name) for axis, name in zip(axes, CELL)]
 
 
-def nearest_targets(places: DataFrame, targets: DataFrame, k: int, store: TableStore, first_km: float = 4.0,
-                    widen: float = 4.0) -> DataFrame:
+def nearest_targets(places: DataFrame, targets: DataFrame, k: int, store: TableStore, first_km: float = 10.0,
+                    widen: float = 6.0) -> DataFrame:
     """``(place, rank, target, distance_km)``: the ``k`` nearest targets of every place, ties to the smaller target.
 
     ``places`` has ``(place, lat, lng)`` and ``targets`` has ``(target, lat,
@@ -39,7 +39,8 @@ def nearest_targets(places: DataFrame, targets: DataFrame, k: int, store: TableS
     """
     spot = Window.partitionBy("lat", "lng").orderBy("target")
     targets = store.replace("targets", targets.withColumn("nth", F.row_number().over(spot)).filter(F.col("nth") <= k).drop("nth"))
-    left, found, km = store.replace("places", places), [], first_km
+    places = store.replace("places", places)
+    left, found, km = places, [], first_km
     nearest = Window.partitionBy("place").orderBy("distance_km", "target")
     around = F.array(*[F.struct(*[F.lit(step).alias(c) for c, step in zip(CELL, (x, y, z))])
                        for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
@@ -58,7 +59,7 @@ def nearest_targets(places: DataFrame, targets: DataFrame, k: int, store: TableS
         found.append(store.replace(f"within_{len(found)}", ranked.select("place", "rank", "target", "distance_km")))
         if everywhere:
             return union_all(found)
-        left = store.replace(f"places_{len(found)}", left.join(found[-1].filter("rank = 1"), "place", "left_anti"))
+        left = places.join(union_all(found).filter("rank = 1"), "place", "left_anti")
         if left.isEmpty():
             return union_all(found)
         km *= widen

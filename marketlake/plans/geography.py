@@ -74,8 +74,9 @@ def store_by_location(store: TableStore, orders: DataFrame, files: int | None =
 
     The order id comes last in the sort, so the orders of a crowded point are spread over several files.
     """
-    order = [curve_place(F.col("geolocation_lng"), F.col("geolocation_lat")), F.col("order_id")]
-    return store.replace("orders_by_location", orders, range_by=order, sort_within=order, num_partitions=files)
+    order = ["map_place", "order_id"]
+    placed = orders.withColumn("map_place", curve_place(F.col("geolocation_lng"), F.col("geolocation_lat")))
+    return store.replace("orders_by_location", placed, range_by=order, sort_within=order, num_partitions=files).drop("map_place")
 
 
 def orders_clustered_by_location(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
