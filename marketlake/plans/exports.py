@@ -17,19 +17,21 @@ CSV_EXPORTS = ("category_names", "shop_products", "shop_customers", "shop_seller
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column of ``df``: rows, nulls, different values and, for text, characters."""
-    fields = [f for f in df.schema.fields if f.name != "src_line"]
-    totals = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(fields):
-        is_text = isinstance(f.dataType, T.StringType)
-        totals += [F.count(f.name).alias(f"filled_{i}"), F.count_distinct(F.col(f.name)).alias(f"distinct_{i}"),
-                   (F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) if is_text else F.first(F.lit(None).cast("long")))
-                   .alias(f"characters_{i}")]
-    per_column = [F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-                           F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"filled_{i}")).alias("missing"),
-                           F.col(f"distinct_{i}").alias("distinct_values"), F.col(f"characters_{i}").alias("characters"))
-                  for i, f in enumerate(fields)]
-    return df.agg(*totals).select(F.inline(F.array(*per_column)))
+    """Per column of ``df``: rows, nulls, different values and, for text, characters.
+
+    Each column is counted on its own, so its values are first reduced to the
+    different ones where they are read, and no other column is carried along.
+    """
+    def profile(field: T.StructField) -> DataFrame:
+        value, times = F.col(field.name), F.coalesce(F.sum("n"), F.lit(0))
+        characters = F.coalesce(F.sum(F.char_length(value) * F.col("n")), F.lit(0)) if isinstance(
+            field.dataType, T.StringType) else F.first(F.lit(None).cast("long"))
+        return df.groupBy(value).agg(F.count(F.lit(1)).alias("n")).agg(
+            times.alias("row_count"), F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+            F.count(value).alias("distinct_values"), characters.alias("characters")).select(
+            F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+    return union_all([profile(field) for field in df.schema.fields if field.name != "src_line"])
 
 
 def load_exports(store: TableStore, raw: RawTables) -> DataFrame:

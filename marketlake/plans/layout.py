@@ -87,29 +87,33 @@ def sku_grams(products: DataFrame, n: int = 3) -> DataFrame:
 
 def sku_trigram_index(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build and store the SKU gram table of active products, clustered by gram."""
-    return _store_sku_grams(_store(spark, store_dir, "layout"), Curated(RawTables(spark, source_dir)).products)
+    store = _store(spark, store_dir, "layout")
+    _store_sku_grams(store, Curated(RawTables(spark, source_dir)).products)
+    return store.read("sku_grams")
 
 
-def _store_sku_grams(store: TableStore, products: DataFrame) -> DataFrame:
+def _store_sku_grams(store: TableStore, products: DataFrame) -> None:
+    """Store the gram table, and how many products have each gram."""
     order = ["gram", "product_id"]
-    return store.replace("sku_grams", sku_grams(products), range_by=order, sort_within=order)
+    grams = store.replace("sku_grams", sku_grams(products), range_by=order, sort_within=order)
+    store.replace("sku_gram_counts", grams.groupBy("gram").agg(F.count(F.lit(1)).alias("products")))
 
 
-def search_sku(products: DataFrame, grams: DataFrame, needle: str, n: int = 3) -> DataFrame:
+def search_sku(products: DataFrame, grams: DataFrame, counts: DataFrame, needle: str, n: int = 3) -> DataFrame:
     """Active products whose SKU contains ``needle`` (case-sensitive).
 
-    Needles of at least ``n`` characters first keep products holding every
-    gram of the needle (a pushed-down ``IN`` filter on the gram table and one
-    aggregation), then recheck the exact substring. Shorter needles use the
-    plain filter.
+    Needles of at least ``n`` characters are looked up by the gram that fewest
+    products have, a pushed-down filter on the gram table, and then checked
+    exactly. Shorter needles use the plain filter.
     """
-    active = products.filter("is_active").select("product_id", "sku")
+    active = products.filter("is_active").select("product_id", "sku").filter(F.col("sku").contains(needle))
     if len(needle) < n:
-        return active.filter(F.col("sku").contains(needle))
-    wanted = sorted({needle[i:i + n] for i in range(len(needle) - n + 1)})
-    candidates = grams.filter(F.col("gram").isin(wanted)).groupBy("product_id").agg(
-        F.count_distinct("gram").alias("_hits")).filter(F.col("_hits") == len(wanted)).select("product_id")
-    return active.join(candidates, "product_id", "left_semi").filter(F.col("sku").contains(needle))
+        return active
+    wanted = {needle[i:i + n]: 0 for i in range(len(needle) - n + 1)}
+    # At most one row per gram of the needle.
+    wanted |= {r["gram"]: r["products"] for r in counts.filter(F.col("gram").isin(list(wanted))).collect()}
+    rarest = min(wanted, key=lambda gram: (wanted[gram], gram))
+    return active.join(grams.filter(F.col("gram") == rarest), "product_id", "left_semi")
 
 
 def sku_substring_search(spark: SparkSession, source_dir: str, needle: str = "SKU-A",
@@ -120,8 +124,9 @@ def sku_substring_search(spark: SparkSession, source_dir: str, needle: str = "SK
     """
     products = Curated(RawTables(spark, source_dir)).products
     store = _store(spark, store_dir, "layout")
-    grams = store.read("sku_grams") if store.has_table("sku_grams") else _store_sku_grams(store, products)
-    return search_sku(products, grams, needle)
+    if not store.has_table("sku_gram_counts"):
+        _store_sku_grams(store, products)
+    return search_sku(products, store.read("sku_grams"), store.read("sku_gram_counts"), needle)
 
 
 def grid_cells(geo: DataFrame, cell: float = 0.5) -> DataFrame:

@@ -59,9 +59,10 @@ def shopper_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     shoppers = store.replace("shoppers", shoppers)
     n = shoppers.count()
     measures = [F.unix_micros("last_purchase"), F.col("orders"), (F.col("total_paid") * 100).cast("long")]
-    values = shoppers.select(F.posexplode(F.array(*measures)).alias("measure", "value"))
+    # Most shoppers have one order; the hash spreads such ties over the sorted parts.
+    values = shoppers.select(F.xxhash64("customer_unique_id").alias("tie"), F.posexplode(F.array(*measures)).alias("measure", "value"))
     places = [[m * n + (fifth * n + 4) // 5 - 1 for fifth in range(1, 5)] for m in range(len(measures))]
-    sorted_values = placed_in_order(values, ["measure", "value"], store, "sorted_values")
+    sorted_values = placed_in_order(values, ["measure", "value", "tie"], store, "sorted_values")
     # At most four rows for each measure.
     found = {r["position"]: r["value"] for r in sorted_values.filter(
         F.col("position").isin([p for of_measure in places for p in of_measure])).collect()}

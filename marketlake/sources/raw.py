@@ -115,13 +115,19 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
 
 
 def csv_value(text: Column, dtype: T.DataType) -> Column:
-    """A CSV cell as a value of ``dtype``, or null if it does not fit. '19.0' fits an integer column, '19.5' does not."""
+    """A CSV cell as a value of ``dtype``, or null if it does not fit.
+
+    '19.0' fits an integer column, '19.5' does not; nor does '1.239' fit a column of two decimals.
+    """
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         number = text.try_cast("double")
         return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
-    return text.try_cast(dtype)
+    value = text.try_cast(dtype)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(value == text.try_cast(T.DecimalType(38, dtype.scale + 12)), value)
+    return value
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True,

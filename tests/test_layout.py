@@ -50,10 +50,13 @@ def test_active_products_subset_prunes(spark, odd_dir, scratch):
 def test_sku_gram_search_equals_plain_filter(spark, odd_dir, scratch):
     grams = layout.sku_trigram_index(spark, odd_dir, f"{scratch}/l")
     products = Curated(RawTables(spark, odd_dir)).products
+    counts = TableStore(spark, f"{scratch}/l").read("sku_gram_counts")
     for needle in ("SKU-A", "SKU-", "A1", "K", "SKU-AB", "-0", "ZZZZ"):
-        found = layout.search_sku(products, grams, needle)
+        found = layout.search_sku(products, grams, counts, needle)
         plain = products.filter(products.is_active & products.sku.contains(needle)).select("product_id", "sku")
         _same(found, plain)
+    # Every SKU has the gram 'SKU', so the search looks up the one that few have.
+    assert "EqualTo(gram,U-A)" in _plan(layout.search_sku(products, grams, counts, "SKU-A"))
     rows = grams.collect()
     assert len(rows) == len({(r["gram"], r["product_id"]) for r in rows})
     assert all(len(r["gram"]) == 3 for r in rows)

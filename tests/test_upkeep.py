@@ -66,12 +66,14 @@ def test_later_export_updates_and_adds_orders(spark, scratch):
     assert [tuple(r) for r in upkeep.merge_orders(store, export).collect()] == [("2017_p1", 0, 0, 4)]
 
 
-# Made-up export: a repeated line, a day that doesn't exist, a price beyond ten digits and the largest one that fits.
+# Made-up export: a repeated line, a day that doesn't exist, a price beyond ten digits, the largest one that
+# fits and one with too many decimals.
 LINES = """order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value
 a,1,p,s,2018-01-02 03:04:05,99999999.99,NA
 a,1,p,s,2018-01-02 03:04:05,99999999.99,NA
 b,1.0,p,,2018-02-30 00:00:00,5.00,1.00
 c,2,p,s,2018-01-02 03:04:05,100000000.00,1.00
+d,1,p,s,2018-01-02 03:04:05,1.239,1.2300
 """
 
 
@@ -81,7 +83,8 @@ def test_csv_values_that_do_not_fit(spark, scratch):
         f.write(LINES)
     store = W.TableStore(spark, f"{scratch}/store")
     assert sorted(map(tuple, exports.load_order_lines(store, path).collect())) == [
-        ("b|1.0", "shipping_limit_date", "2018-02-30 00:00:00"), ("c|2", "price", "100000000.00")]
+        ("b|1.0", "shipping_limit_date", "2018-02-30 00:00:00"), ("c|2", "price", "100000000.00"),
+        ("d|1", "price", "1.239")]
     kept = store.read("order_lines").collect()
     assert [(r.order_id, str(r.price), r.freight_value) for r in kept] == [("a", "99999999.99", None)]
     with pytest.raises(Exception, match="cannot hold the CSV value"):
