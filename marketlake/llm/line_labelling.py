@@ -111,13 +111,36 @@ def fit(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, steps: in
     return LineModel(weights, moves)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_lines: int = 60, id_col: str = "doc_id",
-          text_col: str = "text", label_col: str = "quality") -> LineModel:
-    """Fit on about ``max_docs`` documents of known quality, half of either kind, and their first ``max_lines`` lines.
+def splice(texts: list[np.ndarray], good: list[int], run: int = 60) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Training sequences whose labels change within them: features, labels and lengths, laid end to end.
 
-    Only documents are labelled, so the lines of a poor one count as boilerplate
-    and those of a good one as content. Both bounds hold for training alone.
-    Without usable labels every line counts as content.
+    Texts of one label throughout would teach that labels never change. So every
+    text is cut into runs of lines, and every other pair of a good and a poor run
+    becomes one sequence, the poor run in the middle of the good one. All lines
+    of all texts are used.
+    """
+    runs = [[text[i:i + run] for text, label in zip(texts, good) if label == kind for i in range(0, len(text), run)]
+            for kind in (0, 1)]
+    mixed = min(map(len, runs)) // 2
+    parts = [([top[:len(top) // 2], low, top[len(top) // 2:]], (1, 0, 1)) for low, top in zip(*(r[:mixed] for r in runs))]
+    parts += [([rows], (kind,)) for kind in (0, 1) for rows in runs[kind][mixed:]]
+    features, labels, lengths = [np.zeros((0, len(FEATURES)))], [np.zeros(0, np.int64)], []
+    for pieces, kinds in parts:
+        rows = np.concatenate(pieces)
+        rows[:, FEATURES.index("first")] = np.arange(len(rows)) == 0
+        features.append(rows)
+        labels.append(np.repeat(kinds, list(map(len, pieces))))
+        lengths.append(len(rows))
+    return np.concatenate(features), np.concatenate(labels), np.array(lengths, dtype=np.int64)
+
+
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality") -> LineModel:
+    """Fit on all lines of about ``max_docs`` documents of known quality, half of either kind.
+
+    Only documents are labelled, so a line takes the label of the document it
+    comes from; ``splice`` then mixes lines of good and poor ones. Without
+    usable labels every line counts as content.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("of"), F.col(label_col).cast("int").alias("good"))
@@ -128,18 +151,16 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_lines: i
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = [line_features([x for x in t.split(b"\n") if x.strip()][:max_lines]) for t in utf8(part.column("text"))]
+            found = [line_features([x for x in t.split(b"\n") if x.strip()]) for t in utf8(part.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("of"), part.column("good"), pa.array([f.ravel().tolist() for f in found])],
+                [part.column("of"), part.column("good"), pa.array([f.ravel().tolist() for f in found], pa.list_(pa.float64()))],
                 ["of", "good", "features"])
 
     # The sample's ids are bounded by ``max_docs``.
     sample = docs.join(F.broadcast(known), docs[id_col] == known["of"]).select("of", "good", docs[text_col].alias("text"))
     rows = sample.mapInArrow(run, f"of {known.schema['of'].dataType.simpleString()}, good int, features array<double>")
     rows = sorted((r for r in rows.collect() if r["features"]), key=lambda r: (r["of"], r["good"]))
-    features = np.array(list(chain.from_iterable(r["features"] for r in rows))).reshape(-1, len(FEATURES))
-    lengths = np.array([len(r["features"]) // len(FEATURES) for r in rows], dtype=np.int64)
-    return fit(features, np.repeat(np.array([r["good"] for r in rows], dtype=np.int64), lengths), lengths)
+    return fit(*splice([np.array(r["features"]).reshape(-1, len(FEATURES)) for r in rows], [r["good"] for r in rows]))
 
 
 def repeated_words(words: list[list[bytes]]) -> np.ndarray:

@@ -43,8 +43,8 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
 
     ``size`` is the text's UTF-8 bytes plus one for a separator, ``tokens`` its
     words. Bytes, tokens and rows are balanced together. Equal texts share a
-    shard, except where one text's copies would fill over half a shard: these
-    are dealt out over all shards. ``slot`` numbers a shard's rows without gaps from 0.
+    shard, except where one text's copies are more than a whole shard can take:
+    these are dealt out over all shards. ``slot`` numbers a shard's rows without gaps from 0.
 
     A null text counts as empty but keeps a null-safe checksum of 0, the value
     of an empty text. Rows repeating an id are all placed. Other columns of
@@ -64,7 +64,7 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
         F.sum("size").alias("g_size"), F.sum("tokens").alias("g_tokens"), F.count(F.lit(1)).alias("g_rows"))
     # At most 3 * lots groups can hold over 1 / lots of one of the three totals.
     heavy = groups.filter(share > 1 / lots).select(
-        "copies_of", F.when(share * 2 * shards > 1, 4 * shards).otherwise(1).alias("pieces"))
+        "copies_of", F.when(share * shards > 1, 4 * shards).otherwise(1).alias("pieces"))
     placed = rows.join(F.broadcast(heavy), "copies_of", "left")
     spread = F.xxhash64("id", "size", F.lit("piece"))
     size_class = F.least(F.floor(F.log2("size")), F.lit(SIZE_CLASSES - 1))

@@ -80,6 +80,10 @@ def test_junk_lines_are_dropped_and_counts_are_exact(spark):
     texts = [junk(k) if k % 2 else good(k) for k in range(200, 240)]
     found = sorted(line_labelling.judge_lines(frame(spark, texts), model).collect())
     assert [r.kept for r in found] == [k % 2 == 0 for k in range(200, 240)]
+    mixed = [junk(2) + "\n" + good(300), good(301) + "\n" + junk(3) + "\n" + good(302)]
+    for r in line_labelling.judge_lines(frame(spark, mixed), model).collect():
+        clean = sum(len(x.split()) for x in mixed[r.id].split("\n") if x.endswith("."))
+        assert 0 < r.content_words < r.n_words and abs(r.content_words - clean) <= 0.2 * r.n_words
     odd = [t for t in odd_texts() if len(t or "") < 10_000] + ["a\na\n \n \na | b"]
     found = sorted(line_labelling.judge_lines(frame(spark, odd), model).collect())
     assert [tuple(r)[1:6] for r in found] == list(map(plain_counts, odd))

@@ -128,3 +128,10 @@ def test_equal_texts_share_a_shard_while_they_fit(spark):
     texts = [prose(i % 200, 30) for i in range(600)]
     found = sharding.assign_shards(frame(spark, texts), 8).collect()
     assert len({(texts[r.id], r.shard) for r in found}) == 200
+    # Words of three letters: every text has as many bytes and words as any other.
+    even = lambda k: " ".join(f"{(k * 31 + j * 7) % 1000:03}" for j in range(30))
+    for copies, whole in ((240, True), (260, False)):  # a quarter of 1,000 rows fills one of four shards
+        texts = [even(0)] * copies + [even(i) for i in range(1, 1001 - copies)]
+        found = sharding.assign_shards(frame(spark, texts), 4).collect()
+        assert (len({r.shard for r in found if r.id < copies}) == 1) == whole
+        assert max(collections.Counter(r.shard for r in found).values()) < 270
