@@ -21,6 +21,12 @@ from marketlake.sources.raw import RAW_SCHEMAS
 from marketlake.sources.store import TableStore
 from marketlake.streaming.order_lines import LINE_KEY, ORDER_LINE_SCHEMA, STATE_STORE
 
+# One state store per part of the join, not four, and only changes written at each step.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SHIPPED_WITHIN = "720 hours"
 JOINED_SCHEMA = T.StructType([*ORDER_LINE_SCHEMA.fields, T.StructField("purchase_timestamp", T.TimestampType())])
 
@@ -34,8 +40,8 @@ def start_join(spark: SparkSession, lines: str, orders: str, root: str, lateness
     lines are set aside. The default fits exports of years in no order of time.
     """
     apply_runtime_settings(spark)
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
 
     def stream(schema: T.StructType | str, pattern: str) -> DataFrame:
         reader = spark.readStream.schema(schema)
