@@ -13,6 +13,9 @@ REFRESH_TAG = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH_URL = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
 
+# Places at which the urls of one host look up its rules.
+HOST_PLACES = 64
+
 
 def after_scheme(url: Column) -> Column:
     """What follows the first ``://``; empty for a null url or one without it."""
@@ -54,7 +57,11 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     by_host = hosts.join(rules, hosts["suffix"] == rules["host"]).groupBy("of_host").agg(
         F.collect_list(fits).alias("fits"))
     best = F.array_max(F.filter("fits", lambda r: F.startswith(F.col("path"), r["start"])))
-    matched = urls.join(by_host, urls["host"] == by_host["of_host"], "left").withColumn("best", best)
+    # One host may hold much of the table, so its urls meet its rules in several places.
+    place = F.pmod(F.xxhash64(*urls.columns), F.lit(HOST_PLACES))
+    by_host = by_host.withColumn("at_place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PLACES - 1).cast("long"))))
+    matched = urls.withColumn("of_place", place).join(
+        by_host, (F.col("host") == F.col("of_host")) & (F.col("of_place") == F.col("at_place")), "left").withColumn("best", best)
     ruling = F.when(F.col("best.allow"), "allow").when(~F.col("best.allow"), "block")
     return matched.select(*urls.columns, F.col("best.rule").alias("rule"), ruling.alias("ruling"))
 
