@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -18,7 +20,11 @@ from marketlake.llm.common import slices, utf8
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pre-tokens whose counts a task remembers before it starts afresh.
 REMEMBERED = 500_000
+# Bytes from which on a pre-token is merged by visiting only the places that change.
+LONG = 1024
 NO_RANK = np.iinfo(np.int64).max
+# Stands between two pre-tokens; no pair with it merges.
+GAP = -1
 
 
 def byte_letters() -> list[str]:
@@ -32,6 +38,13 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(other)) for b in range(256)]
 
 
+def every_other(at: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """The places of equal pairs to merge, from the left, where a pair may share a symbol with the one before it."""
+    number = np.arange(len(at))
+    run = np.maximum.accumulate(np.where(overlaps, 0, number))
+    return at[(number - run) % 2 == 0]
+
+
 class MergeTable:
     """Merge ranks of a vocabulary file as sorted arrays, looked up for many pairs at a time."""
 
@@ -54,7 +67,58 @@ class MergeTable:
         return np.where(self.keys[at] == pairs, self.ranks[at], NO_RANK)
 
     def count(self, words: list[bytes]) -> np.ndarray:
-        """Symbols left in each word when no pair merges any more.
+        """Symbols left in each word when no pair merges any more."""
+        is_long = np.fromiter((len(w) >= LONG for w in words), dtype=bool, count=len(words))
+        counts = np.empty(len(words), dtype=np.int64)
+        counts[~is_long] = self.count_short([w for w in words if len(w) < LONG])
+        counts[is_long] = self.count_long([w for w in words if len(w) >= LONG])
+        return counts
+
+    def count_long(self, words: list[bytes]) -> np.ndarray:
+        """``count`` for words with so many merges that a pass over all symbols for each would be quadratic.
+
+        The words lie end to end, as a list linked by ``before`` and ``after``.
+        Places wait under the rank of the pair that starts there; the lowest
+        rank merges at all its places, and only their neighbours are ranked anew.
+        """
+        if not words:
+            return np.empty(0, dtype=np.int64)
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        symbols = np.full(starts[-1], GAP)
+        left = np.ones(len(symbols), dtype=bool)
+        left[starts[1:] - 1] = False
+        symbols[left] = self.first[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        after, before = np.roll(np.arange(len(symbols)), -1), np.roll(np.arange(len(symbols)), 1)
+        ranks = np.empty(len(symbols), dtype=np.int64)
+        waiting, queue = defaultdict(list), []
+
+        def rank_anew(at: np.ndarray) -> None:
+            ranks[at] = found = self.rank(symbols[at], symbols[after[at]])
+            order = np.argsort(found, kind="stable")
+            values, firsts = np.unique(found[order], return_index=True)
+            for value, places in zip(values.tolist(), np.split(at[order], firsts[1:])):
+                if value != NO_RANK:
+                    if value not in waiting:
+                        heapq.heappush(queue, value)
+                    waiting[value].append(places)
+
+        rank_anew(np.arange(len(symbols)))
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            at = every_other(at, np.append(False, after[at[:-1]] == at[1:]))
+            gone = after[at]
+            symbols[at], ranks[gone], left[gone] = self.merged[rank], NO_RANK, False
+            after[at] = after[gone]
+            before[after[at]] = at
+            rank_anew(np.union1d(before[at], at))
+        return np.add.reduceat(left, starts[:-1], dtype=np.int64)
+
+    def count_short(self, words: list[bytes]) -> np.ndarray:
+        """``count`` for many words at once.
 
         All words lie end to end in one array. Each round finds the lowest rank
         in every word and merges all pairs of that rank, then drops the words
@@ -72,12 +136,10 @@ class MergeTable:
             sizes = np.diff(np.append(starts, len(owner)))
             active = np.repeat(lowest != NO_RANK, sizes)
             hit = active & (ranks == np.repeat(lowest, sizes))
-            # In a run of equal symbols pairs overlap: take every other one, from the left.
             at = np.flatnonzero(hit)
             if not len(at):
                 break
-            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            at = every_other(at, np.diff(at, prepend=-2) == 1)
             symbols[at] = self.merged[ranks[at]]
             active[at + 1] = False
             counts -= np.bincount(owner[at], minlength=len(counts))

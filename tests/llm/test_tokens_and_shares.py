@@ -38,6 +38,21 @@ def test_token_counts_match_the_tokenizer_library(spark, monkeypatch):
     assert [(r.n_bytes, r.n_tokens) for r in found] == wanted
 
 
+def test_long_unbroken_words_match_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    path, rng = vocabulary("byte_bpe_50k.json"), random.Random(4)
+    with open(path, encoding="utf-8") as f:
+        merges = token_counts.MergeTable(f.read())
+    long = ["".join(rng.choice(letters) for _ in range(n)) for letters, n in
+            [("abcdefghijklmnopqrstuvwxyz", 100_000), ("ab", 3000), ("a", 5001), ("é中a", 2000), ("aein", 1024), ("aein", 1023)]]
+    mixed = [w for word in long for w in (word, "the", "x")]
+    plain = Tokenizer.from_file(path)
+    wanted = [len(plain.encode(w, add_special_tokens=False).ids) for w in mixed]
+    assert merges.count([w.encode() for w in mixed]).tolist() == wanted
+    assert merges.count([]).tolist() == []
+
+
 def test_segmentations_decode_to_their_text(spark):
     path = vocabulary("piece_bpe_32k.model")
     texts = odd_texts() + SPECIAL_CASES
