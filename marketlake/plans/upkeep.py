@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.rows import union_all
 from marketlake.plans import analytics, reports
-from marketlake.plans.curated import ORDER_COLUMNS, StoredCurated
+from marketlake.plans.curated import ORDER_COLUMNS, Curated, StoredCurated
 from marketlake.plans.documents import critical_reviews_from, name_top_list
 from marketlake.plans.extras import build_document_store
 from marketlake.plans.warehouse import (
-    PARTITION_BY, QUARANTINE, TABLE_COMMENTS, load_everything, load_into, open_store,
+    PARTITION_BY, QUARANTINE, TABLE_COMMENTS, load_everything, load_into, open_store, quarantine_rows,
 )
 from marketlake.session import storage_root
-from marketlake.sources.raw import RawTables
+from marketlake.sources.raw import FrameTables, RawTables
 from marketlake.sources.store import TableStore
 
 
@@ -88,6 +88,62 @@ def merge_orders(store: TableStore, export: DataFrame) -> DataFrame:
         *[F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "updated", "unchanged")])
 
 
+def add_late_customers(store: TableStore, late: DataFrame, raw: RawTables) -> DataFrame:
+    """Load customers that arrive after their orders, and release what was set aside for want of them.
+
+    ``late`` holds rows of the customer export, ``raw`` the order exports that
+    the warehouse was loaded from. Orders set aside because their customer was
+    unknown are judged again, with all rows that share their id, and so are
+    their lines and payments. Afterwards tables and quarantine are as if the
+    customers had been there from the start.
+
+    Only these orders' rows are read into joins and only new rows are written,
+    but for the quarantine, which is written anew. All is committed in one step,
+    and a second run adds nothing. Returns per table the rows stored before,
+    added, and now in quarantine.
+    """
+    storage_root(store.spark)
+    stored = {name: store.read(name) for name in ("customers", "orders", "order_items", "payments")}
+    aside = store.read(QUARANTINE)
+    known = stored["customers"].select("customer_id")
+    cur = Curated(FrameTables(store.spark, {"shop_customers": late.join(known, "customer_id", "left_anti")}), materialize=True)
+
+    in_orders, field = F.col("table_name") == "orders", lambda name: F.get_json_object("row_json", f"$.{name}")
+    waiting = aside.filter(in_orders & F.array_contains("rules", "fk:customer_id")).select(
+        field("order_id").alias("_id"), field("customer_id").alias("customer_id"))
+    again = waiting.join(cur.customers, "customer_id", "left_semi").select("_id").distinct().checkpoint()
+
+    def of_these(rows: DataFrame) -> DataFrame:
+        return rows.join(again, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+
+    customers = stored["customers"].unionByName(cur.customers)
+    orders, bad_orders = cur._split_pair(cur._orders_flagged_from(of_these(raw.order_headers), customers), list(ORDER_COLUMNS))
+    items, bad_items = cur._split_pair(cur._items_flagged_from(
+        of_these(raw.order_lines), orders, store.read("products"), store.read("sellers")), cur.ITEM_COLUMNS)
+    payments, bad_payments = cur._split_pair(cur._payments_flagged_from(of_these(raw.order_payments), orders),
+                                             cur.PAYMENT_COLUMNS)
+    new = {"customers": (cur.customers, cur.customers_quarantine), "orders": (orders, bad_orders()),
+           "order_items": (items, bad_items()), "payments": (payments, bad_payments())}
+
+    bad = {name: quarantine_rows(name, rows) for name, (_, rows) in new.items()}
+    old = aside.join(again, in_orders & field("order_id").eqNullSafe(F.col("_id")), "left_anti")
+    # Faulty customers are never stored, so a second run meets them again.
+    old = old.join(bad["customers"].select("table_name", "row_json").distinct(), ["table_name", "row_json"],
+                   "left_anti").select(*aside.columns)
+    writes = {name: store.write_batch(name, ok, PARTITION_BY.get(name, ()), comment=TABLE_COMMENTS[name])
+              for name, (ok, _) in new.items()}
+    writes[QUARANTINE] = store.write_batch(QUARANTINE, union_all([old, *bad.values()]), ["table_name"])
+    store.commit(writes, append=list(new))
+
+    counts = union_all([row_count(rows, "n").select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
+                        for name in new for kind, rows in (("before", stored[name]), ("after", store.read(name)))])
+    counts = counts.unionByName(store.read(QUARANTINE).filter(F.col("table_name").isin(*new)).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("aside")))
+    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+    return counts.groupBy("table_name").agg(of("before").alias("rows_before"), (of("after") - of("before")).alias("rows_added"),
+                                            of("aside").alias("rows_quarantined"))
+
+
 def erase_shopper(store: TableStore, shopper: DataFrame, customer_ids: DataFrame) -> DataFrame:
     """Erase a shopper's rows from the stored tables, the review documents and the rows set aside by rules.
 

@@ -87,13 +87,16 @@ class TableStore:
         self._pending[(table, batch)] = (list(partition_by), df.schema.json(), comment)
         return batch
 
-    def commit(self, writes: dict[str, str], mode: str = "replace") -> None:
-        """Make written batches visible: ``writes`` maps table name to batch id."""
+    def commit(self, writes: dict[str, str], mode: str = "replace", append: Sequence[str] = ()) -> None:
+        """Make written batches visible together: ``writes`` maps table name to batch id.
+
+        Tables named in ``append`` keep their earlier batches, whatever ``mode`` is.
+        """
         now = dt.datetime.now(dt.timezone.utc)
         rows = []
         for table, batch in writes.items():
             partition_by, schema_json, comment = self._pending.pop((table, batch))
-            rows.append((table, batch, mode, partition_by, schema_json, now, comment))
+            rows.append((table, batch, "append" if table in append else mode, partition_by, schema_json, now, comment))
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
                 f"{self.root}/{COMMITS}")

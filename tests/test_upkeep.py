@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import spark_rows
 from marketlake.plans import analytics, exports, reports, upkeep
 from marketlake.plans import warehouse as W
 from marketlake.plans.documents import critical_reviews_named
-from marketlake.sources.raw import RAW_SCHEMAS, CsvTables, RawTables
+from marketlake.sources.raw import RAW_SCHEMAS, CsvTables, FrameTables, RawTables
 
 
 def rows_of(df):
@@ -66,6 +67,35 @@ def test_later_export_updates_and_adds_orders(spark, scratch):
     assert [tuple(r) for r in upkeep.merge_orders(store, export).collect()] == [("2017_p1", 0, 0, 4)]
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_late_customers_release_their_orders(spark, sf0001, scratch, monkeypatch, folder):
+    raw = RawTables(spark, sf0001.replace("sf0.001", folder))
+    is_late = F.pmod(F.xxhash64("customer_id"), F.lit(3)) == 0
+    frames = {name: raw.table(name) for name in W.RAW_INPUT.values()}
+    late = raw.shop_customers.filter(is_late)
+    frames["shop_customers"] = raw.shop_customers.filter(~F.coalesce(is_late, F.lit(False)))
+    whole, store = W.TableStore(spark, f"{scratch}/whole"), W.TableStore(spark, f"{scratch}/late")
+    W.load_into(whole, raw)
+    W.load_into(store, FrameTables(spark, frames))
+    names = ["customers", "orders", "order_items", "payments"]
+    early = {name: store.read(name).count() for name in names}
+    with monkeypatch.context() as stop:
+        stop.setattr(store, "commit", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.add_late_customers(store, late, raw)
+    assert {name: store.read(name).count() for name in names} == early
+    first = {r.table_name: r for r in upkeep.add_late_customers(store, late, raw).collect()}
+    again = {r.table_name: r for r in upkeep.add_late_customers(store, late, raw).collect()}
+    for name in names:
+        expected = rows_of(whole.read(name))
+        assert rows_of(store.read(name)) == expected, name
+        assert first[name].rows_before == early[name] < len(expected)
+        assert first[name].rows_before + first[name].rows_added == again[name].rows_before == len(expected)
+        assert again[name].rows_added == 0
+        assert again[name].rows_quarantined == whole.read(W.QUARANTINE).filter(F.col("table_name") == name).count()
+    assert rows_of(store.read(W.QUARANTINE)) == rows_of(whole.read(W.QUARANTINE))
+
+
 # Made-up export: a repeated line, a day that doesn't exist, a price beyond ten digits, the largest one that
 # fits and one with too many decimals.
 LINES = """order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value
