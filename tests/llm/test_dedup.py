@@ -7,27 +7,11 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from marketlake.llm import embedding_dedup, simhash, substring_dedup
 from marketlake.llm.components import connected_components
 
-from helpers import frame, odd_texts, prose, words
-
-
-def smallest_reachable(nodes, linked):
-    """Smallest node that each node reaches, by plain search."""
-    out = {}
-    for start in sorted(nodes):
-        if start in out:
-            continue
-        todo = [start]
-        while todo:
-            node = todo.pop()
-            if node not in out:
-                out[node] = start
-                todo += [other for other in nodes if other not in out and linked(node, other)]
-    return out
+from helpers import frame, odd_texts, plain_fingerprint, plain_removal, prose, smallest_reachable, words
 
 
 def test_components_of_chains_hubs_and_loops(spark):
@@ -42,13 +26,6 @@ def test_components_of_chains_hubs_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
-def plain_fingerprint(text, shingle=3):
-    own = (text or "").encode().lower().split()
-    runs = [own[i:i + shingle] for i in range(len(own) - shingle + 1)] or ([own] if own else [])
-    hashes = [xxhash.xxh64_intdigest(b" ".join(r), 42) for r in runs]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
 @pytest.mark.parametrize("crowd", [32, 1])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)  # 1: nearly every value is linked through its neighbours
@@ -92,23 +69,6 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def plain_removal(texts, window):
-    first = {}
-    for i, text in enumerate(texts):
-        own = words(text)
-        for p in range(len(own) - window + 1):
-            first.setdefault(tuple(own[p:p + window]), i)
-    out = []
-    for i, text in enumerate(texts):
-        own = words(text)
-        gone = [False] * len(own)
-        for p in range(len(own) - window + 1):
-            if first[tuple(own[p:p + window])] < i:
-                gone[p:p + window] = [True] * window
-        out.append((len(own), sum(gone), [w for w, g in zip(own, gone) if not g]))
-    return out
-
-
 @pytest.mark.parametrize("window", [5, 13, 20])
 def test_repeated_passages_match_plain_search(spark, window):
     texts = odd_texts() + ["la " * 70, odd_texts()[13][500:9000]]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import line_labelling, toxicity, url_filter
 
-from helpers import frame, odd_texts, prose, words
+from helpers import frame, odd_texts, plain_counts, prose
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -61,15 +61,6 @@ def test_best_labels_match_all_labellings():
         start += n
 
 
-def plain_counts(text):
-    own = words(text)
-    runs = [tuple(own[i:i + 5]) for i in range(len(own) - 4)]
-    again = {i + k for i, r in enumerate(runs) if runs.count(r) > 1 for k in range(5)}
-    lines = [x for x in (text or "").split("\n") if x.split()]
-    return (len(own), sum(len(w.decode()) for w in own), sum((text or "").count(c) for c in "#*$%&|<>"),
-            len(lines) - len(set(lines)), len(again))
-
-
 def test_junk_lines_are_dropped_and_counts_are_exact(spark):
     # Made-up junk: words between signs, as broken pages have them.
     junk = lambda k: "\n".join(" ".join(f"{w}{'#*%|'[k % 4] * 3}" for w in prose(k * 9 + j, 8).split()) for j in range(5))
