@@ -138,7 +138,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once, or repeated.
 
     Rows sharing an id are taken equally often, as often as the mix takes the
-    least taken of them.
+    least taken of them. Null and empty texts have no words and are taken at
+    their source's rate like any other; a null source is one of its own. All
+    columns are kept; an empty table gives an empty result.
     """
     id_col = options.get("id_col", "doc_id")
     copies = mix_to_targets(docs, **options).groupBy(F.col("id").alias("mixed_id")).agg(

@@ -71,9 +71,9 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_col: str = "ve
     ``component_id`` is the smallest id that it reaches by links, itself
     included. Equal vectors are joined once and counted as often as they occur.
 
-    Vectors that are null, all zero or of another length than most, or hold a
-    null or non-finite component, link with nothing, as do those with a null
-    label. Repeated rows are partners of each other. Other columns are ignored;
+    Vectors that are null, all zero or hold a null or non-finite component link
+    with nothing, as do those with a null label. The others only link with
+    vectors of their own length. Repeated rows are partners of each other. Other columns are ignored;
     an empty table gives an empty result.
     """
     radius = math.sqrt(2 - 2 * min_cosine)

@@ -190,6 +190,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
     ``component_id`` is the smallest id that a document reaches by links, its own
     included. ``fingerprint`` is the 64-bit value as a signed long.
 
+    Where more than ``CROWD`` fingerprints agree in one part, they are linked
+    through values between them, not pair by pair. Components stay exact.
+
     Null and empty texts have fingerprint 0 and are linked like any other.
     Repeated rows are in one component. Other columns are ignored; an empty table
     gives an empty result.
@@ -212,7 +215,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their component; rows sharing that id all stay."""
+    """The rows of ``docs`` that have the smallest id of their component; rows sharing that id all stay.
+
+    Null and empty texts are copies of each other, so one of them stays. All
+    columns are kept; an empty table gives an empty result.
+    """
     found = near_duplicates(docs, shingle, distance, id_col, text_col)
     kept = found.filter(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("kept_id"))
     return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")

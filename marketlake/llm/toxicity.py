@@ -157,7 +157,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``."""
+    """The rows of ``docs`` that score below ``threshold``.
+
+    Null and empty texts are scored as texts without words. Repeated rows are
+    judged alike and all columns are kept; an empty table gives an empty result.
+    """
     model = train(docs, labels, id_col=id_col, text_col=text_col)
     score = free_name(docs, "score")
     return model.score(docs, score, text_col).filter(F.col(score) < threshold).select(*docs.columns)
