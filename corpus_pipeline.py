@@ -2,6 +2,10 @@
 
 Each stage is written as Parquet and read again by the next, so a lost executor
 costs no more than the stage at work.
+
+Every stage but the last returns the columns that it got. Null and empty texts
+pass the toxicity stage, count as copies of each other in the next, and stay as
+they are in the rest; an empty table gives an empty result.
 """
 
 from __future__ import annotations
