@@ -49,6 +49,7 @@ def word_lift(reviews: DataFrame) -> DataFrame:
     counts = entries.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.sum("critical").alias("critical_reviews"))
     usual = counts.filter("word is null").select((F.col("critical_reviews") / F.col("reviews")).alias("usual"))
     share = F.col("critical_reviews") / F.col("reviews")
+    # ``usual`` is a single row.
     return counts.filter("word is not null").join(F.broadcast(usual)).select(
         "word", "reviews", "critical_reviews", F.try_divide(share, F.col("usual")).alias("lift"))
 
