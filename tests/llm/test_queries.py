@@ -162,3 +162,26 @@ def test_pipeline_of_an_empty_table(spark, tables, tmp_path):
     spark.read.parquet(f"{tables}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{tables}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_sampled_segmentations(spark, tables):
+    found = queries.sampled_segmentations(spark, tables)
+    path = queries.tokenizer_file("piece_bpe_32k.model")
+    rows = found.withColumn("text", segmentation.decode_pieces(spark, F.col("pieces"), path)).collect()
+    samples = collections.defaultdict(set)
+    for r in rows:
+        assert r.text == (TEXTS[r.doc_id] or "")
+        samples[r.doc_id].add(tuple(r.pieces))
+    assert [len(samples[i]) for i in range(len(TEXTS))] == [2 if t else 1 for t in TEXTS]
+
+
+def test_nearest_vectors(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.integers(-3, 4, size=4).astype(float).tolist()) for i in range(310)] + [(400, None), (500, [0.0] * 4)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    sound = {i: np.array(v) for i, v in rows if v and any(v)}
+    wanted = []
+    for query in (i for i in sound if i % 100 == 0):
+        near = sorted((float(np.linalg.norm(v - sound[query])), i) for i, v in sound.items() if i != query)[:10]
+        wanted += [(query, rank, i, pytest.approx(d)) for rank, (d, i) in enumerate(near, 1)]
+    assert sorted(map(tuple, queries.nearest_vectors(spark, str(tmp_path)).collect())) == wanted
