@@ -27,7 +27,7 @@ from marketlake.llm.common import run_ends, slices
 
 SPACE = "▁"
 # Text bytes whose chunks share one lattice.
-LATTICE_BYTES = 2 << 20
+LATTICE_BYTES = 1 << 20
 # Of the hash that finds pieces in a text.
 BASE = 0x100000001B3
 # No piece has a space after another character, so a text's lattice is a chain of these.
@@ -243,6 +243,7 @@ def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) ->
     number: defaultdict[str, int] = defaultdict()
     number.default_factory = number.__len__  # a new chunk gets the next number
     numbered = [np.fromiter(map(number.__getitem__, own), dtype=np.int64, count=len(own)) for own in chunks]
+    number.default_factory = None  # else the table refers to itself and stays in memory
     lattice = Lattice(list(number), pieces)
     searches = [Search(lattice, lattice.first[own], seed, k) for own, seed in zip(numbered, seeds)]
     for _ in range(k):
@@ -257,6 +258,24 @@ def sample_texts(texts: list[str], seeds: list[int], pieces: Pieces, k: int) ->
     return lattice, searches
 
 
+def sampled_rows(part: pa.RecordBatch, pieces: Pieces, k: int) -> pa.RecordBatch:
+    """The result rows of ``encode_samples`` for rows of ``(id, text, seed)``."""
+    texts = [t or "" for t in part.column("text").to_pylist()]
+    lattice, searches = sample_texts(texts, part.column("seed").to_numpy().view(np.uint64).tolist(), pieces, k)
+    paths = [path for s in searches for path in s.found]
+    counts = [len(s.found) for s in searches]
+    bound = np.repeat([max((x[0] for x in s.sets), default=-np.inf) for s in searches], counts)
+    log_prob = np.array([p for s in searches for p in s.log_probs], dtype=np.float64)
+    over = np.minimum(log_prob - bound, 700)
+    log_in = np.where(over < -30, over, np.log(-np.expm1(-np.exp(np.maximum(over, -30)))))
+    ids, ends = lattice.piece_ids(paths)
+    return pa.RecordBatch.from_arrays(
+        [part.column("id").take(pa.array(np.repeat(np.arange(len(texts)), counts))),
+         pa.array([i for n in counts for i in range(n)], pa.int32()),
+         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(log_prob), pa.array(log_in)],
+        ["id", "sample", "pieces", "log_prob", "log_inclusion"])
+
+
 def encode_samples(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Up to ``k`` distinct sampled segmentations of every whole text.
@@ -279,20 +298,7 @@ def encode_samples(docs: DataFrame, model_file: str, k: int = 2, seed: int = 0,
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
         for part in slices(batches, limit=LATTICE_BYTES):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            lattice, searches = sample_texts(texts, part.column("seed").to_numpy().view(np.uint64).tolist(), pieces, k)
-            paths = [path for s in searches for path in s.found]
-            counts = [len(s.found) for s in searches]
-            bound = np.repeat([max((x[0] for x in s.sets), default=-np.inf) for s in searches], counts)
-            log_prob = np.array([p for s in searches for p in s.log_probs], dtype=np.float64)
-            over = np.minimum(log_prob - bound, 700)
-            log_in = np.where(over < -30, over, np.log(-np.expm1(-np.exp(np.maximum(over, -30)))))
-            ids, ends = lattice.piece_ids(paths)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(np.repeat(np.arange(len(texts)), counts))),
-                 pa.array([i for n in counts for i in range(n)], pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(log_prob), pa.array(log_in)],
-                ["id", "sample", "pieces", "log_prob", "log_inclusion"])
+            yield sampled_rows(part, pieces, k)  # its lattice is gone before the next one is built
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(F.col(id_col), F.lit(seed)).alias("seed"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import gc
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -68,6 +70,22 @@ def test_segmentations_decode_to_their_text(spark):
     assert {(r.id, r.sample, tuple(r.pieces)) for r in again} == {(r.id, r.sample, tuple(r.pieces)) for r in found}
 
 
+def test_segmentations_keep_no_memory_between_slices():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        pieces = segmentation.Pieces(f.read())
+    texts = [" ".join(f"word{n}" for n in range(20_000))]
+    gc.collect()
+    gc.disable()  # memory has to be free at once, not when Python next looks for cycles
+    tracemalloc.start()
+    try:
+        segmentation.sample_texts(texts, [1], pieces, 2)
+        left, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert left < 100_000 < most
+
+
 def test_segmentations_are_drawn_without_replacement_by_their_probability():
     with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
         pieces = segmentation.Pieces(f.read())
