@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.session import new_run_dir
+from marketlake.session import stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -30,17 +30,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Cuts the lineage in a way that survives lost executors, and gives the
-    planner the real size of the table.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def sound_vectors(rows: DataFrame, zero: bool) -> tuple[DataFrame, int]:
     """Rows whose ``vector`` can be computed with, and the vectors' common length.
 

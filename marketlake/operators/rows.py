@@ -54,6 +54,15 @@ def split_key_conflicts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return unique, shared
 
 
+def with_shared_key_flag(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: whether another row has the same key. Exact repeats must be collapsed first.
+
+    For passes that need both kinds of rows: all come out of one shuffle by
+    key, or of none where the rows are already placed by part of it.
+    """
+    return rows.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+
+
 def with_reference_flag(df: DataFrame, fk: str | Sequence[str], parent: DataFrame,
                         parent_key: str | Sequence[str] | None = None,
                         name: str = "_ref_found") -> DataFrame:
@@ -80,6 +89,20 @@ def missing_reference_flag(df: DataFrame, fk: str, parent: DataFrame, parent_key
     return joined.select(*df.columns, (F.col(fk).isNotNull() & F.col("_found").isNull()).alias(name))
 
 
+def unusual_references(df: DataFrame, fk: str, parent: DataFrame) -> DataFrame:
+    """The non-null values of ``fk`` that do not match exactly one ``parent`` row.
+
+    Returns ``(_pk, _found)``: one row with false for a value without a match,
+    and as many with true as a value has matches. A left join with them gives
+    the same rows as one with ``parent``.
+    """
+    values = df.select(F.col(fk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(fk).alias("_key"))
+    met = values.join(keys, F.col("_pk") == F.col("_key"), "left").withColumn(
+        "_matches", F.count("_key").over(Window.partitionBy("_pk")))
+    return met.filter(F.col("_matches") != 1).select("_pk", (F.col("_matches") > 0).alias("_found"))
+
+
 def rules_array(*checks: tuple[str, Column]) -> Column:
     """Names of the failed checks, in the order given; empty when all pass.
 

@@ -28,15 +28,15 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators.rows import (
-    first_by, missing_reference_flag, rules_array, split_key_conflicts,
-    with_reference_flag,
+    first_by, missing_reference_flag, rules_array, split_key_conflicts, unusual_references,
+    with_reference_flag, with_shared_key_flag,
 )
-from marketlake.session import storage_root
+from marketlake.session import storage_root, stored
 from marketlake.sources.raw import FrameTables, RawTables
 
 # Character limits of the warehouse's text columns.
@@ -71,7 +71,7 @@ class Curated:
         """``materialize``: write each rule pass once to the shared checkpoint folder (for loads).
 
         A load then evaluates every rule once for its counts, writes and
-        quarantine, and the checkpoint cuts the lineage, so a lost executor
+        quarantine, and the stored pass cuts the lineage, so a lost executor
         re-reads the pass instead of recomputing the chain behind it.
         """
         self.raw = raw
@@ -82,7 +82,7 @@ class Curated:
             storage_root(self.spark)
 
     def _pass(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return stored(df, "rule-pass") if self.materialize else df
 
     def _split(self, flagged: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
         """Split flagged rows into clean and quarantined rows."""
@@ -183,41 +183,53 @@ class Curated:
     # Order-level tables are flagged as a pair: rows whose key is held by one
     # distinct row (taken from a single aggregation, no join) and rows whose key
     # is shared by several (only needed for the quarantine). The clean rows
-    # come from the first part alone.
+    # come from the first part alone. A load needs both, so it flags all rows in
+    # one pass instead, and there is no builder.
 
-    def _split_pair(self, pair: tuple[DataFrame, Callable[[], DataFrame]],
-                    columns: list[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
-        """(clean rows, a builder of the quarantined rows) from a flagged pair."""
-        unique, build_shared = pair
-        shared_rows = None
+    def _distinct(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without exact repeats; a load places them by order, as its next steps need them."""
+        return (rows.repartition("order_id") if self.materialize else rows).distinct()
+
+    def _flag_by_key(self, rows: DataFrame, keys: list[str], flag: Callable[[DataFrame, Column], DataFrame]):
+        """Apply ``flag(rows, whether their key is shared)`` to distinct rows, as a flagged pair."""
         if self.materialize:
-            unique = self._pass(unique)
-            shared_rows = self._pass(build_shared())
-        ok = unique.filter(F.size(RULES) == 0).select(*columns)
+            return flag(with_shared_key_flag(rows, keys, "_shared"), F.col("_shared")), None
+        unique, shared = split_key_conflicts(rows, keys)
+        return flag(unique, F.lit(False)), lambda: flag(shared(), F.lit(True))
 
-        def bad() -> DataFrame:
-            shared = shared_rows if shared_rows is not None else build_shared()
-            return unique.filter(F.size(RULES) > 0).select(*columns, RULES).unionByName(
-                shared.select(*columns, RULES))
+    def _with_missing_flag(self, rows: DataFrame, source: DataFrame, fk: str, parent: DataFrame, name: str) -> DataFrame:
+        """Add boolean ``name``: the row's non-null ``fk`` is not in ``parent``. ``source`` holds all values of ``fk``.
 
-        return ok, bad
+        A load looks the values up first and stores those without exactly one
+        match. They are few as a rule, so whole rows are not shuffled by ``fk``.
+        """
+        if not self.materialize:
+            return missing_reference_flag(rows, fk, parent, fk, name)
+        unusual = stored(unusual_references(source, fk, parent), "unusual-references")
+        return rows.join(unusual, rows[fk] == unusual["_pk"], "left").select(
+            *rows.columns, F.coalesce(~F.col("_found"), F.lit(False)).alias(name))
+
+    def _split_pair(self, pair: tuple[DataFrame, Callable[[], DataFrame] | None],
+                    columns: list[str]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+        """(clean rows, a builder of the quarantined rows) from a flagged pair."""
+        rows, build_shared = pair
+        ok, bad = self._split(rows, columns)
+        return ok, lambda: bad.unionByName(build_shared().select(*columns, RULES)) if build_shared else bad
 
     def _orders_flagged_from(self, headers: DataFrame, customers: DataFrame):
         """Order header rows (repeats collapsed) with their broken rules, as (unique id, shared-id builder)."""
-        unique, shared = split_key_conflicts(headers.distinct(), ["order_id"])
-        cust = customers.select("customer_id")
         ts = F.col("order_purchase_timestamp")
 
-        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
-            rows = with_reference_flag(rows, "customer_id", cust, name="_cust_found")
+        def flag(rows: DataFrame, duplicate: Column) -> DataFrame:
+            rows = self._with_missing_flag(rows, headers, "customer_id", customers, "_cust_missing")
             rules = rules_array(
-                ("duplicate_key", F.lit(duplicate)),
+                ("duplicate_key", duplicate),
                 ("period_range", (ts < C.ts_lit(PERIOD_START)) | (ts >= C.ts_lit(PERIOD_END))),
-                ("fk:customer_id", F.col("customer_id").isNotNull() & F.col("_cust_found").isNull()),
+                ("fk:customer_id", F.col("_cust_missing")),
             )
             return self.rename_orders(rows.select(*headers.columns, rules.alias(RULES)))
 
-        return flag(unique, False), lambda: flag(shared(), True)
+        return self._flag_by_key(self._distinct(headers), ["order_id"], flag)
 
     @staticmethod
     def rename_orders(h: DataFrame) -> DataFrame:
@@ -251,16 +263,14 @@ class Curated:
     def _items_flagged_from(self, lines: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
                             carried: Sequence[str] = ()):
         """Flagged lines of known orders; ``carried`` names more columns to take from the order."""
-        known = lines.distinct().join(orders.select("order_id", "purchase_timestamp", *carried), "order_id")
-        unique, shared = split_key_conflicts(known, ["order_id", "order_item_id"])
-        prods, sells = products.select("product_id"), sellers.select("seller_id")
+        known = self._distinct(lines).join(orders.select("order_id", "purchase_timestamp", *carried), "order_id")
 
-        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+        def flag(rows: DataFrame, duplicate: Column) -> DataFrame:
             cols = rows.columns
-            rows = missing_reference_flag(rows, "product_id", prods, "product_id", "_prod_missing")
-            rows = missing_reference_flag(rows, "seller_id", sells, "seller_id", "_sell_missing")
+            rows = self._with_missing_flag(rows, lines, "product_id", products, "_prod_missing")
+            rows = self._with_missing_flag(rows, lines, "seller_id", sellers, "_sell_missing")
             rules = rules_array(
-                ("duplicate_key", F.lit(duplicate)),
+                ("duplicate_key", duplicate),
                 ("fk:product_id", F.col("_prod_missing")),
                 ("fk:seller_id", F.col("_sell_missing")),
                 ("price_non_negative", F.col("price") < 0),
@@ -268,7 +278,7 @@ class Curated:
             )
             return rows.select(*cols, rules.alias(RULES))
 
-        return flag(unique, False), lambda: flag(shared(), True)
+        return self._flag_by_key(known, ["order_id", "order_item_id"], flag)
 
     ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
                     "price", "freight_value", "purchase_timestamp"]
@@ -292,13 +302,12 @@ class Curated:
                        "payment_value", "gateway_response", "purchase_timestamp"]
 
     def _payments_flagged_from(self, payments: DataFrame, orders: DataFrame):
-        known = payments.distinct().join(orders.select("order_id", "purchase_timestamp"), "order_id")
-        unique, shared = split_key_conflicts(known, ["order_id", "payment_sequential"])
+        known = self._distinct(payments).join(orders.select("order_id", "purchase_timestamp"), "order_id")
 
-        def flag(rows: DataFrame, duplicate: bool) -> DataFrame:
+        def flag(rows: DataFrame, duplicate: Column) -> DataFrame:
             rules = rules_array(
                 ("not_null:payment_type", F.col("payment_type").isNull()),
-                ("duplicate_key", F.lit(duplicate)),
+                ("duplicate_key", duplicate),
                 ("installments_non_negative", F.col("payment_installments") < 0),
                 ("value_non_negative", F.col("payment_value") < 0),
             )
@@ -306,7 +315,7 @@ class Curated:
                                C.gateway_response("payment_installments", "payment_type").alias("gateway_response"),
                                rules.alias(RULES))
 
-        return flag(unique, False), lambda: flag(shared(), True)
+        return self._flag_by_key(known, ["order_id", "payment_sequential"], flag)
 
     @cached_property
     def _payments_split(self) -> tuple[DataFrame, Callable[[], DataFrame]]:

@@ -255,10 +255,10 @@ def _with_stored_key_rule(flagged: DataFrame, stored: DataFrame, keys: list[str]
 
 
 def _with_stored_key_rule_pair(pair, stored: DataFrame, keys: list[str]):
-    """The same rule on both halves of a flagged (unique rows, shared-rows builder) pair."""
-    unique, build_shared = pair
-    return (_with_stored_key_rule(unique, stored, keys),
-            lambda: _with_stored_key_rule(build_shared(), stored, keys))
+    """The same rule on both halves of a flagged (rows, shared-rows builder) pair; the second may be missing."""
+    rows, build_shared = pair
+    return (_with_stored_key_rule(rows, stored, keys),
+            build_shared and (lambda: _with_stored_key_rule(build_shared(), stored, keys)))
 
 
 def append_batch(store: TableStore, batch: FrameTables) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import columns as C
 from marketlake.operators.rows import first_by, split_key_conflicts, top_k_per_group
 from marketlake.plans import catalog, documents, reports
-from marketlake.plans.curated import Curated
+from marketlake.plans.curated import ORDER_COLUMNS, Curated
 from marketlake.sources.raw import RAW_SCHEMAS, FrameTables, read_csv_export
 
 UTC = dt.timezone.utc
@@ -227,6 +227,21 @@ def test_missing_reference_flag(spark):
     assert len(flagged) == 54 and sorted(r["product_id"] for r in flagged if r["m"]) == ["p8", "p9"]
 
 
+def test_loads_judge_orders_in_one_shuffle(spark):
+    t = dt.datetime(2017, 1, 5, tzinfo=dt.timezone.utc)
+    rows = [("once", "a", "x"), ("once", "a", "x"), ("shared", "a", "x"), ("shared", "a", "y"), ("unknown", "z", "x"),
+            ("two customers", "b", "x"), ("none", None, "x")]
+    headers = spark.createDataFrame([(*r, t, None, None, None, t) for r in rows], RAW_SCHEMAS["order_headers"])
+    customers = spark.createDataFrame([("a",), ("b",), ("b",)], "customer_id string")
+    cur = Curated(FrameTables(spark, {}), materialize=True)
+    pair = cur._orders_flagged_from(headers, customers)
+    assert pair[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    good, bad = cur._split_pair(pair, list(ORDER_COLUMNS))
+    assert sorted(r.order_id for r in good.collect()) == ["none", "once", "two customers", "two customers"]
+    assert sorted((r.order_id, *r._rules) for r in bad().collect()) == [
+        ("shared", "duplicate_key"), ("shared", "duplicate_key"), ("unknown", "fk:customer_id")]
+
+
 def test_csv_folder_lines_follow_the_file_names(spark, scratch):
     # Made-up export in two files; Spark starts with the larger, second one.
     from marketlake.sources.raw import CsvTables
