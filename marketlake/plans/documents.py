@@ -50,9 +50,10 @@ def review_documents_from(raw: RawTables) -> DataFrame:
     Exact repeated rows of each input count once. All three inputs are
     shuffled by ``order_id`` once and joined without re-shuffling.
     """
-    reviews = raw.order_reviews.distinct().select("order_id", "review_score", "review_creation_date")
-    headers = raw.order_headers.distinct().select("order_id", "customer_id")
-    lines = raw.order_lines.distinct().select("order_id", "product_id")
+    distinct = lambda rows: rows.repartition("order_id").distinct()
+    reviews = distinct(raw.order_reviews).select("order_id", "review_score", "review_creation_date")
+    headers = distinct(raw.order_headers).select("order_id", "customer_id")
+    lines = distinct(raw.order_lines).select("order_id", "product_id")
     joined = reviews.join(headers, "order_id").join(lines, "order_id")
     return joined.select(
         F.col("order_id").alias("order_id_pg"),

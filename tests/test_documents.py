@@ -23,6 +23,16 @@ def test_documents_match_sql(spark, sf001, odd_dir, name, job, sql, ordered):
         assert_same_rows(job(spark, folder), folder, sql, ordered=ordered)
 
 
+def test_review_documents_shuffle_each_table_once(spark, sf0001):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        docs = documents.review_documents_from(documents.RawTables(spark, sf0001))
+        assert docs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
 def test_document_collections_are_written_and_replaced(spark, sf001, scratch):
     store_dir = f"{scratch}/docs"
     docs = documents.review_documents(spark, sf001, store_dir)
