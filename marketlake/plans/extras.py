@@ -15,7 +15,7 @@ from marketlake.plans.curated_sql import CURATED_TABLES_SQL
 from marketlake.plans.documents import (
     critical_reviews_from, name_top_list, product_documents_from, review_documents_from,
 )
-from marketlake.session import new_run_dir, storage_root
+from marketlake.session import new_run_dir, stored
 from marketlake.sources.raw import RawTables
 from marketlake.sources.store import TableStore
 
@@ -103,11 +103,10 @@ def build_document_store(spark: SparkSession, source_dir: str, store_dir: str |
     """
     raw = RawTables(spark, source_dir)
     store = TableStore(spark, store_dir or new_run_dir(spark, "documents"))
-    storage_root(spark)
-    products = validate_documents(product_documents_from(raw.shop_products), PRODUCT_DOC_REQUIRED,
-                                  PRODUCT_DOC_TYPES).checkpoint(eager=True)
-    reviews = validate_documents(review_documents_from(raw), REVIEW_DOC_REQUIRED,
-                                 REVIEW_DOC_TYPES).checkpoint(eager=True)
+    products = stored(validate_documents(product_documents_from(raw.shop_products), PRODUCT_DOC_REQUIRED,
+                                         PRODUCT_DOC_TYPES), "judged-products")
+    reviews = stored(validate_documents(review_documents_from(raw), REVIEW_DOC_REQUIRED,
+                                        REVIEW_DOC_TYPES), "judged-reviews")
     rejected = [
         df.filter(F.size("_failed") > 0).select(
             F.lit(name).alias("collection"), F.col("_failed").alias("rules"),

@@ -13,7 +13,7 @@ from marketlake.plans.extras import build_document_store
 from marketlake.plans.warehouse import (
     PARTITION_BY, QUARANTINE, TABLE_COMMENTS, load_everything, load_into, open_store, quarantine_rows,
 )
-from marketlake.session import storage_root
+from marketlake.session import storage_root, stored
 from marketlake.sources.raw import FrameTables, RawTables
 from marketlake.sources.store import TableStore
 
@@ -155,10 +155,11 @@ def erase_shopper(store: TableStore, shopper: DataFrame, customer_ids: DataFrame
     whoever keeps the storage removes those folders.
     """
     storage_root(store.spark)
-    ids = customer_ids.select(F.col("customer_id").alias("_id")).distinct().checkpoint()
+    # Stored, so that their real size is known and the large tables are not shuffled to meet a few ids.
+    ids = stored(customer_ids.select(F.col("customer_id").alias("_id")).distinct(), "erased-customers")
     before = {name: store.read(name) for name in ("customers", "orders", "order_items", "payments", "review_docs")}
-    order_ids = before["orders"].join(ids, F.col("customer_id") == F.col("_id"), "left_semi").select(
-        F.col("order_id").alias("_id")).checkpoint()
+    order_ids = stored(before["orders"].join(ids, F.col("customer_id") == F.col("_id"), "left_semi").select(
+        F.col("order_id").alias("_id")), "erased-orders")
 
     def without(df: DataFrame, key: F.Column, gone: DataFrame) -> DataFrame:
         return df.join(gone, key == F.col("_id"), "left_anti")
@@ -168,7 +169,7 @@ def erase_shopper(store: TableStore, shopper: DataFrame, customer_ids: DataFrame
     aside = without(aside, F.when(F.col("table_name").isin("order_items", "payments"), row("order_id")), order_ids)
     rejected = F.when(F.col("collection") == "review_docs", F.get_json_object(document, "$.customer.customer_id_pg"))
     after = {
-        "customers": without(before["customers"], F.col("customer_unique_id"), shopper.toDF("_id")),
+        "customers": without(before["customers"], F.col("customer_unique_id"), F.broadcast(shopper.toDF("_id"))),
         "orders": without(before["orders"], F.col("customer_id"), ids),
         "order_items": without(before["order_items"], F.col("order_id"), order_ids),
         "payments": without(before["payments"], F.col("order_id"), order_ids),

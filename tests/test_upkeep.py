@@ -48,6 +48,38 @@ def test_erased_shopper_is_gone_and_others_stay(spark, sf0001, scratch):
     assert {r.table_name: (r.rows_erased, r.rows_left) for r in again} == {t: (0, r.rows_left) for t, r in first.items()}
 
 
+def test_erasing_does_not_shuffle_the_stored_tables(spark, scratch, monkeypatch):
+    store, plans = W.TableStore(spark, scratch), {}
+    for name, schema, rows in [
+            ("customers", "customer_id string, customer_unique_id string", [("a", "A"), ("b", "B")]),
+            ("orders", "order_id string, customer_id string, order_period string", [("1", "a", "2016"), ("2", "b", "2016")]),
+            ("order_items", "order_id string", [("1",), ("2",), ("2",)]),
+            ("payments", "order_id string", [("1",), ("1",), ("2",)]),
+            ("review_docs", "customer struct<customer_id_pg: string>", [(("a",),)]),
+            (W.QUARANTINE, "table_name string, row_json string", [("orders", '{"customer_id": "a"}')]),
+            ("rejected_documents", "collection string, document string", [("review_docs", "{}")])]:
+        store.replace(name, spark.createDataFrame(rows, schema))
+    write = store.write_batch
+
+    def noted(name, df, *args, **more):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(name, df, *args, **more)
+
+    monkeypatch.setattr(store, "write_batch", noted)
+    # The shopper's ids come out of a join, whose size Spark overrates.
+    customers = store.read("customers")
+    shopper = customers.groupBy("customer_unique_id").count().orderBy("customer_unique_id").limit(1).select("customer_unique_id")
+    ids = customers.join(shopper, "customer_unique_id").select("customer_id")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # a few ids fit, an overrated join does not
+    try:
+        found = {tuple(r) for r in upkeep.erase_shopper(store, shopper, ids).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert found == {("customers", 1, 1), ("orders", 1, 1), ("order_items", 1, 2), ("payments", 2, 1), ("review_docs", 1, 0)}
+    assert len(plans) == 7 and not [name for name, plan in plans.items() if "SortMergeJoin" in plan]
+
+
 def test_later_export_updates_and_adds_orders(spark, scratch):
     def orders(*rows):
         t = dt.datetime(2017, 1, 5, tzinfo=dt.timezone.utc)
