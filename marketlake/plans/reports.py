@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import columns as C
 from marketlake.plans.curated import Curated
 from marketlake.plans.curated_sql import CURATED_TABLES_SQL
+from marketlake.session import stored
 from marketlake.sources.raw import RawTables
 
 # Map rectangle of the city report and the box search: longitude then latitude.
@@ -101,7 +102,8 @@ def most_frequent_shopper(customers: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("_n"), F.asc("customer_unique_id")).limit(1).select("customer_unique_id")
 
 
-def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = None) -> DataFrame:
+def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = None,
+                   materialize: bool = False) -> DataFrame:
     """Order history of one shopper: one row per order, item and payment, newest first.
 
     Without ``shopper``, the shopper with the most customer ids in the raw
@@ -109,21 +111,27 @@ def order_tracking(spark: SparkSession, source_dir: str, shopper: str | None = N
     curated rules run only on the shopper's orders: the order ids are found
     first and the order-level exports are restricted to them, like an index
     lookup, instead of curating every order.
+
+    ``materialize``: store the shopper's ids and orders on the way (for jobs
+    that write). Their real size is then known, so the orders, items and
+    payments are not shuffled to meet a few rows.
     """
     cur = curated(spark, source_dir)
+    keep = stored if materialize else lambda df, name: df
     from_raw = isinstance(cur, Curated)
     if shopper is not None:
         chosen = spark.range(1).select(F.lit(shopper).alias("customer_unique_id"))
     else:
         chosen = most_frequent_shopper(cur.raw.shop_customers if from_raw else cur.customers)
-    customers = cur.customers.join(F.broadcast(chosen), "customer_unique_id").select("customer_id")
+    customers = keep(cur.customers.join(F.broadcast(chosen), "customer_unique_id").select("customer_id"),
+                     "tracked-customers")
     if from_raw:
         order_ids = cur.raw.order_headers.join(customers, "customer_id", "left_semi").select("order_id")
         scoped = cur.scoped_to_orders(order_ids)
     else:
         scoped = cur
-    orders = scoped.orders.join(customers, "customer_id").select(
-        "order_id", "order_status", "purchase_timestamp")
+    orders = keep(scoped.orders.join(customers, "customer_id").select("order_id", "order_status", "purchase_timestamp"),
+                  "tracked-orders")
     keys = ["order_id", "purchase_timestamp"]
     items = scoped.order_items.select(*keys, "price")
     pays = scoped.payments.select(*keys, "payment_type", "payment_value")

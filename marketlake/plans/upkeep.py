@@ -27,7 +27,7 @@ def row_count(df: DataFrame, name: str) -> DataFrame:
 def stored_reports(store: TableStore, shopper: str | None) -> dict[str, DataFrame]:
     """The standing reports over stored tables alone; ``shopper`` is the one whose orders are tracked."""
     spark, stored = store.spark, StoredCurated(store)
-    tracked = reports.order_tracking(spark, stored, shopper)
+    tracked = reports.order_tracking(spark, stored, shopper, materialize=shopper is not None)
     return {
         "catalog_by_category": reports.catalog_by_category(spark, stored),
         "order_tracking": tracked if shopper is not None else tracked.limit(0),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comparing import spark_rows
 from marketlake.plans import analytics, exports, reports, upkeep
 from marketlake.plans import warehouse as W
+from marketlake.plans.curated import ORDER_COLUMNS, StoredCurated
 from marketlake.plans.documents import critical_reviews_named
 from marketlake.sources.raw import RAW_SCHEMAS, CsvTables, FrameTables, RawTables
 
@@ -34,6 +35,30 @@ def test_published_reports_equal_those_from_exports(spark, sf0001, scratch):
     assert ("orders", "purchase_timestamp", "timestamp") in {(r.table_name, r.column_name, r.column_type) for r in described}
 
 
+def test_tracked_orders_are_found_without_shuffling_the_stored_tables(spark, scratch):
+    # Made-up rows: an order without items, lines and payments without an order id, a repeated line.
+    store, day = W.TableStore(spark, scratch), dt.datetime(2017, 1, 5, tzinfo=dt.timezone.utc)
+    times = ", ".join(f"{c} timestamp" for c in ORDER_COLUMNS[3:8])
+    for name, schema, rows in [
+            ("customers", "customer_id string, customer_unique_id string", [("a", "A"), ("b", "B"), ("c", "A"), ("d", None)]),
+            ("orders", f"order_id string, customer_id string, order_status string, {times}, order_period string",
+             [(i, c, "shipped", *[day] * 5, "2017_p1") for i, c in ("1a", "2b", "3c", "4d", (None, "a"), ("5", None))]),
+            ("order_items", "order_id string, purchase_timestamp timestamp, price int",
+             [("1", day, 5), ("1", day, 5), ("2", day, 6), (None, day, 7), ("4", day, 8)]),
+            ("payments", "order_id string, purchase_timestamp timestamp, payment_type string, payment_value int",
+             [("1", day, "boleto", 10), ("2", day, None, 6), (None, day, "boleto", 7), ("4", day, "boleto", 8)])]:
+        store.replace(name, spark.createDataFrame(rows, schema))
+    tables, small = StoredCurated(store), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # a few rows fit, an overrated join does not
+    try:
+        tracked = reports.order_tracking(spark, tables, "A", materialize=True)
+        assert "SortMergeJoin" not in tracked._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(tracked) == rows_of(reports.order_tracking(spark, tables, "A"))
+        assert [(r.order_id, r.price, r.payment_value) for r in tracked.collect()] == [("1", 5, 10)] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
 def test_erased_shopper_is_gone_and_others_stay(spark, sf0001, scratch):
     first = {r.table_name: r for r in upkeep.erase_shopper_data(spark, sf0001, scratch).collect()}
     store, raw = W.TableStore(spark, scratch), RawTables(spark, sf0001)
