@@ -15,7 +15,7 @@ from marketlake.plans.warehouse import (
 )
 from marketlake.session import storage_root, stored
 from marketlake.sources.raw import FrameTables, RawTables
-from marketlake.sources.store import TableStore
+from marketlake.sources.store import BATCH, TableStore
 
 
 def row_count(df: DataFrame, name: str) -> DataFrame:
@@ -97,29 +97,31 @@ def add_late_customers(store: TableStore, late: DataFrame, raw: RawTables) -> Da
     their lines and payments. Afterwards tables and quarantine are as if the
     customers had been there from the start.
 
-    Only these orders' rows are read into joins and only new rows are written,
-    but for the quarantine, which is written anew. All is committed in one step,
-    and a second run adds nothing. Returns per table the rows stored before,
-    added, and now in quarantine.
+    Each order export is read once: the rows of these orders are stored for the
+    rules. Only new rows are written, but for the quarantine, which is written
+    anew. All is committed in one step, and a second run adds nothing. Returns
+    per table the rows stored before, added, and now in quarantine.
     """
     storage_root(store.spark)
-    stored = {name: store.read(name) for name in ("customers", "orders", "order_items", "payments")}
-    aside = store.read(QUARANTINE)
-    known = stored["customers"].select("customer_id")
+    stored_customers, aside = store.read("customers"), store.read(QUARANTINE)
+    known = stored_customers.select("customer_id")
     cur = Curated(FrameTables(store.spark, {"shop_customers": late.join(known, "customer_id", "left_anti")}), materialize=True)
 
     in_orders, field = F.col("table_name") == "orders", lambda name: F.get_json_object("row_json", f"$.{name}")
     waiting = aside.filter(in_orders & F.array_contains("rules", "fk:customer_id")).select(
         field("order_id").alias("_id"), field("customer_id").alias("customer_id"))
-    again = waiting.join(cur.customers, "customer_id", "left_semi").select("_id").distinct().checkpoint()
+    again = stored(waiting.join(cur.customers, "customer_id", "left_semi").select("_id").distinct(), "released-orders")
 
     def of_these(rows: DataFrame) -> DataFrame:
         return rows.join(again, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
 
-    customers = stored["customers"].unionByName(cur.customers)
-    orders, bad_orders = cur._split_pair(cur._orders_flagged_from(of_these(raw.order_headers), customers), list(ORDER_COLUMNS))
+    # Several rules look at headers and lines.
+    headers = stored(of_these(raw.order_headers), "released-headers")
+    lines = stored(of_these(raw.order_lines), "released-lines")
+    customers = stored_customers.unionByName(cur.customers)
+    orders, bad_orders = cur._split_pair(cur._orders_flagged_from(headers, customers), list(ORDER_COLUMNS))
     items, bad_items = cur._split_pair(cur._items_flagged_from(
-        of_these(raw.order_lines), orders, store.read("products"), store.read("sellers")), cur.ITEM_COLUMNS)
+        lines, orders, store.read("products"), store.read("sellers")), cur.ITEM_COLUMNS)
     payments, bad_payments = cur._split_pair(cur._payments_flagged_from(of_these(raw.order_payments), orders),
                                              cur.PAYMENT_COLUMNS)
     new = {"customers": (cur.customers, cur.customers_quarantine), "orders": (orders, bad_orders()),
@@ -135,13 +137,13 @@ def add_late_customers(store: TableStore, late: DataFrame, raw: RawTables) -> Da
     writes[QUARANTINE] = store.write_batch(QUARANTINE, union_all([old, *bad.values()]), ["table_name"])
     store.commit(writes, append=list(new))
 
-    counts = union_all([row_count(rows, "n").select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), "n")
-                        for name in new for kind, rows in (("before", stored[name]), ("after", store.read(name)))])
-    counts = counts.unionByName(store.read(QUARANTINE).filter(F.col("table_name").isin(*new)).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("n")).withColumn("kind", F.lit("aside")))
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
-    return counts.groupBy("table_name").agg(of("before").alias("rows_before"), (of("after") - of("before")).alias("rows_added"),
-                                            of("aside").alias("rows_quarantined"))
+    is_new = lambda name: F.col(BATCH) == writes[name]
+    counts = union_all([store.read(name, keep_batch=True).agg(
+        F.count_if(~is_new(name)).alias("rows_before"), F.count_if(is_new(name)).alias("rows_added")).select(
+        F.lit(name).alias("table_name"), "rows_before", "rows_added") for name in new])
+    now_aside = store.read(QUARANTINE).groupBy("table_name").agg(F.count(F.lit(1)).alias("_aside"))
+    return counts.join(now_aside, "table_name", "left").select(
+        "table_name", "rows_before", "rows_added", F.coalesce("_aside", F.lit(0)).alias("rows_quarantined"))
 
 
 def erase_shopper(store: TableStore, shopper: DataFrame, customer_ids: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from comparing import spark_rows
-from marketlake.plans import analytics, exports, reports, upkeep
+from marketlake import session
+from marketlake.plans import analytics, curated, exports, reports, upkeep
 from marketlake.plans import warehouse as W
 from marketlake.plans.curated import ORDER_COLUMNS, StoredCurated
 from marketlake.plans.documents import critical_reviews_named
@@ -153,6 +156,49 @@ def test_late_customers_release_their_orders(spark, sf0001, scratch, monkeypatch
     assert rows_of(store.read(W.QUARANTINE)) == rows_of(whole.read(W.QUARANTINE))
 
 
+def test_late_customers_read_each_order_export_once(spark, scratch, monkeypatch):
+    # Made-up exports: repeated rows, an order id held by two orders, and orders, lines and payments without ids.
+    day = dt.datetime(2017, 1, 5, tzinfo=dt.timezone.utc)
+    times, price = [day] * 5, Decimal("5.00")
+    rows = {
+        "category_names": [], "zip_geo": [], "shop_products": [("p", None, None, None, None, 1.0, 1.0, 1.0, 1.0)],
+        "shop_sellers": [("s", 1, "x", "SP")],
+        "shop_customers": [("a", "A", 1, "x", "SP"), ("late", "B", 1, "x", "SP"), ("late", "B", 1, "x", "SP"),
+                           ("faulty", None, 1, "x", "SP"), (None, "C", 1, "x", "SP")],
+        "order_headers": [(order, customer, "shipped", *times) for order, customer in [
+            ("1", "a"), ("2", "late"), ("2", "late"), ("3", "late"), ("3", "a"), (None, "late"), ("4", "faulty"), ("5", None)]],
+        "order_lines": [(order, 1, product, "s", day, price, price) for order, product in [
+            ("1", "p"), ("2", "p"), ("2", "p"), ("3", "p"), (None, "p"), ("4", "p"), ("5", None)]] + [
+            ("2", 2, "unknown", None, day, price, None)],
+        "order_payments": [(order, 1, kind, 1, price) for order, kind in [
+            ("1", "boleto"), ("2", "boleto"), ("2", "boleto"), ("2", None), (None, "boleto"), ("5", "boleto")]],
+    }
+    for name, export in rows.items():
+        spark.createDataFrame(export, RAW_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    raw = RawTables(spark, scratch)
+    is_late = ~F.col("customer_id").eqNullSafe(F.lit("a"))
+    early = {name: raw.table(name) for name in rows} | {"shop_customers": raw.shop_customers.filter(~is_late)}
+    whole, store = W.TableStore(spark, f"{scratch}/whole"), W.TableStore(spark, f"{scratch}/late")
+    W.load_into(whole, raw)
+    W.load_into(store, FrameTables(spark, early))
+    reads = Counter()
+
+    def noted(df, *args):
+        reads.update({name for name in rows for file in df.inputFiles() if f"/{name}.parquet/" in file})
+        return session.stored(df, *args)
+
+    monkeypatch.setattr(curated, "stored", noted)
+    monkeypatch.setattr(upkeep, "stored", noted)
+    found = {r.table_name: tuple(r)[1:] for r in upkeep.add_late_customers(store, raw.shop_customers.filter(is_late), raw).collect()}
+    assert {name: reads[name] for name in rows if name.startswith("order_")} == {
+        "order_headers": 1, "order_lines": 1, "order_payments": 1}
+    for name in ["customers", "orders", "order_items", "payments", W.QUARANTINE]:
+        assert rows_of(store.read(name)) == rows_of(whole.read(name)), name
+    for name, (before, added, aside) in found.items():
+        assert before + added == whole.read(name).count()
+        assert aside == whole.read(W.QUARANTINE).filter(F.col("table_name") == name).count()
+
+
 # Made-up export: a repeated line, a day that doesn't exist, a price beyond ten digits, the largest one that
 # fits and one with too many decimals.
 LINES = """order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value
