Parse each document once when judging it

Symptom: erase_shopper_data spent much of its CPU time judging product and review documents in the document load before it.
Evidence: the plan wrote each product document as JSON and parsed it 27 times, once for every look at a field.
Fix: validate_documents keeps the parsed document as a column that all rules read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1474 -> 1160 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 6.92 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 5666 -> 3792 s, shuffle 18.02 -> 18.02 GB, spill 0.00 -> 0.00 GB, read 41.64 -> 41.64 GB, longest task 89 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1354 -> 1174 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.75 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -189,8 +189,12 @@ def load_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_documents(docs: DataFrame, required, types) -> DataFrame:
-    """Documents with an added ``_failed`` array of broken rule names."""
-    return docs.withColumn("_failed", document_rule_failures(as_document(docs), required, types))
+    """Documents with an added ``_failed`` array of broken rule names.
+
+    The parsed document is a column of its own, so that it is parsed once and not anew for every rule.
+    """
+    parsed = docs.withColumn("_document", as_document(docs))
+    return parsed.select(*docs.columns, document_rule_failures(F.col("_document"), required, types).alias("_failed"))
 
 
 def document_violations_from(product_docs: DataFrame, review_docs: DataFrame) -> DataFrame:

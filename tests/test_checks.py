@@ -56,6 +56,18 @@ def test_document_rules(spark):
                    "f": ["type:score"], "g": []}
 
 
+def test_each_document_is_parsed_once(spark):
+    # Made-up review documents: a repeated one, one without score, product and date, and one without any value.
+    rows = [("a", "p", ("c",), 5, "d"), ("a", "p", ("c",), 5, "d"), ("b", None, ("c",), None, None), (None,) * 5]
+    docs = spark.createDataFrame(rows, "order_id_pg string, product_id_pg string, customer struct<customer_id_pg: string>, "
+                                       "score int, creation_date string").repartition(2)
+    judged = checks.validate_documents(docs, checks.REVIEW_DOC_REQUIRED, checks.REVIEW_DOC_TYPES)
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+    assert judged.columns == [*docs.columns, "_failed"]
+    assert sorted((str(r.order_id_pg), r._failed) for r in judged.collect()) == [
+        ("None", ["type:score"]), ("a", []), ("a", []), ("b", ["type:score"])]
+
+
 def test_document_violations_on_real_documents(spark, odd_dir):
     rows = checks.document_violations(spark, odd_dir).collect()
     assert {r["rule"] for r in rows} <= {"type:score"}
